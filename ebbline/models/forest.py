@@ -1,0 +1,223 @@
+"""Extra trees and random forests, grown across the cluster and stored as a table of nodes.
+
+MLlib has no extra trees, and it builds a random forest in one process, which trees without a depth limit
+outgrow. These forests follow PLANET (Panda, Herbach, Basu and Bayardo, 2009) instead:
+
+1. The crown of each tree is grown a level at a time. Every partition counts its customers on either
+   side of each proposed cut, and only these counts are shuffled.
+2. Once a node holds at most ``BRANCH_CUSTOMERS``, its rows are shuffled to one task, which finishes the
+   branch and writes its nodes.
+
+The result is exactly the tree that one machine would grow. All trees of all forests in a call share the
+same passes, which is what makes cross-validation and search affordable.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+import ebbline
+from ebbline.models import forest_tasks as tasks
+from ebbline.models.examples import Candidate, Examples
+from ebbline.models.forest_tasks import ADDRESS, CROWN, MESSAGES, NODE_ROWS, Plan, Targets, TreeId
+from ebbline.models.nodes import LEAF, NODE, OPEN
+from ebbline.models.settings import RandomForest, settings_from_json
+from ebbline.sources.paths import SharedPath
+from ebbline.sources.scratch import materialise
+from ebbline.sources.state import state_piece
+
+BRANCH_CUSTOMERS = 50_000
+TASK_ROWS = 2_000_000
+# Crowns are broadcast, so trees are handled in groves whose crowns end in about this many branches.
+GROVE_BRANCHES = 20_000
+BROADCAST_NODES = 10_000_000
+
+# Tasks carry the code they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(ebbline)
+
+
+@dataclass(frozen=True)
+class Forests:
+    """Forests that were grown together, numbered by their place in ``plans``."""
+
+    plans: Sequence[Plan]
+    nodes: DataFrame
+    customers: int
+
+    @classmethod
+    def grow(cls, examples: Examples, candidates: Sequence[Candidate]) -> Forests:
+        plans = [_plan(examples, candidate) for candidate in candidates]
+        groves = [materialise(_grow_grove(examples, plans, grove)) for grove in _groves(plans, examples.size)]
+        return cls(plans, reduce(DataFrame.unionByName, groves), examples.size)
+
+    def judged_on_a_fold(self) -> Forests:
+        """Only the forests that left out a fold, under the same numbers."""
+        judged = [forest for forest, plan in enumerate(self.plans) if plan.held_out is not None]
+        return replace(self, nodes=self.nodes.where(F.col("forest").isin(judged)))
+
+    def probabilities(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``forest`` that scores it, with the mean ``churn_share`` of its leaves.
+
+        A model of checked size is broadcast. For a larger one, the rows travel to the branches instead.
+        """
+        if self.nodes.count() > BROADCAST_NODES:
+            return rows.join(self._score_in_branches(rows), "customer_key")
+        whole_trees = _collect_trees(self.nodes.where(F.col("feature") != OPEN), ["feature", "cut", "churn_share"])
+        plans, trees = self.plans, rows.sparkSession.sparkContext.broadcast(whole_trees)
+        schema = StructType([*rows.schema]).add("forest", "long").add("churn_share", "double")
+        return rows.mapInArrow(lambda batches: tasks.score_in_place(batches, plans, trees.value), schema)
+
+    def importances(self) -> list[list[float]]:
+        """Per forest, each of its features' share of the impurity decrease; zeros if no tree splits."""
+        gains = [np.zeros(len(plan.features)) for plan in self.plans]
+        splits = self.nodes.where(F.col("feature") >= 0)
+        for forest, feature, gain in splits.groupBy("forest", "feature").sum("gain").collect():
+            gains[forest][feature] = gain
+        return [(gain / (gain.sum() or 1)).tolist() for gain in gains]
+
+    def _score_in_branches(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*(name for name in ("customer_key", "fold", "features") if name in rows.columns))
+        n_rows, shares = rows.count(), []
+        for grove in _groves(self.plans, self.customers):
+            first, last = (F.array(*map(F.lit, tree_id)) for tree_id in (grove[0], grove[-1]))
+            nodes = self.nodes.where(F.array("forest", "tree").between(first, last))
+            in_crown = F.col("branch") == CROWN
+            crowns = _collect_trees(nodes.where(in_crown), ["node", "feature", "cut"])
+            targets = _targets(crowns, lambda crown: crown["feature"] < 0)
+            # A leaf of the crown counts as a branch of one node.
+            branches = (
+                nodes.where(~in_crown | (F.col("feature") == LEAF))
+                .withColumn("branch", F.when(in_crown, F.col("node")).otherwise(F.col("branch")))
+                .groupBy("forest", "tree", "branch")
+                .applyInArrow(tasks.send_branch, MESSAGES)
+            )
+            arrivals = _send(rows, self.plans, targets, partial(tasks.send_rows, plans=self.plans), training=False)
+            messages = branches.withColumn("turn", F.lit(0)).unionByName(arrivals.withColumn("turn", F.lit(1)))
+            score = partial(tasks.score_in_branches, plans=self.plans)
+            shares.append(_deliver(messages, n_rows * len(grove)).mapInArrow(score, tasks.LEAF_SHARES))
+        per_tree = reduce(DataFrame.unionByName, shares)
+        return per_tree.groupBy("customer_key", "forest").agg(F.avg("churn_share").alias("churn_share"))
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """A single forest as a classifier."""
+
+    forests: Forests
+
+    @classmethod
+    def fit(cls, examples: Examples, candidate: Candidate) -> ForestModel:
+        return cls(Forests.grow(examples, [candidate]))
+
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        return self.forests.probabilities(rows).select(*rows.columns, F.col("churn_share").alias(output))
+
+    def importances(self) -> list[float]:
+        return self.forests.importances()[0]
+
+    def write(self, folder: SharedPath) -> None:
+        (plan,) = self.forests.plans
+        self.forests.nodes.write.parquet((folder / "nodes").location)
+        described = plan._replace(settings=plan.settings.to_json())._asdict()
+        (folder / "forest.json").write_json({"plan": described, "customers": self.forests.customers})
+
+    @classmethod
+    def read(cls, folder: SharedPath) -> ForestModel:
+        saved = state_piece(folder, "forest.json").read_json()
+        plan = Plan(**saved["plan"] | {"settings": settings_from_json(saved["plan"]["settings"])})
+        nodes = folder.spark.read.schema(NODE_ROWS).parquet(state_piece(folder, "nodes").location)
+        return cls(Forests([plan], nodes, saved["customers"]))
+
+
+def _plan(examples: Examples, candidate: Candidate) -> Plan:
+    if isinstance(candidate.settings, RandomForest):
+        return Plan(*candidate, [examples.quantile_cuts[place] for place in candidate.features])
+    return Plan(*candidate, None)
+
+
+def _groves(plans: Sequence[Plan], customers: int) -> list[list[TreeId]]:
+    trees = [(forest, tree) for forest, plan in enumerate(plans) for tree in range(plan.settings.trees)]
+    size = max(GROVE_BRANCHES // math.ceil(2 * customers / BRANCH_CUSTOMERS), 1)
+    return [trees[start : start + size] for start in range(0, len(trees), size)]
+
+
+def _grow_grove(examples: Examples, plans: Sequence[Plan], grove: Sequence[TreeId]) -> DataFrame:
+    """The nodes of some trees: first their crowns, then the branches below."""
+    root = np.array([(1, OPEN, 0, 0, 0, 0)], NODE)
+    crowns = dict.fromkeys(grove, root)
+    too_large = _targets(crowns, _is_open)
+    while too_large:
+        crowns |= _grow_level(examples.rows, plans, too_large)
+        too_large = _targets(crowns, lambda crown: _is_open(crown) & (crown["customers"] > BRANCH_CUSTOMERS))
+
+    unfinished = _targets(crowns, _is_open)
+    n_rows = sum(int(crown["customers"][wanted].sum()) for crown, wanted in unfinished.values())
+    arrivals = _send(examples.rows, plans, unfinished, partial(tasks.send_rows, plans=plans))
+    branches = _deliver(arrivals, n_rows).mapInArrow(partial(tasks.grow_branches, plans=plans), NODE_ROWS)
+    # A tree whose bootstrap sample is empty has never been reached, and is left out.
+    tops = [tasks.node_rows(*tree_id, CROWN, crown[crown["customers"] > 0]) for tree_id, crown in crowns.items()]
+    crown_rows = examples.rows.sparkSession.createDataFrame(pa.Table.from_batches(tops).combine_chunks())
+    return branches.unionByName(crown_rows.coalesce(1))
+
+
+def _grow_level(rows: DataFrame, plans: Sequence[Plan], targets: Targets) -> dict[TreeId, np.ndarray]:
+    """Split the targeted nodes by counts from all partitions, and return the crowns that have grown."""
+    known_ranges = {}
+    if random_cuts := {tree_id: target for tree_id, target in targets.items() if not plans[tree_id[0]].quantile_cuts}:
+        merged = _deliver(_send(rows, plans, random_cuts, tasks.send_ranges)).mapInArrow(tasks.merge_ranges, MESSAGES)
+        known_ranges = {tuple(address): bytes(payload) for *address, payload in merged.collect()}
+    ranges = rows.sparkSession.sparkContext.broadcast(known_ranges)
+
+    counts = _send(rows, plans, targets, lambda arrivals: tasks.send_counts(arrivals, plans, ranges.value))
+    splits = _deliver(counts).mapInArrow(lambda sent: tasks.choose_splits(sent, plans, ranges.value), MESSAGES)
+    decided: dict[TreeId, list[np.ndarray]] = {}
+    for forest, tree, _, payload in splits.collect():
+        decided.setdefault((forest, tree), []).append(np.frombuffer(payload, NODE))
+    return {tree_id: _first_per_node([*new, targets[tree_id][0]]) for tree_id, new in decided.items()}
+
+
+def _send(rows: DataFrame, plans: Sequence[Plan], targets: Targets, write: Callable, training: bool = True) -> DataFrame:
+    """Route each partition's rows to the targeted nodes, and let ``write`` turn them into messages."""
+    crowns = rows.sparkSession.sparkContext.broadcast(targets)
+    return rows.mapInArrow(lambda batches: write(tasks.route(batches, plans, crowns.value, training)), MESSAGES)
+
+
+def _deliver(messages: DataFrame, n_rows: int = 0) -> DataFrame:
+    """Bring each node's messages together. Their work is far greater than their size suggests to Spark."""
+    partitions = max(messages.sparkSession.sparkContext.defaultParallelism, n_rows // TASK_ROWS)
+    order = [name for name in messages.columns if name != "payload"]
+    return messages.repartition(partitions, *ADDRESS).sortWithinPartitions(*order).select(*ADDRESS, "payload")
+
+
+def _is_open(crown: np.ndarray) -> np.ndarray:
+    return crown["feature"] == OPEN
+
+
+def _targets(crowns: dict[TreeId, np.ndarray], wants_rows: Callable[[np.ndarray], np.ndarray]) -> Targets:
+    marked = {tree_id: (crown, wants_rows(crown)) for tree_id, crown in crowns.items()}
+    return {tree_id: target for tree_id, target in marked.items() if target[1].any()}
+
+
+def _first_per_node(parts: Sequence[np.ndarray]) -> np.ndarray:
+    nodes = np.concatenate(parts, dtype=NODE)
+    return nodes[np.unique(nodes["node"], return_index=True)[1]]
+
+
+def _collect_trees(nodes: DataFrame, fields: Sequence[str]) -> dict[TreeId, np.ndarray]:
+    """A bounded number of stored nodes as one array per tree, in the order of their numbers."""
+    table = nodes.select(*dict.fromkeys([*ADDRESS, *fields])).toArrow()
+    table = table.sort_by([(part, "ascending") for part in ADDRESS])
+    packed = np.asarray(np.rec.fromarrays([table[name].to_numpy() for name in fields], names=fields))
+    roots = np.flatnonzero(table["node"].to_numpy() == 1)
+    tree_ids = zip(*(table[part].to_numpy()[roots].tolist() for part in ("forest", "tree")), strict=True)
+    return dict(zip(tree_ids, np.split(packed, roots)[1:], strict=True))

@@ -1,0 +1,224 @@
+"""What the tasks do on either side of a forest's shuffles.
+
+Before a shuffle, a task turns its customers into messages addressed to tree nodes. After it, a task
+folds each node's messages into a split, a finished branch, or the scores of the rows that reached it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from ebbline.models import nodes
+from ebbline.models.settings import Forest
+
+ADDRESS = ("forest", "tree", "node")
+MESSAGES = "forest bigint, tree bigint, node bigint, payload binary"
+NODE_ROWS = (
+    "forest bigint, tree bigint, branch bigint, node bigint, feature int, cut float, "
+    "customers bigint, churn_share double, gain double"
+)
+LEAF_SHARES = "forest bigint, customer_key bigint, churn_share double"
+# The ``branch`` of the nodes that were split across the cluster, at the top of a tree.
+CROWN = 0
+CHUNK_ROWS = 100_000
+
+Batches = Iterator[pa.RecordBatch]
+TreeId = tuple[int, int]
+Address = tuple[int, int, int]
+Targets = Mapping[TreeId, tuple[np.ndarray, np.ndarray]]
+
+
+class Plan(NamedTuple):
+    """One forest: the features it uses, the fold it leaves out and, for a random forest, each feature's cuts."""
+
+    settings: Forest
+    features: Sequence[int]
+    held_out: int | None
+    quantile_cuts: Sequence[Sequence[float]] | None
+
+    def tree(self, number: int) -> nodes.Tree:
+        bins = len(self.quantile_cuts[0]) + 1 if self.quantile_cuts else None
+        return nodes.Tree(self.settings, number, len(self.features), bins)
+
+    def row_type(self) -> np.dtype:
+        """A row as it is shuffled. Its tag is a tally while growing, and a customer key while scoring."""
+        return np.dtype([("tag", "i8"), ("values", "u1" if self.quantile_cuts else "f4", (len(self.features),))])
+
+    def coordinates(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The values that the trees compare with their cuts: bin numbers for a random forest."""
+        vectors = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+        values = vectors.take(self.features, axis=1).astype("f4")
+        if not self.quantile_cuts:
+            return values
+        return np.stack(list(map(np.searchsorted, np.float32(self.quantile_cuts), values.T)), axis=1).astype("u1")
+
+
+class Arrivals(NamedTuple):
+    """The rows of one chunk that reach the targeted nodes of one tree, grouped by node."""
+
+    forest: int
+    tree: int
+    ids: np.ndarray
+    sizes: np.ndarray
+    values: np.ndarray
+    tags: np.ndarray
+
+    def addresses(self) -> list[Address]:
+        return [(self.forest, self.tree, node) for node in self.ids.tolist()]
+
+
+def route(batches: Batches, plans: Sequence[Plan], targets: Targets, training: bool) -> Iterator[Arrivals]:
+    """Send rows down each tree's crown. ``targets`` holds the crown and marks the nodes that want rows."""
+    for chunk in _chunks(batches):
+        for forest, tree_ids in groupby(sorted(targets), itemgetter(0)):
+            rows = _rows_of(plans[forest], chunk, training)
+            if not len(rows):
+                continue
+            values, keys = plans[forest].coordinates(rows), rows["customer_key"].to_numpy()
+            labels = rows["has_churned"].to_numpy(zero_copy_only=False) if training else None
+            for _, tree in tree_ids:
+                crown, wanted = targets[forest, tree]
+                tags = nodes.row_tallies(plans[forest].tree(tree), keys, labels) if training else keys
+                reached = nodes.descend(crown, values)
+                taken = np.flatnonzero(wanted[reached] & (tags > 0 if training else True))
+                taken = taken[np.argsort(reached[taken], kind="stable")]
+                sizes = np.bincount(reached[taken], minlength=len(crown))
+                if len(taken):
+                    ids = crown["node"][sizes > 0]
+                    yield Arrivals(forest, tree, ids, sizes[sizes > 0], values.take(taken, axis=0), tags[taken])
+
+
+def send_ranges(arrivals: Iterable[Arrivals]) -> Batches:
+    """One message per node: the range of each feature in this partition."""
+    return _combine_per_node(arrivals, lambda rows: nodes.value_ranges(rows.values, rows.sizes), np.minimum)
+
+
+def merge_ranges(messages: Batches) -> Batches:
+    """One message per node: the range of each feature over all partitions."""
+    ranges = {address: _fold(np.minimum, payloads, "f4") for address, payloads in _by_address(messages)}
+    return _messages(ranges.items())
+
+
+def send_counts(arrivals: Iterable[Arrivals], plans: Sequence[Plan], ranges: Mapping[Address, bytes]) -> Batches:
+    """One message per node: this partition's counts on either side of each proposed cut."""
+
+    def count(rows: Arrivals) -> np.ndarray:
+        proposals = _propose(plans[rows.forest].tree(rows.tree), rows.addresses(), ranges)
+        return nodes.count_between_cuts(proposals, rows.values, rows.tags, rows.sizes)
+
+    return _combine_per_node(arrivals, count, np.add)
+
+
+def choose_splits(messages: Batches, plans: Sequence[Plan], ranges: Mapping[Address, bytes]) -> Batches:
+    """One message per node: the node with its best split, followed by its children."""
+    decided = {}
+    for address, payloads in _by_address(messages):
+        forest, number, node = address
+        tree = plans[forest].tree(number)
+        proposals = _propose(tree, [address], ranges)
+        counts = _fold(np.add, payloads, "i8").reshape(1, 3, proposals.features.size, -1)
+        decided[address] = np.concatenate(nodes.split(tree, np.array([node]), proposals, counts), dtype=nodes.NODE)
+    return _messages(decided.items())
+
+
+def send_rows(arrivals: Iterable[Arrivals], plans: Sequence[Plan]) -> Batches:
+    """One message per node and chunk: the rows that reach it."""
+    for rows in arrivals:
+        packed = np.empty(len(rows.tags), plans[rows.forest].row_type())
+        packed["tag"], packed["values"] = rows.tags, rows.values
+        yield from _messages(zip(rows.addresses(), np.split(packed, np.cumsum(rows.sizes)[:-1]), strict=True))
+
+
+def grow_branches(messages: Batches, plans: Sequence[Plan]) -> Batches:
+    """Finish each node from the rows sent to it."""
+    for (forest, tree, root), payloads in _by_address(messages):
+        rows = np.frombuffer(b"".join(payloads), plans[forest].row_type())
+        branch = nodes.grow_branch(plans[forest].tree(tree), root, rows["values"].copy(), rows["tag"].copy())
+        yield node_rows(forest, tree, root, branch)
+
+
+def node_rows(forest: int, tree: int, branch: int, grown: np.ndarray) -> pa.RecordBatch:
+    """Nodes as rows of the stored model."""
+    owners = {"forest": forest, "tree": tree, "branch": branch}
+    columns = {name: np.full(len(grown), owner) for name, owner in owners.items()}
+    return pa.record_batch(columns | {name: grown[name] for name in nodes.NODE.names})
+
+
+def send_branch(branch: pa.Table) -> pa.Table:
+    """A stored branch as one message to its root."""
+    branch = branch.sort_by("node")
+    packed = np.rec.fromarrays([branch[name].to_numpy() for name in nodes.NODE.names], dtype=nodes.NODE)
+    return pa.Table.from_batches(_messages([(tuple(branch[part][0].as_py() for part in ADDRESS), packed)]))
+
+
+def score_in_branches(messages: Batches, plans: Sequence[Plan]) -> Batches:
+    """Each row's leaf share in one tree. A node's first message is its branch, and the others are rows."""
+    for (forest, _, _), payloads in _by_address(messages):
+        branch = np.frombuffer(next(payloads), nodes.NODE)
+        for payload in payloads:
+            rows = np.frombuffer(payload, plans[forest].row_type())
+            shares = branch["churn_share"][nodes.descend(branch, rows["values"])]
+            columns = {"forest": np.full(len(rows), forest), "customer_key": rows["tag"], "churn_share": shares}
+            yield pa.record_batch(columns)
+
+
+def score_in_place(batches: Batches, plans: Sequence[Plan], trees: Mapping[TreeId, np.ndarray]) -> Batches:
+    """Append the forest and the mean leaf share of its whole trees to the rows that it scores."""
+    for chunk in _chunks(batches):
+        for forest, tree_ids in groupby(sorted(trees), itemgetter(0)):
+            rows = _rows_of(plans[forest], chunk, training=False)
+            if len(rows):
+                values, members = plans[forest].coordinates(rows), [trees[tree_id] for tree_id in tree_ids]
+                total = sum(tree["churn_share"][nodes.descend(tree, values)] for tree in members)
+                rows = rows.append_column("forest", pa.array(np.full(len(rows), forest)))
+                yield rows.append_column("churn_share", pa.array(total / len(members)))
+
+
+def _chunks(batches: Batches) -> Batches:
+    return (batch.slice(start, CHUNK_ROWS) for batch in batches for start in range(0, len(batch), CHUNK_ROWS))
+
+
+def _rows_of(plan: Plan, chunk: pa.RecordBatch, training: bool) -> pa.RecordBatch:
+    """A forest that leaves out a fold trains on the other folds and scores that one."""
+    if plan.held_out is None:
+        return chunk
+    return chunk.filter((chunk["fold"].to_numpy() != plan.held_out) == training)
+
+
+def _propose(tree: nodes.Tree, addresses: Sequence[Address], ranges: Mapping[Address, bytes]) -> nodes.Proposals:
+    known = None if tree.bins else np.stack([np.frombuffer(ranges[address], "f4") for address in addresses])
+    return nodes.propose(tree, np.array([node for _, _, node in addresses]), known)
+
+
+def _combine_per_node(
+    arrivals: Iterable[Arrivals], measure: Callable[[Arrivals], np.ndarray], combine: np.ufunc
+) -> Batches:
+    totals: dict[Address, np.ndarray] = {}
+    for rows in arrivals:
+        for address, measured in zip(rows.addresses(), measure(rows), strict=True):
+            totals[address] = combine(totals[address], measured) if address in totals else measured
+    return _messages(totals.items())
+
+
+def _fold(combine: np.ufunc, payloads: Iterable[bytes], dtype: str) -> np.ndarray:
+    return reduce(combine, (np.frombuffer(payload, dtype) for payload in payloads))
+
+
+def _messages(contents: Iterable[tuple[Address, np.ndarray]]) -> Batches:
+    rows = [(*address, content.tobytes()) for address, content in contents]
+    if rows:
+        types = [pa.int64()] * len(ADDRESS) + [pa.binary()]
+        yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), types)), names=[*ADDRESS, "payload"])
+
+
+def _by_address(messages: Batches) -> Iterator[tuple[Address, Iterator[bytes]]]:
+    """Stream messages that are sorted by address, one node at a time."""
+    rows = (row for batch in messages for row in zip(*batch.to_pydict().values(), strict=True))
+    return ((address, map(itemgetter(3), group)) for address, group in groupby(rows, itemgetter(0, 1, 2)))
