@@ -10,13 +10,15 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.models.examples import Candidate, Examples, as_vector, chosen_values
+from ebbline.functions.vectors import number_sql, vector_of
+from ebbline.models.examples import Candidate, Examples, mllib_vector
 from ebbline.operators.labels import balancing_weight
 from ebbline.sources.paths import SharedPath
 from ebbline.sources.state import state_piece
 
-# The 0/1 columns of a category add up to the intercept. A vanishing penalty makes the solution unique.
-VANISHING_PENALTY = 1e-10
+# The 0/1 columns of a category add up to the intercept, and a small level can be all of one label.
+# A penalty worth this fraction of one customer makes the solution unique and finite without moving the loss.
+VANISHING_PENALTY = 1e-3
 NEWTON_STEPS = 30
 NEWTON_TOLERANCE = 1e-2
 NEWTON_MAX_FEATURES = 4096
@@ -39,17 +41,18 @@ class LogisticModel:
         if len(labels) < 2:
             return cls(features, [0.0] * len(features), CERTAIN_LOG_ODDS if labels[True] else -CERTAIN_LOG_ODDS)
         units = [examples.deviations[place] or 1.0 for place in features]
-        standardised = F.zip_with(chosen_values(features), F.lit(units), lambda value, unit: value / unit)
+        standardised = [f"features[{place}] / {number_sql(unit)}" for place, unit in zip(features, units, strict=True)]
         rows = examples.training_rows(candidate).select(
-            as_vector(standardised, len(features)),
+            mllib_vector(standardised),
             F.col("has_churned").cast("double").alias("label"),
             (balancing_weight(labels) if settings.balanced else F.lit(1.0)).alias("weight"),
         )
-        coefficients, intercept = _solve(rows, len(features), settings.l2_penalty)
+        coefficients, intercept = _solve(rows, labels.total(), len(features), settings.l2_penalty)
         return cls(features, [c / unit for c, unit in zip(coefficients, units, strict=True)], intercept)
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        terms = F.zip_with(chosen_values(self.features), F.lit(list(self.coefficients)), lambda x, c: x * c)
+        weighted = zip(self.features, self.coefficients, strict=True)
+        terms = vector_of(f"features[{place}] * {number_sql(coefficient)}" for place, coefficient in weighted)
         log_odds = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
         return rows.withColumn(output, 1 / (1 + F.exp(-log_odds)))
 
@@ -64,12 +67,12 @@ class LogisticModel:
         return cls(**state_piece(folder, "coefficients.json").read_json())
 
 
-def _solve(rows: DataFrame, width: int, l2_penalty: float) -> tuple[list[float], float]:
+def _solve(rows: DataFrame, customers: int, width: int, l2_penalty: float) -> tuple[list[float], float]:
     """Newton's method needs a fraction of the passes that L-BFGS does, which takes over if it does not settle."""
     columns = {"featuresCol": "vector", "weightCol": "weight", "family": "binomial"}
     if not l2_penalty and width <= NEWTON_MAX_FEATURES:
         newton = GeneralizedLinearRegression(
-            regParam=VANISHING_PENALTY, maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE, **columns
+            regParam=VANISHING_PENALTY / customers, maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE, **columns
         ).fit(rows)
         if newton.summary.numIterations < NEWTON_STEPS:
             return newton.coefficients.toArray().tolist(), newton.intercept

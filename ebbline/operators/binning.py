@@ -8,6 +8,7 @@ from itertools import compress, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.vectors import number_sql, vector_of
 from ebbline.operators.numeric import feature_quantiles
 from ebbline.schema import NUMERIC_FEATURES
 
@@ -42,18 +43,16 @@ class QuantileBins:
 
     def one_hot(self) -> Column:
         """One 0/1 value per feature and bin, from the columns that ``assign`` adds."""
-
-        def indicators(feature: str) -> Column:
-            bin_no, last_bin = F.col(f"{feature}_bin"), len(self.inner_edges(feature))
-            return F.array_insert(F.array_repeat(F.lit(0.0), last_bin), bin_no + 1, F.lit(1.0))
-
-        return F.concat(*map(indicators, NUMERIC_FEATURES))
+        return vector_of(f"{feature}_bin = {bin_no}" for feature, bin_no in self._all_bins())
 
     def indicator_names(self) -> list[str]:
         """The name of each value of ``one_hot``."""
-        return [f"{name}_bin_{n}" for name in NUMERIC_FEATURES for n in range(len(self.inner_edges(name)) + 1)]
+        return [f"{feature}_bin_{bin_no}" for feature, bin_no in self._all_bins()]
+
+    def _all_bins(self) -> list[tuple[str, int]]:
+        return [(name, bin_no) for name in NUMERIC_FEATURES for bin_no in range(len(self.inner_edges(name)) + 1)]
 
     def _bin(self, feature: str) -> Column:
-        inner, value = self.inner_edges(feature), F.col(feature) + EDGE_TOLERANCE
-        below_edge = (F.when(value < edge, bin_no) for bin_no, edge in enumerate(inner))
-        return F.coalesce(*below_edge, F.lit(len(inner)))
+        value = f"{feature} + {number_sql(EDGE_TOLERANCE)}"
+        edges_passed = (f"int({number_sql(edge)} <= {value})" for edge in self.inner_edges(feature))
+        return F.expr(" + ".join(["0", *edges_passed]))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.errors import DataCheckError
+from ebbline.functions.vectors import text_sql, vector_of
 from ebbline.operators.lookup import lookup
 from ebbline.schema import CATEGORIES
 from ebbline.sources.paths import SharedPath
@@ -89,8 +90,9 @@ class Indicator:
     def name(self) -> str:
         return f"{self.category}_{self.level}"
 
-    def holds(self) -> Column:
-        return F.col(self.category).eqNullSafe(self.level)
+    @property
+    def holds_sql(self) -> str:
+        return f"{self.category} <=> {text_sql(self.level)}"
 
 
 @dataclass(frozen=True)
@@ -121,21 +123,20 @@ class CategoryEncoding:
         """Replace each customer's levels as the map says. Levels that it does not list stay."""
         merged = customers
         for category in CATEGORIES:
-            changes = self.level_map.where(
-                (F.col("category") == category) & (F.col("level_name") != F.col("replacement"))
-            ).select(F.col("level_name").alias(category), "replacement")
+            changes = self.level_map.where(f"category = '{category}' AND level_name <> replacement")
+            changes = changes.selectExpr(f"level_name AS {category}", "replacement")
             merged = lookup(merged, changes, [category], self.level_map_bytes, "left")
             merged = merged.withColumn(category, F.coalesce("replacement", category)).drop("replacement")
         return merged.select(*customers.columns)
 
     def one_hot(self) -> Column:
         """All 0/1 values of a customer with merged levels. A null or unseen level gives zeros."""
-        return F.array(*(indicator.holds() for indicator in self.indicators)).cast("array<double>")
+        return vector_of(indicator.holds_sql for indicator in self.indicators)
 
     def hot_names(self) -> Column:
         """The names of the columns that are 1 for a customer with merged levels."""
-        names = F.array(*(F.when(indicator.holds(), indicator.name) for indicator in self.indicators))
-        return F.array_compact(names.cast("array<string>"))
+        names = (f"if({indicator.holds_sql}, {text_sql(indicator.name)}, NULL)" for indicator in self.indicators)
+        return F.array_compact(vector_of(names, "string"))
 
     def write(self, folder: SharedPath) -> None:
         self.level_map.write.parquet((folder / "level_map").location)

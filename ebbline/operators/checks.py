@@ -40,12 +40,14 @@ def audit_activity(activity: DataFrame) -> DataFrame:
 def missing_values(customers: DataFrame, profile: NumericProfile) -> DataFrame:
     """For each numeric feature, how many customers lack it before and after filling."""
     tallies = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("customers"),
-            F.count_if(F.isnull(name)).alias("missing_before"),
-            F.try_divide(F.count_if(F.isnull(name)), F.count("*")).alias("missing_share"),
-            F.count_if(finite(profile.filled(name)).isNull()).alias("missing_after"),
+        F.expr(
+            f"""struct(
+                '{name}' AS feature,
+                count(*) AS customers,
+                count_if({name} IS NULL) AS missing_before,
+                try_divide(count_if({name} IS NULL), count(*)) AS missing_share,
+                count(*) - count_if(abs({profile.filled_sql(name)}) < double('infinity')) AS missing_after
+            )"""
         )
         for name in NUMERIC_FEATURES
     ]

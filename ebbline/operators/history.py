@@ -16,6 +16,8 @@ HEAVY_ROWS = 50_000
 # A customer at the limit is expected to show this many rows in the probe, which finds one of twice
 # that size beyond any doubt.
 PROBE_ROWS = 500
+# Up to this many heavy customers become a filter that reaches the scan; more are joined as a table.
+LISTED_KEYS = 100
 KEY_BYTES = 16
 
 log = logging.getLogger(__name__)
@@ -63,10 +65,15 @@ def split_heavy_customers(history: DataFrame) -> SplitHistory:
     stride = max(HEAVY_ROWS // PROBE_ROWS, 1)
     probe = history.where(F.pmod(F.xxhash64("row_id"), F.lit(stride)) == 0)
     sizes = probe.groupBy("customer_key").count()
-    heavy_keys = checkpoint(sizes.where(F.col("count") * stride > HEAVY_ROWS).select("customer_key"))
-    key_bytes = heavy_keys.count() * KEY_BYTES
-    if not key_bytes:
+    heavy_keys = sizes.where(F.col("count") > HEAVY_ROWS / stride).select("customer_key")
+    listed = [key for (key,) in heavy_keys.orderBy("customer_key").take(LISTED_KEYS + 1)]
+    if not listed:
         return SplitHistory(history, None)
+    if len(listed) <= LISTED_KEYS:
+        is_heavy = F.col("customer_key").isin(listed)
+        return SplitHistory(history.where(~is_heavy), history.where(is_heavy))
+    heavy_keys = checkpoint(heavy_keys)
+    key_bytes = heavy_keys.count() * KEY_BYTES
     return SplitHistory(
         ordinary=lookup(history, heavy_keys, ["customer_key"], key_bytes, "left_anti"),
         heavy=lookup(history, heavy_keys, ["customer_key"], key_bytes, "left_semi"),

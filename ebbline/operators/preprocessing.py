@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.functions.vectors import number_sql, vector_of
 from ebbline.operators.categories import RARE_CUSTOMERS, CategoryEncoding
 from ebbline.operators.numeric import NumericProfile
 from ebbline.schema import NUMERIC_FEATURES
@@ -25,9 +26,9 @@ class Feature(NamedTuple):
     min_value: float
     max_value: float
 
-    def scaled(self, value: Column) -> Column:
+    def scaled_sql(self, value: str) -> str:
         """Map the training range onto 0 to 1, without clipping. A zero range divides by 1."""
-        return (value - self.min_value) / (self.max_value - self.min_value or 1.0)
+        return f"({value} - {number_sql(self.min_value)}) / {number_sql(self.max_value - self.min_value or 1)}"
 
 
 @dataclass(frozen=True)
@@ -67,9 +68,9 @@ class Preprocessing:
 
     def transform(self, customers: DataFrame) -> DataFrame:
         """Merge rare levels and add ``features``, the encoded, filled and scaled vector."""
-        values = [indicator.holds().cast("double") for indicator in self.encoding.indicators]
-        values += [self.numeric.filled(name) for name in NUMERIC_FEATURES]
-        vector = F.array(*(feature.scaled(value) for feature, value in zip(self.features, values, strict=True)))
+        values = [f"double({indicator.holds_sql})" for indicator in self.encoding.indicators]
+        values += [self.numeric.filled_sql(name) for name in NUMERIC_FEATURES]
+        vector = vector_of(feature.scaled_sql(value) for feature, value in zip(self.features, values, strict=True))
         return self.encoding.merge_levels(customers).withColumn("features", vector)
 
     def one_hot_part(self) -> Column:
@@ -79,7 +80,7 @@ class Preprocessing:
     def numeric_part(self) -> list[Column]:
         """The scaled numeric positions of ``features``, each under its name."""
         places = enumerate(NUMERIC_FEATURES, start=len(self.encoding.indicators))
-        return [F.col("features")[place].alias(name) for place, name in places]
+        return [F.expr(f"features[{place}] AS {name}") for place, name in places]
 
     def write(self, folder: SharedPath) -> None:
         self.encoding.write(folder)

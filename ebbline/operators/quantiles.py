@@ -4,6 +4,8 @@ Spark's ``percentile`` gathers every distinct value of a group in one task. Here
 counted, in cells of a logarithmic scale. The few cells that hold a wanted rank are divided again,
 until each is small enough to be counted value by value. Two scans are usually enough, each further
 scan narrows a cell by ``CELL_DIVISIONS``, and only counts are shuffled.
+
+A cell has ``inside`` values from ``low`` to ``high``, and ``below`` of its group's ``n_values`` before it.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from ebbline.sources.scratch import checkpoint
 
 CELL_DIVISIONS = 20_000
 CELL_BYTES = 128
-BANDS_PER_DOUBLING = 8
-# Lifts the binary logarithm of the smallest double above zero, so that its sign can order the bands.
-LOG_OFFSET = 1076
+
+# Eight bands per doubling. The offset lifts the logarithm of the smallest double above zero, so that
+# the sign can mirror the bands for negative values.
+_BAND = "coalesce(int(signum(value) * floor((log2(abs(value)) + 1076) * 8)), 0)"
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, parts: int) -> DataFrame:
@@ -29,77 +32,55 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, parts: in
     Returns the keys, which must not be null, ``n_values`` and ``quantiles``: an array of ``parts + 1``
     linearly interpolated values from the minimum to the maximum. Groups without values are absent.
     """
-    value = F.col("value")
-    band = F.signum(value) * F.floor((F.log2(F.abs(value)) + LOG_OFFSET) * BANDS_PER_DOUBLING)
+    positions = f"transform(sequence(0, {parts}), k -> (n_values - 1) * k / {parts})"
+    is_wanted = f"exists({positions}, position -> position > below - 1 AND position < below + inside)"
     values = (
-        rows.select(*keys, F.col(column).cast("double").alias("value"))
-        .where(F.abs(value) < float("inf"))
-        .withColumn("band", F.coalesce(band.cast("int"), F.lit(0)))
+        rows.selectExpr(*keys, f"double({column}) AS value")
+        .where("abs(value) < double('infinity')")
+        .withColumn("band", F.expr(_BAND))
     )
-    group = Window.partitionBy(*keys)
     cells = _count_cells(values, [*keys, "band"]).withColumns(
-        {"n_values": F.sum("inside").over(group), "below": _counted_before(group)}
+        {"n_values": F.sum("inside").over(Window.partitionBy(*keys)), "below": _counted_before(keys)}
     )
     crowded = True
     while crowded:
-        cells = checkpoint(cells.where(_holds_wanted_rank(parts)))
+        cells = checkpoint(cells.where(is_wanted))
         cell_bytes, fullest = cells.agg(
             F.sum(F.octet_length(F.concat_ws("", *keys)) + CELL_BYTES),
-            F.max(F.when(F.col("low") < F.col("high"), F.col("inside"))),
+            F.expr("max(inside) FILTER (WHERE low < high)"),
         ).first()
         if fullest is None:
             break
         cells = _divide(cells, values, keys, cell_bytes)
         crowded = fullest > CELL_DIVISIONS
-    return _interpolate(cells.where(_holds_wanted_rank(parts)), keys, parts)
+    return _interpolate(cells.where(is_wanted), keys, positions)
 
 
 def _count_cells(values: DataFrame, cell: Sequence[str | Column]) -> DataFrame:
-    return values.groupBy(*cell).agg(
-        F.count("*").alias("inside"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-
-
-def _counted_before(group: Window) -> Column:
-    return F.sum("inside").over(group.orderBy("low")) - F.col("inside")
-
-
-def _positions(parts: int) -> Column:
-    """Where the quantiles lie among the sorted values, counted from 0."""
-    return F.transform(F.sequence(F.lit(0), F.lit(parts)), lambda k: (F.col("n_values") - 1) * k / parts)
+    return values.groupBy(*cell).agg(*map(F.expr, ["count(*) AS inside", "min(value) AS low", "max(value) AS high"]))
 
 
-def _holds_wanted_rank(parts: int) -> Column:
-    below, inside = F.col("below"), F.col("inside")
-    return F.exists(_positions(parts), lambda position: (position > below - 1) & (position < below + inside))
+def _counted_before(group: Sequence[str]) -> Column:
+    return F.expr(f"sum(inside) OVER (PARTITION BY {', '.join(group)} ORDER BY low) - inside")
 
 
 def _divide(cells: DataFrame, values: DataFrame, keys: Sequence[str], cell_bytes: int) -> DataFrame:
     """Replace each cell of several values by equal intervals, or by single values if it holds few."""
-    settled = F.col("low") == F.col("high")
-    parents = cells.where(~settled).select(
-        *keys, "band", "n_values", *(F.col(c).alias(f"parent_{c}") for c in ("low", "high", "below", "inside"))
-    )
-    value, low, high = F.col("value"), F.col("parent_low"), F.col("parent_high")
-    interval = F.floor((value - low) / (high - low) * CELL_DIVISIONS)
-    child = F.when(F.col("parent_inside") > CELL_DIVISIONS, interval).otherwise(value)
-    members = lookup(values, parents, [*keys, "band"], cell_bytes).where(value.between(low, high))
+    described = (f"{part} AS parent_{part}" for part in ("low", "high", "below", "inside"))
+    parents = cells.where("low < high").selectExpr(*keys, "band", "n_values", *described)
+    members = lookup(values, parents, [*keys, "band"], cell_bytes).where("value BETWEEN parent_low AND parent_high")
+    interval = f"floor((value - parent_low) / (parent_high - parent_low) * {CELL_DIVISIONS})"
     parent = [*keys, "band", "n_values", "parent_below"]
-    children = _count_cells(members, [*parent, child]).withColumn(
-        "below", F.col("parent_below") + _counted_before(Window.partitionBy(*parent))
-    )
-    return cells.where(settled).unionByName(children.select(*cells.columns))
+    children = _count_cells(members, [*parent, F.expr(f"if(parent_inside > {CELL_DIVISIONS}, {interval}, value)")])
+    children = children.withColumn("below", F.col("parent_below") + _counted_before(parent))
+    return cells.where("low = high").unionByName(children.select(*cells.columns))
 
 
-def _interpolate(cells: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+def _interpolate(cells: DataFrame, keys: Sequence[str], positions: str) -> DataFrame:
     """Read the quantiles off the wanted cells, of which a group has at most two per quantile."""
-
-    def value_at(rank: Column) -> Column:
-        return F.array_max(F.filter("cells", lambda cell: cell["below"] <= rank))["low"]
-
-    def quantile(position: Column) -> Column:
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * (position - F.floor(position))
-
-    gathered = cells.groupBy(*keys, "n_values").agg(F.collect_list(F.struct("below", "low")).alias("cells"))
-    return gathered.select(*keys, "n_values", F.transform(_positions(parts), quantile).alias("quantiles"))
+    lower, upper = (
+        f"array_max(filter(cells, cell -> cell.below <= {rank}(position))).low" for rank in ("floor", "ceil")
+    )
+    quantile = f"{lower} + ({upper} - {lower}) * (position - floor(position))"
+    gathered = cells.groupBy(*keys, "n_values").agg(F.expr("collect_list(struct(below, low)) AS cells"))
+    return gathered.selectExpr(*keys, "n_values", f"transform({positions}, position -> {quantile}) AS quantiles")

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ebbline.schema import ACTIVITY
+from ebbline.session import small_table
 from ebbline.sources.tables import TABLE_SCHEMAS
 
 HEADER = (
@@ -20,6 +21,7 @@ HEADER = (
     "customer_segmentation;bet_nb;bet_amount;deposit_nb;_1"
 )
 POOLED_ACCOUNT = 7
+PLANTED_FEATURES = ("signal", "noise", "coin", "constant", "skewed")
 
 
 def arrow_table(rows, schema):
@@ -89,6 +91,20 @@ def auc(labels, scores):
     return (ranks[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())
 
 
+def planted_customers(count):
+    """Keys, feature values and labels. Customers churn when the signal is high, but a tenth do the opposite."""
+    draw = np.random.default_rng(11)
+    signal, noise, coin, skewed, flipped = draw.random((5, count))
+    values = np.column_stack([signal, noise, coin > 0.7, np.zeros(count), skewed**4])
+    return np.arange(count) - 5, values, (signal > 0.6) != (flipped < 0.1)
+
+
+def planted_frame(spark, count):
+    """``planted_customers`` as matrix rows."""
+    rows = zip(*(column.tolist() for column in planted_customers(count)), strict=True)
+    return small_table(spark, rows, "customer_key bigint, features array<double>, has_churned boolean")
+
+
 def messy_activity(seed, n_rows, customers):
     """Made-up activity with every known fault, in which one pooled account holds a third of the rows."""
     draw = random.Random(seed)
