@@ -15,9 +15,11 @@ same passes, which is what makes cross-validation and search affordable.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ from pyspark.sql.types import StructType
 import ebbline
 from ebbline.models import forest_tasks as tasks
 from ebbline.models.examples import Candidate, Examples
-from ebbline.models.forest_tasks import ADDRESS, CROWN, MESSAGES, NODE_ROWS, Plan, Targets, TreeId
-from ebbline.models.nodes import LEAF, NODE, OPEN
+from ebbline.models.forest_tasks import MESSAGES, NODE_ROWS, Plan, Targets
+from ebbline.models.nodes import CROWN, LEAF, NODE, OPEN, PLACES
 from ebbline.models.settings import RandomForest, settings_from_json
 from ebbline.sources.paths import SharedPath
 from ebbline.sources.scratch import materialise
@@ -42,6 +44,9 @@ TASK_ROWS = 2_000_000
 GROVE_BRANCHES = 20_000
 BROADCAST_NODES = 10_000_000
 
+# Per forest, the numbers of some of its trees.
+Grove = dict[int, list[int]]
+
 # Tasks carry the code they run, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(ebbline)
 
@@ -57,7 +62,7 @@ class Forests:
     @classmethod
     def grow(cls, examples: Examples, candidates: Sequence[Candidate]) -> Forests:
         plans = [_plan(examples, candidate) for candidate in candidates]
-        groves = [materialise(_grow_grove(examples, plans, grove)) for grove in _groves(plans, examples.size)]
+        groves = [materialise(_grow_grove(examples.rows, plans, grove)) for grove in _groves(plans, examples.size)]
         return cls(plans, reduce(DataFrame.unionByName, groves), examples.size)
 
     def judged_on_a_fold(self) -> Forests:
@@ -72,8 +77,8 @@ class Forests:
         """
         if self.nodes.count() > BROADCAST_NODES:
             return rows.join(self._score_in_branches(rows), "customer_key")
-        whole_trees = _collect_trees(self.nodes.where(F.col("feature") != OPEN), ["feature", "cut", "churn_share"])
-        plans, trees = self.plans, rows.sparkSession.sparkContext.broadcast(whole_trees)
+        finished = self.nodes.where(F.col("feature") != OPEN).drop("branch", "customers", "gain")
+        plans, trees = self.plans, rows.sparkSession.sparkContext.broadcast(_collect_nodes(finished))
         schema = StructType([*rows.schema]).add("forest", "long").add("churn_share", "double")
         return rows.mapInArrow(lambda batches: tasks.score_in_place(batches, plans, trees.value), schema)
 
@@ -89,16 +94,15 @@ class Forests:
         rows = rows.select(*(name for name in ("customer_key", "fold", "features") if name in rows.columns))
         n_rows, shares = rows.count(), []
         for grove in _groves(self.plans, self.customers):
-            first, last = (F.array(*map(F.lit, tree_id)) for tree_id in (grove[0], grove[-1]))
-            nodes = self.nodes.where(F.array("forest", "tree").between(first, last))
+            members = (f"forest = {f} AND node div {PLACES} BETWEEN {min(t)} AND {max(t)}" for f, t in grove.items())
+            nodes = self.nodes.where(" OR ".join(members))
             in_crown = F.col("branch") == CROWN
-            crowns = _collect_trees(nodes.where(in_crown), ["node", "feature", "cut"])
-            targets = _targets(crowns, lambda crown: crown["feature"] < 0)
+            targets = _targets(_collect_nodes(nodes.where(in_crown)), lambda crowns: crowns["feature"] < 0)
             # A leaf of the crown counts as a branch of one node.
             branches = (
                 nodes.where(~in_crown | (F.col("feature") == LEAF))
                 .withColumn("branch", F.when(in_crown, F.col("node")).otherwise(F.col("branch")))
-                .groupBy("forest", "tree", "branch")
+                .groupBy("forest", "branch")
                 .applyInArrow(tasks.send_branch, MESSAGES)
             )
             arrivals = _send(rows, self.plans, targets, partial(tasks.send_rows, plans=self.plans), training=False)
@@ -145,48 +149,45 @@ def _plan(examples: Examples, candidate: Candidate) -> Plan:
     return Plan(*candidate, None)
 
 
-def _groves(plans: Sequence[Plan], customers: int) -> list[list[TreeId]]:
-    trees = [(forest, tree) for forest, plan in enumerate(plans) for tree in range(plan.settings.trees)]
-    size = max(GROVE_BRANCHES // math.ceil(2 * customers / BRANCH_CUSTOMERS), 1)
-    return [trees[start : start + size] for start in range(0, len(trees), size)]
+def _groves(plans: Sequence[Plan], customers: int) -> Iterator[Grove]:
+    trees = ((forest, tree) for forest, plan in enumerate(plans) for tree in range(plan.settings.trees))
+    for some in batched(trees, max(GROVE_BRANCHES // math.ceil(2 * customers / BRANCH_CUSTOMERS), 1)):
+        yield {forest: [tree for _, tree in members] for forest, members in groupby(some, itemgetter(0))}
 
 
-def _grow_grove(examples: Examples, plans: Sequence[Plan], grove: Sequence[TreeId]) -> DataFrame:
+def _grow_grove(rows: DataFrame, plans: Sequence[Plan], grove: Grove) -> DataFrame:
     """The nodes of some trees: first their crowns, then the branches below."""
-    root = np.array([(1, OPEN, 0, 0, 0, 0)], NODE)
-    crowns = dict.fromkeys(grove, root)
+    crowns = {forest: _roots(trees) for forest, trees in grove.items()}
     too_large = _targets(crowns, _is_open)
     while too_large:
-        crowns |= _grow_level(examples.rows, plans, too_large)
-        too_large = _targets(crowns, lambda crown: _is_open(crown) & (crown["customers"] > BRANCH_CUSTOMERS))
+        crowns |= _grow_level(rows, plans, too_large)
+        too_large = _targets(crowns, lambda nodes: _is_open(nodes) & (nodes["customers"] > BRANCH_CUSTOMERS))
 
     unfinished = _targets(crowns, _is_open)
-    n_rows = sum(int(crown["customers"][wanted].sum()) for crown, wanted in unfinished.values())
-    arrivals = _send(examples.rows, plans, unfinished, partial(tasks.send_rows, plans=plans))
+    n_rows = sum(int(nodes["customers"][wanted].sum()) for nodes, wanted in unfinished.values())
+    arrivals = _send(rows, plans, unfinished, partial(tasks.send_rows, plans=plans))
     branches = _deliver(arrivals, n_rows).mapInArrow(partial(tasks.grow_branches, plans=plans), NODE_ROWS)
     # A tree whose bootstrap sample is empty has never been reached, and is left out.
-    tops = [tasks.node_rows(*tree_id, CROWN, crown[crown["customers"] > 0]) for tree_id, crown in crowns.items()]
-    crown_rows = examples.rows.sparkSession.createDataFrame(pa.Table.from_batches(tops).combine_chunks())
-    return branches.unionByName(crown_rows.coalesce(1))
+    tops = [tasks.node_rows(forest, nodes[nodes["customers"] > 0]) for forest, nodes in crowns.items()]
+    return branches.unionByName(rows.sparkSession.createDataFrame(pa.Table.from_batches(tops)))
 
 
-def _grow_level(rows: DataFrame, plans: Sequence[Plan], targets: Targets) -> dict[TreeId, np.ndarray]:
+def _grow_level(rows: DataFrame, plans: Sequence[Plan], targets: Targets) -> dict[int, np.ndarray]:
     """Split the targeted nodes by counts from all partitions, and return the crowns that have grown."""
     known_ranges = {}
-    if random_cuts := {tree_id: target for tree_id, target in targets.items() if not plans[tree_id[0]].quantile_cuts}:
+    if random_cuts := {forest: target for forest, target in targets.items() if not plans[forest].quantile_cuts}:
         merged = _deliver(_send(rows, plans, random_cuts, tasks.send_ranges)).mapInArrow(tasks.merge_ranges, MESSAGES)
-        known_ranges = {tuple(address): bytes(payload) for *address, payload in merged.collect()}
+        known_ranges = {(forest, node): bytes(payload) for forest, node, payload in merged.collect()}
     ranges = rows.sparkSession.sparkContext.broadcast(known_ranges)
 
     counts = _send(rows, plans, targets, lambda arrivals: tasks.send_counts(arrivals, plans, ranges.value))
-    splits = _deliver(counts).mapInArrow(lambda sent: tasks.choose_splits(sent, plans, ranges.value), MESSAGES)
-    decided: dict[TreeId, list[np.ndarray]] = {}
-    for forest, tree, _, payload in splits.collect():
-        decided.setdefault((forest, tree), []).append(np.frombuffer(payload, NODE))
-    return {tree_id: _first_per_node([*new, targets[tree_id][0]]) for tree_id, new in decided.items()}
+    splits = _deliver(counts).mapInArrow(lambda sent: tasks.choose_splits(sent, plans, ranges.value), NODE_ROWS)
+    return {forest: _updated(targets[forest][0], new) for forest, new in _collect_nodes(splits).items()}
 
 
-def _send(rows: DataFrame, plans: Sequence[Plan], targets: Targets, write: Callable, training: bool = True) -> DataFrame:
+def _send(
+    rows: DataFrame, plans: Sequence[Plan], targets: Targets, write: Callable, training: bool = True
+) -> DataFrame:
     """Route each partition's rows to the targeted nodes, and let ``write`` turn them into messages."""
     crowns = rows.sparkSession.sparkContext.broadcast(targets)
     return rows.mapInArrow(lambda batches: write(tasks.route(batches, plans, crowns.value, training)), MESSAGES)
@@ -196,28 +197,32 @@ def _deliver(messages: DataFrame, n_rows: int = 0) -> DataFrame:
     """Bring each node's messages together. Their work is far greater than their size suggests to Spark."""
     partitions = max(messages.sparkSession.sparkContext.defaultParallelism, n_rows // TASK_ROWS)
     order = [name for name in messages.columns if name != "payload"]
-    return messages.repartition(partitions, *ADDRESS).sortWithinPartitions(*order).select(*ADDRESS, "payload")
+    delivered = messages.repartition(partitions, "forest", "node").sortWithinPartitions(*order)
+    return delivered.select("forest", "node", "payload")
+
+
+def _roots(trees: Sequence[int]) -> np.ndarray:
+    roots = np.zeros(len(trees), NODE)
+    roots["node"], roots["feature"] = np.array(trees) * PLACES + 1, OPEN
+    return roots
 
 
-def _is_open(crown: np.ndarray) -> np.ndarray:
-    return crown["feature"] == OPEN
+def _is_open(nodes: np.ndarray) -> np.ndarray:
+    return nodes["feature"] == OPEN
 
 
-def _targets(crowns: dict[TreeId, np.ndarray], wants_rows: Callable[[np.ndarray], np.ndarray]) -> Targets:
-    marked = {tree_id: (crown, wants_rows(crown)) for tree_id, crown in crowns.items()}
-    return {tree_id: target for tree_id, target in marked.items() if target[1].any()}
+def _targets(crowns: dict[int, np.ndarray], wants_rows: Callable[[np.ndarray], np.ndarray]) -> Targets:
+    return {forest: (nodes, wanted) for forest, nodes in crowns.items() if (wanted := wants_rows(nodes)).any()}
 
 
-def _first_per_node(parts: Sequence[np.ndarray]) -> np.ndarray:
-    nodes = np.concatenate(parts, dtype=NODE)
-    return nodes[np.unique(nodes["node"], return_index=True)[1]]
+def _updated(nodes: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """The nodes with new ones added or put in their place, in the order of their ids."""
+    both = np.concatenate([new, nodes])
+    return both[np.unique(both["node"], return_index=True)[1]]
 
 
-def _collect_trees(nodes: DataFrame, fields: Sequence[str]) -> dict[TreeId, np.ndarray]:
-    """A bounded number of stored nodes as one array per tree, in the order of their numbers."""
-    table = nodes.select(*dict.fromkeys([*ADDRESS, *fields])).toArrow()
-    table = table.sort_by([(part, "ascending") for part in ADDRESS])
-    packed = np.asarray(np.rec.fromarrays([table[name].to_numpy() for name in fields], names=fields))
-    roots = np.flatnonzero(table["node"].to_numpy() == 1)
-    tree_ids = zip(*(table[part].to_numpy()[roots].tolist() for part in ("forest", "tree")), strict=True)
-    return dict(zip(tree_ids, np.split(packed, roots)[1:], strict=True))
+def _collect_nodes(nodes: DataFrame) -> dict[int, np.ndarray]:
+    """A bounded number of nodes as one array per forest, in the order of their ids."""
+    table = nodes.toArrow().sort_by([("forest", "ascending"), ("node", "ascending")])
+    forests, starts = np.unique(table["forest"].to_numpy(), return_index=True)
+    return dict(zip(forests.tolist(), np.split(tasks.node_array(table), starts)[1:], strict=True))

@@ -18,21 +18,20 @@ import pyarrow as pa
 from ebbline.models import nodes
 from ebbline.models.settings import Forest
 
-ADDRESS = ("forest", "tree", "node")
-MESSAGES = "forest bigint, tree bigint, node bigint, payload binary"
+MESSAGES = "forest bigint, node bigint, payload binary"
 NODE_ROWS = (
-    "forest bigint, tree bigint, branch bigint, node bigint, feature int, cut float, "
+    "forest bigint, node bigint, branch bigint, feature int, cut float, "
     "customers bigint, churn_share double, gain double"
 )
 LEAF_SHARES = "forest bigint, customer_key bigint, churn_share double"
-# The ``branch`` of the nodes that were split across the cluster, at the top of a tree.
-CROWN = 0
-CHUNK_ROWS = 100_000
+# Rows are worked on about this many at a time: enough to spread the cost of a call, few enough to stay in cache.
+CHUNK_ROWS = 16_000
 
 Batches = Iterator[pa.RecordBatch]
-TreeId = tuple[int, int]
-Address = tuple[int, int, int]
-Targets = Mapping[TreeId, tuple[np.ndarray, np.ndarray]]
+# Per forest: its crowns, and which of their nodes want rows.
+Targets = Mapping[int, tuple[np.ndarray, np.ndarray]]
+# Per forest and node: the bytes of its feature ranges.
+Ranges = Mapping[tuple[int, int], bytes]
 
 
 class Plan(NamedTuple):
@@ -43,10 +42,12 @@ class Plan(NamedTuple):
     held_out: int | None
     quantile_cuts: Sequence[Sequence[float]] | None
 
-    def tree(self, number: int) -> nodes.Tree:
+    @property
+    def recipe(self) -> nodes.Recipe:
         bins = len(self.quantile_cuts[0]) + 1 if self.quantile_cuts else None
-        return nodes.Tree(self.settings, number, len(self.features), bins)
+        return nodes.Recipe(self.settings, len(self.features), bins)
 
+    @property
     def row_type(self) -> np.dtype:
         """A row as it is shuffled. Its tag is a tally while growing, and a customer key while scoring."""
         return np.dtype([("tag", "i8"), ("values", "u1" if self.quantile_cuts else "f4", (len(self.features),))])
@@ -54,45 +55,40 @@ class Plan(NamedTuple):
     def coordinates(self, batch: pa.RecordBatch) -> np.ndarray:
         """The values that the trees compare with their cuts: bin numbers for a random forest."""
         vectors = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-        values = vectors.take(self.features, axis=1).astype("f4")
+        values = vectors.T.take(self.features, axis=0).astype("f4")
         if not self.quantile_cuts:
             return values
-        return np.stack(list(map(np.searchsorted, np.float32(self.quantile_cuts), values.T)), axis=1).astype("u1")
+        return np.array(list(map(np.searchsorted, np.float32(self.quantile_cuts), values)), "u1")
 
 
 class Arrivals(NamedTuple):
-    """The rows of one chunk that reach the targeted nodes of one tree, grouped by node."""
+    """Rows that have reached some nodes of a forest, grouped by node."""
 
     forest: int
-    tree: int
     ids: np.ndarray
     sizes: np.ndarray
     values: np.ndarray
     tags: np.ndarray
 
-    def addresses(self) -> list[Address]:
-        return [(self.forest, self.tree, node) for node in self.ids.tolist()]
-
 
 def route(batches: Batches, plans: Sequence[Plan], targets: Targets, training: bool) -> Iterator[Arrivals]:
-    """Send rows down each tree's crown. ``targets`` holds the crown and marks the nodes that want rows."""
-    for chunk in _chunks(batches):
-        for forest, tree_ids in groupby(sorted(targets), itemgetter(0)):
-            rows = _rows_of(plans[forest], chunk, training)
-            if not len(rows):
-                continue
-            values, keys = plans[forest].coordinates(rows), rows["customer_key"].to_numpy()
-            labels = rows["has_churned"].to_numpy(zero_copy_only=False) if training else None
-            for _, tree in tree_ids:
-                crown, wanted = targets[forest, tree]
-                tags = nodes.row_tallies(plans[forest].tree(tree), keys, labels) if training else keys
-                reached = nodes.descend(crown, values)
-                taken = np.flatnonzero(wanted[reached] & (tags > 0 if training else True))
+    """Send rows down the crowns to the nodes that want them. In training, a tree takes only its own sample."""
+    paths = {forest: nodes.Paths(crowns) for forest, (crowns, _) in targets.items()}
+    for forest, chunk in _chunks_per_forest(batches, plans, targets, training):
+        crowns, wanted = targets[forest]
+        trees, roots = crowns["node"] // nodes.PLACES, paths[forest].roots
+        values, keys = plans[forest].coordinates(chunk), chunk["customer_key"].to_numpy()
+        labels = chunk["has_churned"].to_numpy(zero_copy_only=False) if training else None
+        for some in _few_at_a_time(roots[np.isin(trees[roots], trees[wanted])], len(chunk)):
+            tallies = nodes.row_tallies(plans[forest].recipe, trees[some], keys, labels) if training else None
+            tree, row = np.nonzero(tallies if training else np.ones((len(some), len(chunk))))
+            reached = paths[forest].descend(values, some[tree], row)
+            taken = np.flatnonzero(wanted[reached])
+            if len(taken):
                 taken = taken[np.argsort(reached[taken], kind="stable")]
-                sizes = np.bincount(reached[taken], minlength=len(crown))
-                if len(taken):
-                    ids = crown["node"][sizes > 0]
-                    yield Arrivals(forest, tree, ids, sizes[sizes > 0], values.take(taken, axis=0), tags[taken])
+                tree, row, sizes = tree[taken], row[taken], np.bincount(reached[taken], minlength=len(crowns))
+                tags = tallies[tree, row] if training else keys[row]
+                yield Arrivals(forest, crowns["node"][sizes > 0], sizes[sizes > 0], values.take(row, axis=1), tags)
 
 
 def send_ranges(arrivals: Iterable[Arrivals]) -> Batches:
@@ -102,123 +98,151 @@ def send_ranges(arrivals: Iterable[Arrivals]) -> Batches:
 
 def merge_ranges(messages: Batches) -> Batches:
     """One message per node: the range of each feature over all partitions."""
-    ranges = {address: _fold(np.minimum, payloads, "f4") for address, payloads in _by_address(messages)}
-    return _messages(ranges.items())
+    for forest, ids, ranges in _fold_per_node(messages, np.minimum, "f4"):
+        yield _messages(forest, ids, ranges)
 
 
-def send_counts(arrivals: Iterable[Arrivals], plans: Sequence[Plan], ranges: Mapping[Address, bytes]) -> Batches:
+def send_counts(arrivals: Iterable[Arrivals], plans: Sequence[Plan], ranges: Ranges) -> Batches:
     """One message per node: this partition's counts on either side of each proposed cut."""
 
     def count(rows: Arrivals) -> np.ndarray:
-        proposals = _propose(plans[rows.forest].tree(rows.tree), rows.addresses(), ranges)
+        proposals = _propose(plans, rows.forest, rows.ids, ranges)
         return nodes.count_between_cuts(proposals, rows.values, rows.tags, rows.sizes)
 
     return _combine_per_node(arrivals, count, np.add)
 
 
-def choose_splits(messages: Batches, plans: Sequence[Plan], ranges: Mapping[Address, bytes]) -> Batches:
-    """One message per node: the node with its best split, followed by its children."""
-    decided = {}
-    for address, payloads in _by_address(messages):
-        forest, number, node = address
-        tree = plans[forest].tree(number)
-        proposals = _propose(tree, [address], ranges)
-        counts = _fold(np.add, payloads, "i8").reshape(1, 3, proposals.features.size, -1)
-        decided[address] = np.concatenate(nodes.split(tree, np.array([node]), proposals, counts), dtype=nodes.NODE)
-    return _messages(decided.items())
+def choose_splits(messages: Batches, plans: Sequence[Plan], ranges: Ranges) -> Batches:
+    """Split each node by the counts of all partitions. Yields the nodes and their children."""
+    for forest, ids, counts in _fold_per_node(messages, np.add, "i8"):
+        proposals = _propose(plans, forest, ids, ranges)
+        counts = counts.reshape(len(ids), 3, proposals.features.shape[1], -1)
+        yield node_rows(forest, np.concatenate(nodes.split(plans[forest].recipe, ids, proposals, counts)))
 
 
 def send_rows(arrivals: Iterable[Arrivals], plans: Sequence[Plan]) -> Batches:
     """One message per node and chunk: the rows that reach it."""
     for rows in arrivals:
-        packed = np.empty(len(rows.tags), plans[rows.forest].row_type())
-        packed["tag"], packed["values"] = rows.tags, rows.values
-        yield from _messages(zip(rows.addresses(), np.split(packed, np.cumsum(rows.sizes)[:-1]), strict=True))
+        packed = np.empty(len(rows.tags), plans[rows.forest].row_type)
+        packed["tag"], packed["values"] = rows.tags, rows.values.T
+        yield _messages(rows.forest, rows.ids, np.split(packed, np.cumsum(rows.sizes)[:-1]))
 
 
 def grow_branches(messages: Batches, plans: Sequence[Plan]) -> Batches:
-    """Finish each node from the rows sent to it."""
-    for (forest, tree, root), payloads in _by_address(messages):
-        rows = np.frombuffer(b"".join(payloads), plans[forest].row_type())
-        branch = nodes.grow_branch(plans[forest].tree(tree), root, rows["values"].copy(), rows["tag"].copy())
-        yield node_rows(forest, tree, root, branch)
-
-
-def node_rows(forest: int, tree: int, branch: int, grown: np.ndarray) -> pa.RecordBatch:
-    """Nodes as rows of the stored model."""
-    owners = {"forest": forest, "tree": tree, "branch": branch}
-    columns = {name: np.full(len(grown), owner) for name, owner in owners.items()}
-    return pa.record_batch(columns | {name: grown[name] for name in nodes.NODE.names})
+    """Finish each node from the rows sent to it. Small nodes are finished several at a time."""
+
+    def finish(forest: int, waiting: dict[int, bytes]) -> pa.RecordBatch:
+        rows = np.frombuffer(b"".join(waiting.values()), plans[forest].row_type)
+        ids, sizes = np.array([(node, len(payload) // rows.itemsize) for node, payload in waiting.items()]).T
+        values, tallies = rows["values"].T.copy(), rows["tag"].copy()
+        return node_rows(forest, nodes.grow(plans[forest].recipe, ids, values, tallies, sizes))
+
+    for forest, deliveries in _by_address(messages):
+        waiting, waiting_bytes = {}, 0
+        for node, payloads in deliveries:
+            waiting[node] = b"".join(payloads)
+            waiting_bytes += len(waiting[node])
+            if waiting_bytes >= CHUNK_ROWS * plans[forest].row_type.itemsize:
+                yield finish(forest, waiting)
+                waiting, waiting_bytes = {}, 0
+        if waiting:
+            yield finish(forest, waiting)
 
 
 def send_branch(branch: pa.Table) -> pa.Table:
-    """A stored branch as one message to its root."""
-    branch = branch.sort_by("node")
-    packed = np.rec.fromarrays([branch[name].to_numpy() for name in nodes.NODE.names], dtype=nodes.NODE)
-    return pa.Table.from_batches(_messages([(tuple(branch[part][0].as_py() for part in ADDRESS), packed)]))
+    """A stored branch as one message to its first node."""
+    grown = node_array(branch.sort_by("node"))
+    return pa.Table.from_batches([_messages(branch["forest"][0].as_py(), grown["node"][:1], [grown])])
 
 
 def score_in_branches(messages: Batches, plans: Sequence[Plan]) -> Batches:
     """Each row's leaf share in one tree. A node's first message is its branch, and the others are rows."""
-    for (forest, _, _), payloads in _by_address(messages):
-        branch = np.frombuffer(next(payloads), nodes.NODE)
-        for payload in payloads:
-            rows = np.frombuffer(payload, plans[forest].row_type())
-            shares = branch["churn_share"][nodes.descend(branch, rows["values"])]
-            columns = {"forest": np.full(len(rows), forest), "customer_key": rows["tag"], "churn_share": shares}
-            yield pa.record_batch(columns)
-
-
-def score_in_place(batches: Batches, plans: Sequence[Plan], trees: Mapping[TreeId, np.ndarray]) -> Batches:
-    """Append the forest and the mean leaf share of its whole trees to the rows that it scores."""
-    for chunk in _chunks(batches):
-        for forest, tree_ids in groupby(sorted(trees), itemgetter(0)):
-            rows = _rows_of(plans[forest], chunk, training=False)
+    for forest, deliveries in _by_address(messages):
+        for _, payloads in deliveries:
+            branch = np.frombuffer(next(payloads), nodes.NODE)
+            paths = nodes.Paths(branch)
+            for payload in payloads:
+                rows = np.frombuffer(payload, plans[forest].row_type)
+                leaves = paths.descend(rows["values"].T, np.zeros(len(rows), "i8"), np.arange(len(rows)))
+                yield _rows(forest, customer_key=rows["tag"], churn_share=branch["churn_share"][leaves])
+
+
+def score_in_place(batches: Batches, plans: Sequence[Plan], forests: Mapping[int, np.ndarray]) -> Batches:
+    """Append a forest's number, and the mean leaf share of its trees, to the rows that it scores."""
+    paths = {forest: nodes.Paths(trees) for forest, trees in forests.items()}
+    for forest, chunk in _chunks_per_forest(batches, plans, forests, training=False):
+        values, roots, total = plans[forest].coordinates(chunk), paths[forest].roots, np.zeros(len(chunk))
+        for some in _few_at_a_time(roots, len(chunk)):
+            leaves = paths[forest].descend(values, some.repeat(len(chunk)), np.tile(np.arange(len(chunk)), len(some)))
+            # Adding tree by tree keeps a customer's score the same to the last bit in any chunk.
+            total = sum(forests[forest]["churn_share"][leaves].reshape(len(some), -1), total)
+        chunk = chunk.append_column("forest", pa.array(np.full(len(chunk), forest)))
+        yield chunk.append_column("churn_share", pa.array(total / len(roots)))
+
+
+def node_rows(forest: int, grown: np.ndarray) -> pa.RecordBatch:
+    """Nodes as rows of the stored model."""
+    return _rows(forest, **{name: grown[name] for name in nodes.NODE.names})
+
+
+def node_array(rows: pa.Table) -> np.ndarray:
+    """Rows of the stored model as nodes, with those of the fields that the rows have."""
+    fields = [(name, nodes.NODE[name]) for name in nodes.NODE.names if name in rows.column_names]
+    packed = np.empty(len(rows), fields)
+    for name, _ in fields:
+        packed[name] = rows[name].to_numpy()
+    return packed
+
+
+def _chunks_per_forest(
+    batches: Batches, plans: Sequence[Plan], forests: Iterable[int], training: bool
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each forest's rows. A forest that leaves out a fold trains on the other folds and scores that one."""
+    for chunk in (batch.slice(start, CHUNK_ROWS) for batch in batches for start in range(0, len(batch), CHUNK_ROWS)):
+        for forest in forests:
+            fold = plans[forest].held_out
+            rows = chunk if fold is None else chunk.filter((chunk["fold"].to_numpy() != fold) == training)
             if len(rows):
-                values, members = plans[forest].coordinates(rows), [trees[tree_id] for tree_id in tree_ids]
-                total = sum(tree["churn_share"][nodes.descend(tree, values)] for tree in members)
-                rows = rows.append_column("forest", pa.array(np.full(len(rows), forest)))
-                yield rows.append_column("churn_share", pa.array(total / len(members)))
-
+                yield forest, rows
 
-def _chunks(batches: Batches) -> Batches:
-    return (batch.slice(start, CHUNK_ROWS) for batch in batches for start in range(0, len(batch), CHUNK_ROWS))
 
+def _few_at_a_time(roots: np.ndarray, n_rows: int) -> list[np.ndarray]:
+    return np.split(roots, range(0, len(roots), max(CHUNK_ROWS // n_rows, 1)))[1:]
 
-def _rows_of(plan: Plan, chunk: pa.RecordBatch, training: bool) -> pa.RecordBatch:
-    """A forest that leaves out a fold trains on the other folds and scores that one."""
-    if plan.held_out is None:
-        return chunk
-    return chunk.filter((chunk["fold"].to_numpy() != plan.held_out) == training)
 
-
-def _propose(tree: nodes.Tree, addresses: Sequence[Address], ranges: Mapping[Address, bytes]) -> nodes.Proposals:
-    known = None if tree.bins else np.stack([np.frombuffer(ranges[address], "f4") for address in addresses])
-    return nodes.propose(tree, np.array([node for _, _, node in addresses]), known)
+def _propose(plans: Sequence[Plan], forest: int, ids: np.ndarray, ranges: Ranges) -> nodes.Proposals:
+    recipe = plans[forest].recipe
+    known = None if recipe.bins else np.stack([np.frombuffer(ranges[forest, node], "f4") for node in ids.tolist()])
+    return nodes.propose(recipe, ids, known)
 
 
 def _combine_per_node(
     arrivals: Iterable[Arrivals], measure: Callable[[Arrivals], np.ndarray], combine: np.ufunc
 ) -> Batches:
-    totals: dict[Address, np.ndarray] = {}
+    totals: dict[int, dict[int, np.ndarray]] = {}
     for rows in arrivals:
-        for address, measured in zip(rows.addresses(), measure(rows), strict=True):
-            totals[address] = combine(totals[address], measured) if address in totals else measured
-    return _messages(totals.items())
+        so_far = totals.setdefault(rows.forest, {})
+        for node, measured in zip(rows.ids.tolist(), measure(rows), strict=True):
+            so_far[node] = combine(so_far[node], measured) if node in so_far else measured
+    return (_messages(forest, np.array(list(so_far)), so_far.values()) for forest, so_far in totals.items())
 
 
-def _fold(combine: np.ufunc, payloads: Iterable[bytes], dtype: str) -> np.ndarray:
-    return reduce(combine, (np.frombuffer(payload, dtype) for payload in payloads))
+def _fold_per_node(messages: Batches, combine: np.ufunc, dtype: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for forest, deliveries in _by_address(messages):
+        totals = {node: reduce(combine, (np.frombuffer(part, dtype) for part in parts)) for node, parts in deliveries}
+        yield forest, np.array(list(totals)), np.stack(list(totals.values()))
 
 
-def _messages(contents: Iterable[tuple[Address, np.ndarray]]) -> Batches:
-    rows = [(*address, content.tobytes()) for address, content in contents]
-    if rows:
-        types = [pa.int64()] * len(ADDRESS) + [pa.binary()]
-        yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), types)), names=[*ADDRESS, "payload"])
+def _by_address(messages: Batches) -> Iterator[tuple[int, Iterator[tuple[int, Iterator[bytes]]]]]:
+    """Stream sorted messages forest by forest, and within a forest node by node."""
+    rows = (row for batch in messages for row in zip(*batch.to_pydict().values(), strict=True))
+    for forest, its_rows in groupby(rows, itemgetter(0)):
+        yield forest, ((node, map(itemgetter(2), group)) for node, group in groupby(its_rows, itemgetter(1)))
 
 
-def _by_address(messages: Batches) -> Iterator[tuple[Address, Iterator[bytes]]]:
-    """Stream messages that are sorted by address, one node at a time."""
-    rows = (row for batch in messages for row in zip(*batch.to_pydict().values(), strict=True))
-    return ((address, map(itemgetter(3), group)) for address, group in groupby(rows, itemgetter(0, 1, 2)))
+def _messages(forest: int, ids: np.ndarray, contents: Iterable[np.ndarray]) -> pa.RecordBatch:
+    return _rows(forest, node=ids, payload=pa.array([content.tobytes() for content in contents], pa.binary()))
+
+
+def _rows(forest: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"forest": np.full(len(next(iter(columns.values()))), forest), **columns})

@@ -1,8 +1,11 @@
 """Array arithmetic on tree nodes, used inside the tasks that grow and apply forests.
 
-Nodes are numbered like a heap: the root is 1, and node n has the children 2n and 2n + 1. Rows come
-grouped by node, with ``sizes`` giving each node's count. Every random choice is a hash of the tree and
-of a node or customer, and all counts are integers, so a tree does not depend on how its rows are divided.
+A node's id holds its tree's number in the upper half, and its place in the lower: the root is at 1, and
+place n has the children 2n and 2n + 1. ``values`` has one line per feature and one column per row; the
+rows come grouped by node, ``sizes`` of them each, so one call serves many nodes of many trees.
+
+Every random choice is a hash of a node or of a customer and a tree, and all counts are integers, so a
+tree does not depend on how its rows are divided.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from ebbline.models.settings import Forest
 NODE = np.dtype(
     [
         ("node", "i8"),
+        ("branch", "i8"),
         ("feature", "i4"),
         ("cut", "f4"),
         ("customers", "i8"),
@@ -24,31 +28,34 @@ NODE = np.dtype(
         ("gain", "f8"),
     ]
 )
+PLACES = 2**32
 # Values of ``feature`` for a node without a split: for good, or so far.
 LEAF, OPEN = -1, -2
+# The ``branch`` of the nodes at the top of a tree. Below them, it is the id of the branch's first node.
+CROWN = 0
 
 # A tally packs three counts into one integer, so that one pass adds up all three: customers, their
 # bootstrap weight, and the weight of the churners. The fields suffice for a million rows at a time.
 TALLY_BITS = 21
 TALLY_SHIFTS = np.arange(3) * TALLY_BITS
 
-POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
+# Evenly spaced quantiles of the Poisson distribution with mean 1: how often a bootstrap sample draws a row.
+BOOTSTRAP_WEIGHTS = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 9)])).searchsorted(np.arange(0.5, 4096) / 4096)
 LEAST_GAIN = 1e-9
 
 
-class Tree(NamedTuple):
-    """One tree of a forest. ``bins`` is the number of quantile bins, or ``None`` if cuts are random."""
+class Recipe(NamedTuple):
+    """How a forest's nodes split. ``bins`` is the number of quantile bins, or ``None`` if cuts are random."""
 
     settings: Forest
-    number: int
     width: int
     bins: int | None
 
-    def uniform(self, purpose: str, ids: np.ndarray, count: int) -> np.ndarray:
-        """``count`` numbers from 0 up to 1 for each id."""
-        salt = blake2b(f"{purpose}:{self.settings.seed}:{self.number}".encode(), digest_size=8).digest()
+    def uniform(self, purpose: str, ids: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """A number from 0 up to 1 for each id and turn."""
+        salt = blake2b(f"{purpose}:{self.settings.seed}".encode(), digest_size=8).digest()
         streams = _scramble(ids.astype("u8") ^ np.frombuffer(salt, "u8"))
-        return (_scramble(streams[:, None] + np.arange(count, dtype="u8")) >> 11) / 2**53
+        return (_scramble(streams[:, None] + turns.astype("u8")) >> 11) / 2**53
 
 
 class Proposals(NamedTuple):
@@ -58,50 +65,64 @@ class Proposals(NamedTuple):
     cuts: np.ndarray
 
 
-def row_tallies(tree: Tree, customer_keys: np.ndarray, has_churned: np.ndarray) -> np.ndarray:
-    """Each row's tally in a tree; 0 if its bootstrap sample leaves the row out."""
-    weights = np.ones(len(customer_keys), "i8")
-    if tree.settings.bootstrap:
-        weights = np.searchsorted(POISSON_CDF, tree.uniform("bootstrap", customer_keys, 1)[:, 0])
+class Paths:
+    """The ways down through some nodes, which are given in the order of their ids."""
+
+    def __init__(self, nodes: np.ndarray):
+        ids = nodes["node"]
+        self.roots = np.flatnonzero(ids % PLACES == 1)
+        self._feature, self._cut, self._left = nodes["feature"], nodes["cut"], ids.searchsorted(ids + ids % PLACES)
+
+    def descend(self, values: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For pairs of a node's index and a row, the index of the unsplit node that the row reaches from there."""
+        reached = starts.copy()
+        moving = np.flatnonzero(self._feature[reached] >= 0)
+        while len(moving):
+            here = reached[moving]
+            below = self._left[here] + (values[self._feature[here], rows[moving]] > self._cut[here])
+            reached[moving] = below
+            moving = moving[self._feature[below] >= 0]
+        return reached
+
+
+def row_tallies(recipe: Recipe, trees: np.ndarray, customer_keys: np.ndarray, has_churned: np.ndarray) -> np.ndarray:
+    """Per tree, each row's tally; 0 if the tree's bootstrap sample leaves the row out."""
+    weights = np.ones((len(trees), len(customer_keys)), "i8")
+    if recipe.settings.bootstrap:
+        draws = recipe.uniform("bootstrap", customer_keys, trees).T
+        weights = BOOTSTRAP_WEIGHTS.take((draws * len(BOOTSTRAP_WEIGHTS)).astype("i8"))
     return (weights > 0) + (weights << TALLY_BITS) + (weights * has_churned << 2 * TALLY_BITS)
 
 
 def value_ranges(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Per node, each feature's minimum and negated maximum, so that ranges combine by their minimum."""
     starts = np.cumsum(sizes) - sizes
-    return np.hstack([np.minimum.reduceat(values, starts), -np.maximum.reduceat(values, starts)])
+    return np.vstack([np.minimum.reduceat(values, starts, axis=1), -np.maximum.reduceat(values, starts, axis=1)]).T
 
 
-def propose(tree: Tree, ids: np.ndarray, ranges: np.ndarray | None) -> Proposals:
+def propose(recipe: Recipe, ids: np.ndarray, ranges: np.ndarray | None) -> Proposals:
     """Draw the features of each node. Extra trees prefer those that vary in it, and draw a cut in their range."""
-    share = tree.settings.feature_share
-    tried = max(int(tree.width**0.5 if share is None else share * tree.width), 1)
-    if tree.bins:
-        features = np.argsort(tree.uniform("split", ids, tree.width))[:, :tried]
-        return Proposals(features, np.broadcast_to(np.arange(tree.bins - 1), (*features.shape, tree.bins - 1)))
-    draws = tree.uniform("split", ids, 2 * tree.width)
-    low, high = ranges[:, : tree.width], -ranges[:, tree.width :]
-    features = np.argsort(draws[:, : tree.width] + (low == high))[:, :tried]
-    cuts = np.minimum((low + draws[:, tree.width :] * (high - low)).astype("f4"), np.nextafter(high, low))
-    return Proposals(features, cuts[np.arange(len(ids))[:, None], features, None])
+    share, width = recipe.settings.feature_share, recipe.width
+    tried = max(int(width**0.5 if share is None else share * width), 1)
+    order = recipe.uniform("features", ids, np.arange(width))
+    if recipe.bins:
+        features = np.argsort(order)[:, :tried]
+        return Proposals(features, np.broadcast_to(np.arange(recipe.bins - 1), (*features.shape, recipe.bins - 1)))
+    low, high = ranges[:, :width], -ranges[:, width:]
+    features = np.argsort(order + (low == high))[:, :tried]
+    cuts = (low + recipe.uniform("cuts", ids, np.arange(width)) * (high - low)).astype("f4")
+    return Proposals(features, np.where(cuts < high, cuts, low)[np.arange(len(ids))[:, None], features, None])
 
 
 def count_between_cuts(proposals: Proposals, values: np.ndarray, tallies: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The three counts per node, proposed feature and interval between its cuts."""
-    n_nodes, tried, n_cuts = proposals.cuts.shape
-    row_starts = np.arange(0, values.size, values.shape[1])[:, None]
-    intervals = values.take(proposals.features.repeat(sizes, axis=0) + row_starts)
-    if n_cuts == 1:
-        intervals = intervals > proposals.cuts[:, :, 0].repeat(sizes, axis=0)
-    packed = np.zeros(n_nodes * tried * (n_cuts + 1), "i8")
-    cells = np.arange(0, packed.size, n_cuts + 1).reshape(n_nodes, tried).repeat(sizes, axis=0) + intervals
-    np.add.at(packed, cells.ravel(), tallies.repeat(tried))
-    return packed.reshape(n_nodes, 1, tried, -1) >> TALLY_SHIFTS[:, None, None] & (2**TALLY_BITS - 1)
+    """Per node, the three counts for each proposed feature and each interval between its cuts."""
+    tally = _tally_sides if proposals.cuts.shape[2] == 1 else _tally_bins
+    return tally(proposals, values, tallies, sizes)[:, None] >> TALLY_SHIFTS[:, None, None] & (2**TALLY_BITS - 1)
 
 
-def split(tree: Tree, ids: np.ndarray, proposals: Proposals, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def split(recipe: Recipe, ids: np.ndarray, proposals: Proposals, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give each node its best proposal, or make it a leaf. Returns the nodes and their children."""
-    settings, each = tree.settings, np.arange(len(ids))
+    settings, each = recipe.settings, np.arange(len(ids))
     running = counts.swapaxes(0, 1).cumsum(axis=3)
     whole, left = running[:, :, 0, -1], running[..., :-1].reshape(3, len(ids), -1)
     right = whole[:, :, None] - left
@@ -118,45 +139,51 @@ def split(tree: Tree, ids: np.ndarray, proposals: Proposals, counts: np.ndarray)
     parents["gain"] = np.where(splits, gain, 0)
 
     sides = np.stack([left[:, each, best], right[:, each, best]], axis=2)[:, splits].reshape(3, -1)
-    children = _unsplit_nodes((2 * ids[splits, None] + [0, 1]).ravel(), sides)
+    children = _unsplit_nodes(((ids + ids % PLACES)[splits, None] + [0, 1]).ravel(), sides)
     is_mixed = (sides[2] > 0) & (sides[2] < sides[1])
-    has_room = (sides[0] >= 2 * settings.min_leaf) & (children["node"] < 2**settings.max_depth)
+    has_room = (sides[0] >= 2 * settings.min_leaf) & (children["node"] % PLACES < 2**settings.max_depth)
     children["feature"] = np.where(is_mixed & has_room, OPEN, LEAF)
     return parents, children
 
 
-def grow_branch(tree: Tree, root: int, values: np.ndarray, tallies: np.ndarray) -> np.ndarray:
-    """All nodes from ``root`` down, level by level, given all of its rows."""
-    ids, sizes, grown = np.array([root]), np.array([len(values)]), []
+def grow(recipe: Recipe, ids: np.ndarray, values: np.ndarray, tallies: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The whole branches from some nodes down, a level at a time, given all of their rows."""
+    branches, grown = ids, []
     while True:
-        proposals = propose(tree, ids, None if tree.bins else value_ranges(values, sizes))
-        parents, children = split(tree, ids, proposals, count_between_cuts(proposals, values, tallies, sizes))
-        is_open = children["feature"] == OPEN
+        proposals = propose(recipe, ids, None if recipe.bins else value_ranges(values, sizes))
+        parents, children = split(recipe, ids, proposals, count_between_cuts(proposals, values, tallies, sizes))
+        has_split, is_open = parents["feature"] != LEAF, children["feature"] == OPEN
+        parents["branch"], children["branch"] = branches, branches[has_split].repeat(2)
         grown += [parents, children[~is_open]]
         if not is_open.any():
             return np.concatenate(grown, dtype=NODE)
-        stays_open = np.zeros((len(ids), 2), bool)
-        stays_open[parents["feature"] != LEAF] = is_open.reshape(-1, 2)
-        parent = np.arange(len(ids)).repeat(sizes)
-        child = 2 * parent + (values[np.arange(len(values)), parents["feature"][parent]] > parents["cut"][parent])
-        rows = np.flatnonzero(stays_open.take(child))
+        wants_rows = np.zeros((len(ids), 2), bool)
+        wants_rows[has_split] = is_open.reshape(-1, 2)
+        compared = values[parents["feature"].repeat(sizes), np.arange(len(tallies))]
+        child = 2 * np.arange(len(ids)).repeat(sizes) + (compared > parents["cut"].repeat(sizes))
+        rows = np.flatnonzero(wants_rows.take(child))
         rows = rows[np.argsort(child[rows], kind="stable")]
-        values, tallies = values.take(rows, axis=0), tallies[rows]
-        ids, sizes = children["node"][is_open], children["customers"][is_open]
-
-
-def descend(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The index of the unsplit node that each row reaches. ``nodes`` are in the order of their numbers."""
-    feature, cut = nodes["feature"], nodes["cut"]
-    is_split = feature >= 0
-    left_child = 2 * np.cumsum(is_split) - 1
-    reached = np.zeros(len(values), "i8")
-    moving = np.flatnonzero(is_split[reached])
-    while len(moving):
-        here = reached[moving]
-        reached[moving] = below = left_child[here] + (values[moving, feature[here]] > cut[here])
-        moving = moving[is_split[below]]
-    return reached
+        values, tallies = values.take(rows, axis=1), tallies[rows]
+        ids, branches, sizes = (children[field][is_open] for field in ("node", "branch", "customers"))
+
+
+def _tally_sides(proposals: Proposals, values: np.ndarray, tallies: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For one cut per feature. Comparing all features in place is cheaper than gathering the proposed ones."""
+    starts, proposed = np.cumsum(sizes) - sizes, (proposals.features, np.arange(len(sizes))[:, None])
+    cuts = np.zeros((len(values), len(sizes)), values.dtype)
+    cuts[proposed] = proposals.cuts[:, :, 0]
+    right = np.add.reduceat((values > cuts.repeat(sizes, axis=1)) * tallies, starts, axis=1)[proposed]
+    return np.stack([np.add.reduceat(tallies, starts)[:, None] - right, right], axis=2)
+
+
+def _tally_bins(proposals: Proposals, values: np.ndarray, tallies: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For values that are bin numbers."""
+    n_nodes, tried, n_cuts = proposals.cuts.shape
+    packed = np.zeros((tried, n_nodes * (n_cuts + 1)), "i8")
+    rows, first_cells = np.arange(len(tallies)), np.arange(0, packed.shape[1], n_cuts + 1).repeat(sizes)
+    for cells, features in zip(packed, proposals.features.T, strict=True):
+        np.add.at(cells, first_cells + values.take((features * len(rows)).repeat(sizes) + rows), tallies)
+    return packed.reshape(tried, n_nodes, -1).swapaxes(0, 1)
 
 
 def _unsplit_nodes(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:

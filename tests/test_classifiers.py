@@ -10,7 +10,7 @@ from ebbline.models import boosting, forest
 from ebbline.models.classifiers import CLASSIFIERS, fit_classifier
 from ebbline.models.examples import Candidate, cached_examples
 from ebbline.models.forest import Forests
-from ebbline.models.nodes import LEAF, OPEN, row_tallies
+from ebbline.models.nodes import LEAF, OPEN, PLACES, TALLY_BITS, row_tallies
 from ebbline.models.settings import (
     STUDY_MODELS,
     BoostedTrees,
@@ -114,7 +114,7 @@ def test_trees_are_the_same_whether_nodes_split_across_tasks_or_within_one(examp
     monkeypatch.setattr(forest, "BRANCH_CUSTOMERS", 150)
     monkeypatch.setattr(forest, "GROVE_BRANCHES", 200)
     spread = Forests.grow(replace(examples, rows=examples.rows.repartition(5)), BOTH_FORESTS)
-    assert spread.nodes.where("branch >= 8").count() > 0
+    assert spread.nodes.where(f"branch % {PLACES} >= 8").count() > 0
     assert spread.nodes.where("branch = node AND customers > 150").isEmpty()
     assert_same_rows(finished_nodes(spread).toArrow(), finished_nodes(forests).toArrow())
 
@@ -124,13 +124,13 @@ def test_trees_are_the_same_whether_nodes_split_across_tasks_or_within_one(examp
 
 
 def test_extra_trees_agree_with_walking_their_nodes_one_row_at_a_time(examples, forests):
-    nodes = {(row.tree, row.node): row for row in finished_nodes(forests).where("forest = 0").collect()}
+    nodes = {divmod(row.node, PLACES): row for row in finished_nodes(forests).where("forest = 0").collect()}
     assert min(row.customers for row in nodes.values()) >= EXTRA_TREES.min_leaf
 
     def leaf_share(tree, values):
         node = nodes[tree, 1]
         while node.feature != LEAF:
-            node = nodes[tree, 2 * node.node + int(np.float32(values[node.feature]) > node.cut)]
+            node = nodes[tree, 2 * (node.node % PLACES) + int(np.float32(values[node.feature]) > node.cut)]
         return node.churn_share
 
     scored = forests.probabilities(examples.rows).where("forest = 0").collect()
@@ -144,7 +144,7 @@ def test_extra_trees_agree_with_walking_their_nodes_one_row_at_a_time(examples,
 def test_every_split_of_a_random_forest_is_the_best_of_all_cuts(examples):
     settings = RandomForest(trees=1, feature_share=1.0, min_leaf=5, max_depth=3)
     grown = Forests.grow(examples, [Candidate(settings, EVERY_FEATURE)])
-    weights = row_tallies(grown.plans[0].tree(0), KEYS, np.zeros(len(KEYS), bool)) >> 21
+    weights = row_tallies(grown.plans[0].recipe, np.array([0]), KEYS, np.zeros(len(KEYS), bool))[0] >> TALLY_BITS
     assert weights.mean() == pytest.approx(1, abs=0.1) and (weights == 0).mean() == pytest.approx(1 / np.e, abs=0.05)
 
     values, members = np.float32(VALUES), {1: weights > 0}
