@@ -20,30 +20,56 @@ from ebbline.session import build_session
 from ebbline.sources.ingestion import ingest
 
 INPUT_HELP = "a Parquet table of activity, or a file or folder of ';'-separated files"
+HEADER_HELP = "read COLUMN from the field that the files call NAME; may be repeated"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ebbline").setLevel(logging.INFO)
+    commands = {"train": _train, "predict": _predict, "ingest": _ingest, "tune": _tune, "evaluate": _evaluate}
     try:
-        _run(build_session(options.master), options)
+        commands[options.command](build_session(options.master), options)
     except (NotFittedError, SchemaError, DataCheckError) as error:
         raise SystemExit(f"ebbline {options.command}: {error}") from error
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    match options.command:
-        case "train":
-            train(spark, options.input, options.model, options.state, _rules(options), options.forward, options.sample)
-        case "predict":
-            predict(spark, options.input, options.state, options.output, options.threshold, options.as_of, options.sample)
-        case "ingest":
-            ingest(spark, options.input, options.output).rejected.groupBy("reason").count().show()
-        case "tune":
-            tune_models(spark, options.data, options.output, options.trials, options.seed, _rules(options)).show()
-        case "evaluate":
-            evaluate_models(spark, options.data, options.output, rules=_rules(options)).show()
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    train(
+        spark,
+        options.input,
+        options.model,
+        options.state,
+        rules=_rules(options),
+        forward=options.forward,
+        sample_size=options.sample,
+        spellings=dict(options.header),
+    )
+
+
+def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
+    predict(
+        spark,
+        options.input,
+        options.state,
+        options.output,
+        threshold=options.threshold,
+        as_of=options.as_of,
+        sample_size=options.sample,
+        spellings=dict(options.header),
+    )
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    ingest(spark, options.input, options.output, dict(options.header)).rejected.groupBy("reason").count().show()
+
+
+def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
+    tune_models(spark, options.data, options.output, options.trials, options.seed, _rules(options)).show()
+
+
+def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
+    evaluate_models(spark, options.data, options.output, rules=_rules(options)).show()
 
 
 def _rules(options: argparse.Namespace) -> ChurnRules:
@@ -65,6 +91,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help=INPUT_HELP)
         command.add_argument("--state", required=True, help="the folder of the saved model")
         command.add_argument("--sample", type=int, metavar="ROWS", help="use only this many random rows")
+    for command in (training, prediction, ingestion):
+        command.add_argument(
+            "--header", nargs=2, action="append", default=[], metavar=("COLUMN", "NAME"), help=HEADER_HELP
+        )
     for command in (tuning, evaluation):
         command.add_argument("--data", required=True, help="the folder that holds activity.parquet")
     for command in (prediction, ingestion, tuning, evaluation):

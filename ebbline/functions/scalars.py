@@ -34,17 +34,19 @@ def utc_date(moment: Column) -> Column:
     return F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))
 
 
-def sorted_median(values: Column) -> Column:
-    """The interpolated median of a sorted array; null if it is empty."""
-    lower = F.get(values, F.shiftright(F.size(values) - 1, 1))
-    upper = F.get(values, F.shiftright(F.size(values), 1))
-    return lower / 2 + upper / 2
-
-
-def sample_variance(value: str) -> Column:
-    """Aggregate to the sample variance, exactly 0 for equal values however the rows are divided."""
-    all_equal = (F.count(value) > 1) & (F.min(value) == F.max(value))
-    return F.when(all_equal, 0.0).otherwise(F.var_samp(value))
+def sorted_median(array: str) -> Column:
+    """The interpolated median of a column of sorted arrays; null for an empty one."""
+    return F.expr(f"get({array}, (size({array}) - 1) >> 1) / 2 + get({array}, size({array}) >> 1) / 2")
+
+
+def sample_variance(column: str) -> Column:
+    """Aggregate to the sample variance: exactly 0 for equal values, and null below two or beyond a double."""
+    return F.expr(
+        f"""CASE
+            WHEN count({column}) > 1 AND min({column}) = max({column}) THEN 0
+            WHEN var_samp({column}) < double('infinity') THEN var_samp({column})
+        END"""
+    )
 
 
 def random_draw(key: str, seed: int, purpose: str) -> Column:

@@ -38,7 +38,7 @@ def summarise_customers(history: DataFrame, as_of: date, features: Sequence[str]
         }
     )
     aggregates = [column.alias(name) for name, column in _aggregates(as_of).items()]
-    medians = {name: source for name, source in MEDIAN_SOURCES.items() if name in features}
+    medians = {f"median_{source}": source for name, source in MEDIAN_SOURCES.items() if name in features}
     if not medians and "mean_gap_last3" not in features:
         return rows.groupBy("customer_key").agg(*aggregates).select("customer_key", *features)
 
@@ -47,10 +47,10 @@ def summarise_customers(history: DataFrame, as_of: date, features: Sequence[str]
     if split.heavy is not None:
         summary = summary.unionByName(_summarise_heavy(split.heavy, aggregates, medians))
     derived = {
-        "age": F.bround(F.col("age") / DAYS_PER_YEAR).cast("int"),
-        "mean_gap_last3": mean_recent_gap(F.col("recent_dates")),
+        "age": F.bround(F.col("median_age_days") / DAYS_PER_YEAR).cast("int").alias("age"),
+        "mean_gap_last3": mean_recent_gap(F.col("recent_dates")).alias("mean_gap_last3"),
     }
-    return summary.select("customer_key", *(derived.get(name, F.col(name)).alias(name) for name in features))
+    return summary.select("customer_key", *(derived.get(name, name) for name in features))
 
 
 def customer_levels(history: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _aggregates(as_of: date) -> dict[str, Column]:
         "tenure_days": F.datediff(F.lit(as_of), F.min("registration_date")),
         "n_gaps": n_rows - 1,
         "mean_gap_all": mean_gap(first_date, last_date, n_rows),
-        **{f"{measure}_var": finite(sample_variance(measure)) for measure in VARYING_MEASURES},
+        **{f"{measure}_var": sample_variance(measure) for measure in VARYING_MEASURES},
     }
 
 
@@ -85,7 +85,7 @@ def _summarise_ordinary(rows: DataFrame, aggregates: list[Column], medians: dict
             keep_recent(F.collect_list("transaction_date")).alias("recent_dates"),
         )
     )
-    return gathered.withColumns({name: sorted_median(F.col(name)) for name in medians})
+    return gathered.withColumns({name: sorted_median(name) for name in medians})
 
 
 def _summarise_heavy(rows: DataFrame, aggregates: list[Column], medians: dict[str, str]) -> DataFrame:

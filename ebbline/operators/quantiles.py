@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here the values are only
 counted, in cells of a logarithmic scale. The few cells that hold a wanted rank are divided again,
-until each is small enough to be counted value by value. Two scans are usually enough, each further
-scan narrows a cell by ``CELL_DIVISIONS``, and only counts are shuffled.
+until each has at most ``SMALL_CELL`` values, which are then counted one by one. Two scans are usually
+enough, each further scan narrows a cell by ``CELL_DIVISIONS``, and only counts are shuffled.
 
 A cell has ``inside`` values from ``low`` to ``high``, and ``below`` of its group's ``n_values`` before it.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from ebbline.operators.lookup import lookup
 from ebbline.sources.scratch import checkpoint
 
-CELL_DIVISIONS = 20_000
+SMALL_CELL = 500_000
+CELL_DIVISIONS = 10_000
 CELL_BYTES = 128
 
 # Eight bands per doubling. The offset lifts the logarithm of the smallest double above zero, so that
@@ -52,7 +53,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, parts: in
         if fullest is None:
             break
         cells = _divide(cells, values, keys, cell_bytes)
-        crowded = fullest > CELL_DIVISIONS
+        crowded = fullest > SMALL_CELL
     return _interpolate(cells.where(is_wanted), keys, positions)
 
 
@@ -71,7 +72,7 @@ def _divide(cells: DataFrame, values: DataFrame, keys: Sequence[str], cell_bytes
     members = lookup(values, parents, [*keys, "band"], cell_bytes).where("value BETWEEN parent_low AND parent_high")
     interval = f"floor((value - parent_low) / (parent_high - parent_low) * {CELL_DIVISIONS})"
     parent = [*keys, "band", "n_values", "parent_below"]
-    children = _count_cells(members, [*parent, F.expr(f"if(parent_inside > {CELL_DIVISIONS}, {interval}, value)")])
+    children = _count_cells(members, [*parent, F.expr(f"if(parent_inside > {SMALL_CELL}, {interval}, value)")])
     children = children.withColumn("below", F.col("parent_below") + _counted_before(parent))
     return cells.where("low = high").unionByName(children.select(*cells.columns))
 

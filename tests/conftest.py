@@ -72,6 +72,7 @@ def as_if_huge(monkeypatch, session_settings):
     """Shrink every size limit, so that small tables take the ways meant for very large ones."""
     monkeypatch.setattr(history, "HEAVY_ROWS", 5)
     monkeypatch.setattr(history, "LISTED_KEYS", 2)
+    monkeypatch.setattr(quantiles, "SMALL_CELL", 16)
     monkeypatch.setattr(quantiles, "CELL_DIVISIONS", 16)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     session_settings(

@@ -27,6 +27,7 @@ GROUPS = {
 
 @pytest.mark.parametrize(("parts", "divisions"), [(2, 20_000), (12, 20_000), (4, 8)])
 def test_quantiles_equal_those_of_the_sorted_values(spark, monkeypatch, parts, divisions):
+    monkeypatch.setattr(quantiles, "SMALL_CELL", divisions)
     monkeypatch.setattr(quantiles, "CELL_DIVISIONS", divisions)
     unusable = [None, math.nan, math.inf, -math.inf]
     rows = [(name, x) for name, values in (GROUPS | {"nothing": []}).items() for x in values + unusable]
