@@ -1,3 +1 @@
 """Customer churn features, models and reports on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     prediction = commands.add_parser("predict", help="flag churners with a saved model")
     ingestion = commands.add_parser("ingest", help="load raw files into a typed table")
     tuning = commands.add_parser("tune", help="compare families, eliminate features and search settings")
-    evaluation = commands.add_parser("evaluate", help="judge the tuned models on held-out customers")
+    evaluation = commands.add_parser("evaluate", help="test the tuned models on held-out customers")
 
     ingestion.add_argument("--input", required=True, help="a file or folder of ';'-separated files")
     for command in (training, prediction):

@@ -1,7 +1,8 @@
-"""Expressions with one term per feature.
+"""Fitted values as literal arrays.
 
-These are put together as SQL text and parsed once. Built from ``Column`` objects, each operator would
-cost a dozen calls into the JVM, which adds up to seconds for a wide vector.
+Work per feature is written as a function over such arrays. A separate term per feature would grow the
+generated code past the size that the JVM still compiles, and ``lit`` on a list costs several calls into
+the JVM per element, so the literals are parsed from one piece of SQL text.
 """
 
 from __future__ import annotations
@@ -12,16 +13,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def number_sql(value: float) -> str:
-    """A double as a literal that reads back to the same bits."""
-    return f"double('{float(value)!r}')"
+def doubles(values: Iterable[float]) -> Column:
+    """A literal array of doubles, exact to the last bit."""
+    return _array((f"'{float(value)!r}'" for value in values), "double")
 
 
-def text_sql(value: str) -> str:
-    """Any text as a literal. Hexadecimal needs no escaping, whatever the text or the parser settings."""
-    return f"string(X'{value.encode().hex()}')"
+def texts(values: Iterable[str]) -> Column:
+    """A literal array of strings. Hexadecimal needs no escaping, whatever the text or the parser settings."""
+    return _array((f"X'{value.encode().hex()}'" for value in values), "string")
 
 
-def vector_of(terms: Iterable[str], element_type: str = "double") -> Column:
-    """An array of SQL terms, with its type even if there are none."""
+def as_doubles(columns: Iterable[str]) -> Column:
+    """The named columns as one array of doubles."""
+    return _array((f"double({column})" for column in columns), "double")
+
+
+def pick(array: str, places: Iterable[int]) -> Column:
+    """The given positions of an array column."""
+    return F.transform(_array(map(str, places), "int"), lambda place: F.get(array, place))
+
+
+def indicators_of(value: str, options: Column) -> Column:
+    """For each option, 1 if the column holds it and else 0."""
+    return F.transform(options, lambda option: F.equal_null(value, option)).cast("array<double>")
+
+
+def _array(terms: Iterable[str], element_type: str) -> Column:
     return F.expr(f"CAST(array({', '.join(terms)}) AS array<{element_type}>)")

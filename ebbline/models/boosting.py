@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.vectors import pick
 from ebbline.models.examples import Candidate, Examples, mllib_vector
 from ebbline.models.settings import BoostedTrees
 from ebbline.sources.paths import SharedPath
@@ -81,4 +82,4 @@ def affordable_depth(settings: BoostedTrees, customers: int) -> int:
 
 def _vector(features: Sequence[int]) -> Column:
     """Single precision keeps the last bits of a variance, which follow the row order, from moving a cut."""
-    return mllib_vector([f"float(features[{place}])" for place in features])
+    return mllib_vector(pick("features", features).cast("array<float>"), len(features))

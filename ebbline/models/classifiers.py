@@ -57,7 +57,9 @@ class ChurnModel:
         rows = matrix.select("customer_key", *carried, "features")
         return self.classifier.score(rows, "p_churn").drop("features")
 
-    def predict(self, activity: DataFrame, threshold: float = CAMPAIGN_THRESHOLD, as_of: date | None = None) -> DataFrame:
+    def predict(
+        self, activity: DataFrame, threshold: float = CAMPAIGN_THRESHOLD, as_of: date | None = None
+    ) -> DataFrame:
         """Score every customer of some activity on their whole history, and flag those above the threshold."""
         matrix = build_scoring_matrix(activity, self.preprocessing, as_of)
         return flag_churners(self.score(matrix, "transaction_count", "last_date"), threshold)

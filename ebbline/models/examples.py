@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.errors import DataCheckError
-from ebbline.functions.vectors import vector_of
 from ebbline.models.settings import Settings
 from ebbline.operators.numeric import array_quantiles
 from ebbline.operators.sampling import SEED, stratified_fold
@@ -96,9 +95,9 @@ def cached_examples(
         rows.unpersist()
 
 
-def mllib_vector(terms: Sequence[str]) -> Column:
-    """SQL terms as the ``vector`` column that MLlib reads. Declaring its width spares MLlib a job to find it."""
-    return array_to_vector(vector_of(terms)).alias("vector", metadata={"ml_attr": {"num_attrs": len(terms)}})
+def mllib_vector(values: Column, width: int) -> Column:
+    """An array as the ``vector`` column that MLlib reads. Declaring its width spares MLlib a job to find it."""
+    return array_to_vector(values).alias("vector", metadata={"ml_attr": {"num_attrs": width}})
 
 
 def _partitions(size: int) -> int:

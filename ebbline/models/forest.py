@@ -65,10 +65,10 @@ class Forests:
         groves = [materialise(_grow_grove(examples.rows, plans, grove)) for grove in _groves(plans, examples.size)]
         return cls(plans, reduce(DataFrame.unionByName, groves), examples.size)
 
-    def judged_on_a_fold(self) -> Forests:
+    def with_held_out_fold(self) -> Forests:
         """Only the forests that left out a fold, under the same numbers."""
-        judged = [forest for forest, plan in enumerate(self.plans) if plan.held_out is not None]
-        return replace(self, nodes=self.nodes.where(F.col("forest").isin(judged)))
+        chosen = [forest for forest, plan in enumerate(self.plans) if plan.held_out is not None]
+        return replace(self, nodes=self.nodes.where(F.col("forest").isin(chosen)))
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
         """Each row once per ``forest`` that scores it, with the mean ``churn_share`` of its leaves.

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.vectors import number_sql, vector_of
+from ebbline.functions.vectors import doubles, pick
 from ebbline.models.examples import Candidate, Examples, mllib_vector
 from ebbline.operators.labels import balancing_weight
 from ebbline.sources.paths import SharedPath
@@ -41,9 +41,9 @@ class LogisticModel:
         if len(labels) < 2:
             return cls(features, [0.0] * len(features), CERTAIN_LOG_ODDS if labels[True] else -CERTAIN_LOG_ODDS)
         units = [examples.deviations[place] or 1.0 for place in features]
-        standardised = [f"features[{place}] / {number_sql(unit)}" for place, unit in zip(features, units, strict=True)]
+        standardised = F.zip_with(pick("features", features), doubles(units), lambda value, unit: value / unit)
         rows = examples.training_rows(candidate).select(
-            mllib_vector(standardised),
+            mllib_vector(standardised, len(features)),
             F.col("has_churned").cast("double").alias("label"),
             (balancing_weight(labels) if settings.balanced else F.lit(1.0)).alias("weight"),
         )
@@ -51,8 +51,7 @@ class LogisticModel:
         return cls(features, [c / unit for c, unit in zip(coefficients, units, strict=True)], intercept)
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        weighted = zip(self.features, self.coefficients, strict=True)
-        terms = vector_of(f"features[{place}] * {number_sql(coefficient)}" for place, coefficient in weighted)
+        terms = F.zip_with(pick("features", self.features), doubles(self.coefficients), lambda value, by: value * by)
         log_odds = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
         return rows.withColumn(output, 1 / (1 + F.exp(-log_odds)))
 

@@ -8,7 +8,7 @@ from itertools import compress, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.vectors import number_sql, vector_of
+from ebbline.functions.vectors import doubles, indicators_of
 from ebbline.operators.numeric import feature_quantiles
 from ebbline.schema import NUMERIC_FEATURES
 
@@ -43,16 +43,13 @@ class QuantileBins:
 
     def one_hot(self) -> Column:
         """One 0/1 value per feature and bin, from the columns that ``assign`` adds."""
-        return vector_of(f"{feature}_bin = {bin_no}" for feature, bin_no in self._all_bins())
+        bin_numbers = (F.sequence(F.lit(0), F.lit(len(self.inner_edges(name)))) for name in NUMERIC_FEATURES)
+        return F.concat(*map(indicators_of, BIN_COLUMNS, bin_numbers))
 
     def indicator_names(self) -> list[str]:
         """The name of each value of ``one_hot``."""
-        return [f"{feature}_bin_{bin_no}" for feature, bin_no in self._all_bins()]
-
-    def _all_bins(self) -> list[tuple[str, int]]:
-        return [(name, bin_no) for name in NUMERIC_FEATURES for bin_no in range(len(self.inner_edges(name)) + 1)]
+        return [f"{name}_bin_{n}" for name in NUMERIC_FEATURES for n in range(len(self.inner_edges(name)) + 1)]
 
     def _bin(self, feature: str) -> Column:
-        value = f"{feature} + {number_sql(EDGE_TOLERANCE)}"
-        edges_passed = (f"int({number_sql(edge)} <= {value})" for edge in self.inner_edges(feature))
-        return F.expr(" + ".join(["0", *edges_passed]))
+        value = F.col(feature) + EDGE_TOLERANCE
+        return F.size(F.filter(doubles(self.inner_edges(feature)), lambda edge: edge <= value))

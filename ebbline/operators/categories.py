@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.errors import DataCheckError
-from ebbline.functions.vectors import text_sql, vector_of
+from ebbline.functions.vectors import indicators_of, texts
 from ebbline.operators.lookup import lookup
 from ebbline.schema import CATEGORIES
 from ebbline.sources.paths import SharedPath
@@ -90,10 +90,6 @@ class Indicator:
     def name(self) -> str:
         return f"{self.category}_{self.level}"
 
-    @property
-    def holds_sql(self) -> str:
-        return f"{self.category} <=> {text_sql(self.level)}"
-
 
 @dataclass(frozen=True)
 class CategoryEncoding:
@@ -129,14 +125,21 @@ class CategoryEncoding:
             merged = merged.withColumn(category, F.coalesce("replacement", category)).drop("replacement")
         return merged.select(*customers.columns)
 
+    def levels(self, category: str) -> Column:
+        """The levels of a category that have a column."""
+        return texts(indicator.level for indicator in self.indicators if indicator.category == category)
+
     def one_hot(self) -> Column:
         """All 0/1 values of a customer with merged levels. A null or unseen level gives zeros."""
-        return vector_of(indicator.holds_sql for indicator in self.indicators)
+        return F.concat(*(indicators_of(category, self.levels(category)) for category in CATEGORIES))
 
     def hot_names(self) -> Column:
         """The names of the columns that are 1 for a customer with merged levels."""
-        names = (f"if({indicator.holds_sql}, {text_sql(indicator.name)}, NULL)" for indicator in self.indicators)
-        return F.array_compact(vector_of(names, "string"))
+        names = (
+            F.when(F.array_contains(self.levels(category), F.col(category)), F.concat(F.lit(f"{category}_"), category))
+            for category in CATEGORIES
+        )
+        return F.array_compact(F.array(*names))
 
     def write(self, folder: SharedPath) -> None:
         self.level_map.write.parquet((folder / "level_map").location)

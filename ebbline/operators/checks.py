@@ -46,12 +46,13 @@ def missing_values(customers: DataFrame, profile: NumericProfile) -> DataFrame:
                 count(*) AS customers,
                 count_if({name} IS NULL) AS missing_before,
                 try_divide(count_if({name} IS NULL), count(*)) AS missing_share,
-                count(*) - count_if(abs({profile.filled_sql(name)}) < double('infinity')) AS missing_after
+                count(*) - count_if(abs(filled_{name}) < double('infinity')) AS missing_after
             )"""
         )
         for name in NUMERIC_FEATURES
     ]
-    return customers.agg(F.array(*tallies).alias("features")).select(F.inline("features"))
+    both = customers.withColumns({f"filled_{name}": profile.filled(name) for name in NUMERIC_FEATURES})
+    return both.agg(F.array(*tallies).alias("features")).select(F.inline("features"))
 
 
 def require_complete(matrix: DataFrame, values: Column, customers: int) -> None:

@@ -37,7 +37,9 @@ def cut_counts(scores: DataFrame, curves: Sequence[str] = CURVES) -> DataFrame:
         .withColumn("points", F.lit(1))
     )
     totals = running_totals(at_value, ["model", "curve"], [F.desc("cut_score")], ["points", "positives", "negatives"])
-    return totals.withColumnsRenamed({"running_points": "point_no", "running_positives": "tp", "running_negatives": "fp"})
+    return totals.withColumnsRenamed(
+        {"running_points": "point_no", "running_positives": "tp", "running_negatives": "fp"}
+    )
 
 
 def precision_recall(scores: DataFrame) -> DataFrame:
@@ -67,6 +69,21 @@ def average_precisions(scores: DataFrame) -> DataFrame:
     )
 
 
+def areas_under_roc(scores: DataFrame) -> DataFrame:
+    """Each model's chance of scoring a churner above a stayer, ties counting half; null without both."""
+    stayers_outranked = F.col("total_negatives") - F.col("fp") + F.col("negatives") / 2
+    share_outranked = F.try_divide(stayers_outranked, "total_negatives")
+    return (
+        cut_counts(scores, ["churn"])
+        .groupBy("model")
+        .agg(
+            F.sum("positives").alias("churners"),
+            F.sum("negatives").alias("stayers"),
+            F.try_divide(F.sum(F.col("positives") * share_outranked), F.sum("positives")).alias("auc"),
+        )
+    )
+
+
 def strictest_cut(scores: DataFrame, reach_pct: int = CAMPAIGN_REACH_PCT) -> DataFrame:
     """Each model's highest score that, as a cut, contacts at least ``reach_pct`` percent of its churners."""
     needed = reach_pct * F.col("total_positives")

@@ -14,6 +14,7 @@ from ebbline.sources.scratch import materialise
 from ebbline.sources.stored_table import StoredTable
 
 MESSAGE_ORDER = ("delivered_at", "message_id")
+HISTORY_REWRITE_BYTES = 128 * 2**20
 
 
 class StoredHistory:
@@ -24,7 +25,7 @@ class StoredHistory:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, keys=["row_id"])
+        self.table = StoredTable(spark, location, keys=["row_id"], rewrite_bytes=HISTORY_REWRITE_BYTES)
 
     def create_if_absent(self, activity: DataFrame) -> None:
         if not self.table.version():

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.operators.history import split_heavy_customers
-from ebbline.operators.running import ordered_slices
+from ebbline.operators.running import join_per_slice, ordered_slices
 
 RECENT_GAPS = 3
 RECENT_ROWS = RECENT_GAPS + 1
@@ -75,4 +75,5 @@ def _number_long_histories(rows: DataFrame) -> DataFrame:
         (F.sum("n_rows").over(by_slice) - F.col("n_rows")).alias("rows_before"),
         F.lag("last_date").over(by_slice).alias("date_before"),
     )
-    return _number_rows(sliced.join(carried, run), run, F.col("rows_before"), F.col("date_before"))
+    continued = join_per_slice(sliced, carried, ["customer_key"])
+    return _number_rows(continued, run, F.col("rows_before"), F.col("date_before"))

@@ -62,10 +62,9 @@ def split_heavy_customers(history: DataFrame) -> SplitHistory:
     Their sizes are estimated from a thin probe of the rows. The estimate only chooses how a customer
     is processed: every row lands on exactly one side, and both sides give the same results.
     """
-    stride = max(HEAVY_ROWS // PROBE_ROWS, 1)
-    probe = history.where(F.pmod(F.xxhash64("row_id"), F.lit(stride)) == 0)
-    sizes = probe.groupBy("customer_key").count()
-    heavy_keys = sizes.where(F.col("count") > HEAVY_ROWS / stride).select("customer_key")
+    share = min(PROBE_ROWS / HEAVY_ROWS, 1.0)
+    sizes = history.select("customer_key").sample(share, seed=0).groupBy("customer_key").count()
+    heavy_keys = sizes.where(F.col("count") > HEAVY_ROWS * share).select("customer_key")
     listed = [key for (key,) in heavy_keys.orderBy("customer_key").take(LISTED_KEYS + 1)]
     if not listed:
         return SplitHistory(history, None)

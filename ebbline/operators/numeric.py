@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.vectors import number_sql, vector_of
+from ebbline.functions.vectors import as_doubles
 from ebbline.operators.quantiles import exact_quantiles
 from ebbline.schema import NUMERIC_FEATURES
 from ebbline.sources.paths import SharedPath
@@ -19,7 +19,7 @@ SKETCH_RANK_ERROR = 0.0002
 
 def feature_quantiles(customers: DataFrame, parts: int) -> dict[str, list[float]]:
     """Exact quantiles, minimum and maximum included, of each numeric feature that has any value."""
-    features = vector_of(NUMERIC_FEATURES)
+    features = as_doubles(NUMERIC_FEATURES)
     return {NUMERIC_FEATURES[place]: cuts for place, cuts in array_quantiles(customers, features, parts).items()}
 
 
@@ -51,13 +51,13 @@ class NumericProfile:
             ranges={name: [low, high] for name, (low, _, high) in halves.items()},
         )
 
-    def filled_sql(self, feature: str) -> str:
+    def filled(self, feature: str) -> Column:
         """A feature with its median in place of null."""
-        return f"coalesce(double({feature}), {number_sql(self.medians[feature])})"
+        return F.coalesce(feature, F.lit(self.medians[feature]))
 
     def fill(self, customers: DataFrame) -> DataFrame:
         """Fill every numeric feature, which also makes each a double."""
-        return customers.withColumns({name: F.expr(self.filled_sql(name)) for name in NUMERIC_FEATURES})
+        return customers.withColumns({name: self.filled(name) for name in NUMERIC_FEATURES})
 
     def write(self, folder: SharedPath) -> None:
         (folder / "medians.json").write_json(self.medians)

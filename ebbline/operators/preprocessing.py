@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.functions.vectors import number_sql, vector_of
+from ebbline.functions.vectors import doubles
 from ebbline.operators.categories import RARE_CUSTOMERS, CategoryEncoding
 from ebbline.operators.numeric import NumericProfile
 from ebbline.schema import NUMERIC_FEATURES
@@ -26,10 +26,6 @@ class Feature(NamedTuple):
     min_value: float
     max_value: float
 
-    def scaled_sql(self, value: str) -> str:
-        """Map the training range onto 0 to 1, without clipping. A zero range divides by 1."""
-        return f"({value} - {number_sql(self.min_value)}) / {number_sql(self.max_value - self.min_value or 1)}"
-
 
 @dataclass(frozen=True)
 class Preprocessing:
@@ -67,11 +63,15 @@ class Preprocessing:
         return [feature.name for feature in self.features]
 
     def transform(self, customers: DataFrame) -> DataFrame:
-        """Merge rare levels and add ``features``, the encoded, filled and scaled vector."""
-        values = [f"double({indicator.holds_sql})" for indicator in self.encoding.indicators]
-        values += [self.numeric.filled_sql(name) for name in NUMERIC_FEATURES]
-        vector = vector_of(feature.scaled_sql(value) for feature, value in zip(self.features, values, strict=True))
-        return self.encoding.merge_levels(customers).withColumn("features", vector)
+        """Merge rare levels and add ``features``, the encoded, filled and scaled vector.
+
+        Scaling maps each training range onto 0 to 1, without clipping. A zero range divides by 1.
+        """
+        values = F.concat(self.encoding.one_hot(), F.array(*map(self.numeric.filled, NUMERIC_FEATURES)))
+        lows = doubles(feature.min_value for feature in self.features)
+        spans = doubles(feature.max_value - feature.min_value or 1 for feature in self.features)
+        scaled = F.transform(values, lambda value, place: (value - lows[place]) / spans[place])
+        return self.encoding.merge_levels(customers).withColumn("features", scaled)
 
     def one_hot_part(self) -> Column:
         """The scaled 0/1 positions of ``features``."""

@@ -19,6 +19,11 @@ def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | C
     return materialise(rows.repartitionByRange(*keys, *order).withColumn("slice_no", F.spark_partition_id()))
 
 
+def join_per_slice(sliced: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach one row per group and slice, in the shuffle that a window over the slices needs anyway."""
+    return sliced.join(per_slice.hint("shuffle_hash"), [*keys, "slice_no"])
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
 ) -> DataFrame:
@@ -38,7 +43,7 @@ def running_totals(
     )
     so_far = Window.partitionBy(*keys, "slice_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.join(offsets, [*keys, "slice_no"])
+        join_per_slice(sliced, offsets, keys)
         .withColumns({f"running_{a}": F.col(f"before_{a}") + F.sum(a).over(so_far) for a in amounts})
         .drop("slice_no", *(f"before_{a}" for a in amounts))
     )

@@ -18,6 +18,7 @@ from ebbline.sources.scratch import checkpoint
 DECISION_THRESHOLDS_PCT = (CAMPAIGN_THRESHOLD_PCT, EVEN_THRESHOLD_PCT)
 SCORING_ORDER = ("scored_at", "score_id")
 HISTOGRAM_BINS = 50
+CALIBRATION_BINS = 10
 LEAST_DENSITY = 1e-12
 # Beyond this many bandwidths a kernel is below 1e-37, too small to change any reported density.
 KERNEL_REACH = 13
@@ -29,7 +30,7 @@ def valid_scores(log: DataFrame) -> DataFrame:
     return log.where(F.col("score").between(0, 1))
 
 
-def judged_scores(log: DataFrame) -> DataFrame:
+def scores_with_outcome(log: DataFrame) -> DataFrame:
     """Rows with a valid score and a known outcome."""
     return valid_scores(log).where(F.col("outcome").isNotNull())
 
@@ -106,7 +107,7 @@ def log_losses(scores: DataFrame) -> DataFrame:
 
 def histogram(scores: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Each model's scores in equal bins, empty ones included. A score of 1 falls in the top bin."""
-    counts = scores.groupBy("model", score_bin(bins)).count()
+    counts = scores.groupBy("model", _score_bin(bins)).count()
     n_rows = F.coalesce(F.try_element_at("counts", "bin_no"), F.lit(0))
     return (
         counts.groupBy("model")
@@ -119,9 +120,13 @@ def histogram(scores: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     )
 
 
-def score_bin(bins: int) -> Column:
-    """Which of ``bins`` equal intervals of 0 to 1 holds the score."""
-    return F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int").alias("bin_no")
+def calibration(scores: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per model and occupied bin of scores, the mean score beside the share who really churned."""
+    return scores.groupBy("model", _score_bin(bins)).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("score").alias("mean_score"),
+        (F.count_if("outcome") / F.count("*")).alias("churn_rate"),
+    )
 
 
 def kernel_density(scores: DataFrame) -> DataFrame:
@@ -165,3 +170,7 @@ def spread_by_outcome(scores: DataFrame) -> DataFrame:
         *group, *(F.col("quantiles")[place].alias(name) for place, name in enumerate(names))
     )
     return means.join(quartiles, group)
+
+
+def _score_bin(bins: int) -> Column:
+    return F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int").alias("bin_no")

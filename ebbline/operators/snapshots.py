@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.operators.gaps import RECENT_GAPS, RECENT_ROWS, keep_recent, mean_gap, mean_recent_gap
+from ebbline.operators.gaps import RECENT_ROWS, mean_gap
 from ebbline.operators.history import usable_rows
 from ebbline.operators.labels import is_churned
 from ebbline.rules import HORIZON_DAYS, INACTIVE_DAYS
@@ -25,51 +26,49 @@ def cutoff_snapshots(
     A customer's running totals after an active day hold for every cutoff until their next active day,
     so the history is not repeated per cutoff.
     """
-    history = usable_rows(activity)
     day, next_date, cutoff = F.col("transaction_date"), F.col("next_date"), F.col("cutoff")
     cutoffs = sorted(set(cutoffs))
+    history = usable_rows(activity).where(day <= F.lit(cutoffs[-1] + timedelta(days=horizon_days)))
     latest_dates = history.agg(*(F.max(F.when(day < F.lit(each), day)) for each in cutoffs)).first()
-    calendar = [
-        F.struct(F.lit(each).alias("cutoff"), F.lit(latest).cast("date").alias("latest_date"))
-        for each, latest in zip(cutoffs, latest_dates, strict=True)
-    ]
+    latest_date = F.lit(list(latest_dates)).cast("array<date>")[F.col("cutoff_no")]
+    n_rows = F.col("transaction_count")
     return (
         _running_days(history)
-        .select("*", F.inline(F.array(*calendar)))
+        .select("*", F.posexplode(F.lit(cutoffs)).alias("cutoff_no", "cutoff"))
         .where((day < cutoff) & (next_date.isNull() | (next_date >= cutoff)))
         .select(
             "cutoff",
             "customer_key",
             "transaction_count",
             "total_deposit_nb",
-            "mean_gap_all",
-            "mean_gap_last3",
-            is_churned(day, F.col("latest_date"), inactive_days).alias("has_churned"),
+            mean_gap(F.col("first_date"), day, n_rows).alias("mean_gap_all"),
+            mean_gap(F.col("recent_start"), day, F.least(n_rows, F.lit(RECENT_ROWS))).alias("mean_gap_last3"),
+            is_churned(day, latest_date, inactive_days).alias("has_churned"),
             (next_date.isNull() | (F.datediff(next_date, cutoff) > horizon_days)).alias("has_churned_forward"),
         )
     )
 
 
 def _running_days(history: DataFrame) -> DataFrame:
-    """A customer's features at the end of each active day.
+    """A customer's totals at the end of each active day, and the day on which their last three gaps start.
 
     Rows are first summed per day, so the calendar bounds the window even for a pooled account.
     """
     day = F.col("transaction_date")
     days = history.groupBy("customer_key", day).agg(
-        F.count("*").alias("n_rows"), F.coalesce(F.sum("deposit_nb"), F.lit(0)).alias("deposits")
+        F.count("*").alias("n_rows"), F.zeroifnull(F.sum("deposit_nb")).alias("deposits")
     )
     in_order = Window.partitionBy("customer_key").orderBy(day)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    own_dates = F.array_repeat(day, F.least("n_rows", F.lit(RECENT_ROWS)).cast("int"))
-    last_days = F.collect_list(own_dates).over(in_order.rowsBetween(-RECENT_GAPS, 0))
-    n_rows = F.sum("n_rows").over(so_far)
+    first_date = F.min(day).over(so_far)
+    rows_back_to = accumulate(F.lag("n_rows", back).over(in_order) for back in range(RECENT_ROWS))
+    far_enough = (F.when(n >= RECENT_ROWS, F.lag(day, back).over(in_order)) for back, n in enumerate(rows_back_to))
     return days.select(
         "customer_key",
         day,
+        first_date.alias("first_date"),
+        F.coalesce(*far_enough, first_date).alias("recent_start"),
         F.lead(day).over(in_order).alias("next_date"),
-        n_rows.alias("transaction_count"),
+        F.sum("n_rows").over(so_far).alias("transaction_count"),
         F.sum("deposits").over(so_far).alias("total_deposit_nb"),
-        mean_gap(F.min(day).over(so_far), day, n_rows).alias("mean_gap_all"),
-        mean_recent_gap(keep_recent(F.flatten(last_days))).alias("mean_gap_last3"),
     )

@@ -13,7 +13,7 @@ from ebbline.operators.history import usable_rows
 from ebbline.operators.labels import labelled_customers
 from ebbline.operators.matrix import Matrix, build_scoring_matrix, build_training_matrix
 from ebbline.operators.preprocessing import Preprocessing
-from ebbline.operators.scores import judged_scores, latest_scores
+from ebbline.operators.scores import scores_with_outcome, latest_scores
 from ebbline.plans.features import training_history
 from ebbline.rules import CAMPAIGN_MODEL, CAMPAIGN_THRESHOLD, DEFAULT_RULES, ChurnRules
 from ebbline.schema import CATEGORIES
@@ -100,7 +100,7 @@ def feature_range_drift(
 
 def _with_latest_score(customers: DataFrame, data_dir: str, model: str) -> DataFrame:
     log = read_table(customers.sparkSession, data_dir, "score_log")
-    return customers.join(latest_scores(judged_scores(log), model), "customer_key")
+    return customers.join(latest_scores(scores_with_outcome(log), model), "customer_key")
 
 
 def _scored_matrix(spark: SparkSession, data_dir: str, model: str, rules: ChurnRules) -> Matrix:

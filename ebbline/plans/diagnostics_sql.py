@@ -2,11 +2,11 @@
 
 from ebbline.plans.features_sql import FEATURE_STEPS, NUMERIC_COLUMNS
 from ebbline.plans.labels_sql import CHURN_LABELS
-from ebbline.plans.score_reports_sql import CAMPAIGN_RATES, CONFUSION_COUNTS, IS_LATEST, JUDGED_SCORES
+from ebbline.plans.score_reports_sql import CAMPAIGN_RATES, CONFUSION_COUNTS, IS_LATEST, SCORES_WITH_OUTCOME
 
 _SCORED_STEPS = f"""
 {FEATURE_STEPS},
-latest AS (SELECT customer_key, outcome, score FROM {JUDGED_SCORES} WHERE model = 'gb' QUALIFY {IS_LATEST})
+latest AS (SELECT customer_key, outcome, score FROM {SCORES_WITH_OUTCOME} WHERE model = 'gb' QUALIFY {IS_LATEST})
 """
 
 ERROR_TABLE = f"""

@@ -10,7 +10,7 @@ from ebbline.operators.binning import BINS
 from ebbline.operators.curves import sketched_precision_recall
 from ebbline.operators.history import usable_rows
 from ebbline.operators.numeric import sketched_quantiles
-from ebbline.operators.scores import judged_scores
+from ebbline.operators.scores import scores_with_outcome
 from ebbline.plans.features import filled_features, training_history, unfilled_features
 from ebbline.rules import DEFAULT_RULES, ChurnRules
 from ebbline.schema import NUMERIC_FEATURES
@@ -87,4 +87,4 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """A precision-recall curve of 100 points per model, small enough to chart however many scores there are."""
-    return sketched_precision_recall(judged_scores(read_table(spark, data_dir, "score_log")))
+    return sketched_precision_recall(scores_with_outcome(read_table(spark, data_dir, "score_log")))

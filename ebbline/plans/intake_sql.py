@@ -38,7 +38,7 @@ readings AS (
 )
 """
 
-_JUDGED_LINES = f"""
+_CHECKED_LINES = f"""
 {_DATA_LINES},
 typed AS (
     SELECT file_id, line_no,
@@ -63,7 +63,7 @@ typed AS (
     FROM (FROM readings QUALIFY place = min(place) OVER (PARTITION BY file_id, line_no, name))
     GROUP BY file_id, line_no
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN header IS NULL OR NOT list_has_all(header, [
             'customer_key', 'transaction_date', 'regsitration_date', 'date_of_birth', 'gender',
@@ -79,24 +79,24 @@ judged AS (
 """
 
 ACCEPTED_LINES = f"""
-WITH {_JUDGED_LINES}
-SELECT file_id, line_no, {VALUE_COLUMNS} FROM judged WHERE verdict = 'accepted'
+WITH {_CHECKED_LINES}
+SELECT file_id, line_no, {VALUE_COLUMNS} FROM checked WHERE verdict = 'accepted'
 """
 
 REJECTED_LINES = f"""
-WITH {_JUDGED_LINES}
-SELECT file_id, line_no, line_text, verdict AS reason FROM judged WHERE verdict <> 'accepted'
+WITH {_CHECKED_LINES}
+SELECT file_id, line_no, line_text, verdict AS reason FROM checked WHERE verdict <> 'accepted'
 """
 
 FILE_VALIDATION_REPORT = f"""
-WITH {_JUDGED_LINES}
+WITH {_CHECKED_LINES}
 SELECT file_id, count(verdict) AS data_lines,
     count(*) FILTER (verdict = 'bad_header') AS bad_header,
     count(*) FILTER (verdict = 'bad_shape') AS bad_shape,
     count(*) FILTER (verdict = 'bad_value') AS bad_value,
     count(*) FILTER (verdict = 'no_key_or_date') AS no_key_or_date,
     count(*) FILTER (verdict = 'accepted') AS accepted
-FROM (SELECT DISTINCT file_id FROM export_lines) LEFT JOIN judged USING (file_id)
+FROM (SELECT DISTINCT file_id FROM export_lines) LEFT JOIN checked USING (file_id)
 GROUP BY file_id
 """
 

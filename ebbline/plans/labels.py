@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbline.operators import labels
 from ebbline.operators.sampling import SEED, TEST_SHARE, TUNING_TEST_SHARE, held_out, stratified_fold

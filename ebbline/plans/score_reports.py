@@ -39,18 +39,18 @@ def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every whole-percent threshold, the churners a campaign reaches and the stayers it contacts in vain."""
-    confusion = scores.confusion_at(_judged(spark, data_dir), range(101))
+    confusion = scores.confusion_at(_with_outcome(spark, data_dir), range(101))
     return confusion.select("*", metrics.accuracy(), *metrics.campaign_rates())
 
 
 def campaign_threshold(spark: SparkSession, data_dir: str, reach_pct: int = curves.CAMPAIGN_REACH_PCT) -> DataFrame:
     """Each model's strictest cut that still reaches ``reach_pct`` percent of churners, and what it costs."""
-    return curves.strictest_cut(_judged(spark, data_dir), reach_pct)
+    return curves.strictest_cut(_with_outcome(spark, data_dir), reach_pct)
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's share of correct predictions at the even and the campaign threshold."""
-    return scores.confusion_at(_judged(spark, data_dir)).select(
+    return scores.confusion_at(_with_outcome(spark, data_dir)).select(
         "model",
         "threshold_pct",
         metrics.cases().alias("n_rows"),
@@ -61,22 +61,32 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's mean log loss, the measure by which models are selected."""
-    return scores.log_losses(_judged(spark, data_dir))
+    return scores.log_losses(_with_outcome(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted classes per model at both thresholds, as counts and shares of the true class."""
-    return scores.confusion_cells(scores.confusion_at(_judged(spark, data_dir)))
+    return scores.confusion_cells(scores.confusion_at(_with_outcome(spark, data_dir)))
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact precision and recall at every distinct score, for churners, for stayers and for both pooled."""
-    return curves.precision_recall(_judged(spark, data_dir))
+    return curves.precision_recall(_with_outcome(spark, data_dir))
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each precision-recall curve summarised in one exact number."""
-    return curves.average_precisions(_judged(spark, data_dir))
+    return curves.average_precisions(_with_outcome(spark, data_dir))
+
+
+def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model ranks churners above stayers, whatever the threshold: the area under its ROC curve."""
+    return curves.areas_under_roc(_with_outcome(spark, data_dir))
+
+
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = scores.CALIBRATION_BINS) -> DataFrame:
+    """Whether scores can be read as probabilities, and so whether one threshold can serve several models."""
+    return scores.calibration(_with_outcome(spark, data_dir), bins)
 
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = scores.HISTOGRAM_BINS) -> DataFrame:
@@ -91,12 +101,12 @@ def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each model's scores among churners and among stayers."""
-    return scores.spread_by_outcome(_judged(spark, data_dir))
+    return scores.spread_by_outcome(_with_outcome(spark, data_dir))
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.valid_scores(read_table(spark, data_dir, "score_log"))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scores.judged_scores(read_table(spark, data_dir, "score_log"))
+def _with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scores.scores_with_outcome(read_table(spark, data_dir, "score_log"))

@@ -1,7 +1,7 @@
 """What the score reports return, in DuckDB's SQL over views named after the tables."""
 
 VALID_SCORES = "(FROM score_log WHERE score BETWEEN 0 AND 1)"
-JUDGED_SCORES = "(FROM score_log WHERE score BETWEEN 0 AND 1 AND outcome IS NOT NULL)"
+SCORES_WITH_OUTCOME = "(FROM score_log WHERE score BETWEEN 0 AND 1 AND outcome IS NOT NULL)"
 IS_LATEST = "row_number() OVER (PARTITION BY customer_key, model ORDER BY scored_at DESC, score_id DESC) = 1"
 
 CONFUSION_COUNTS = """
@@ -25,7 +25,7 @@ SELECT model, threshold_pct::INT AS threshold_pct, {CONFUSION_COUNTS}, (tp + tn)
     {CAMPAIGN_RATES}
 FROM (
     SELECT *, score > threshold_pct / 100 AS predicted
-    FROM (SELECT *, unnest(range(101)) AS threshold_pct FROM {JUDGED_SCORES})
+    FROM (SELECT *, unnest(range(101)) AS threshold_pct FROM {SCORES_WITH_OUTCOME})
 )
 GROUP BY model, threshold_pct
 """
@@ -46,14 +46,14 @@ FROM (
 
 MODEL_LOG_LOSS = f"""
 SELECT model, count(*) AS n_rows, avg(-ln(greatest(if(outcome, score, 1 - score), 1e-15))) AS log_loss
-FROM {JUDGED_SCORES} GROUP BY model
+FROM {SCORES_WITH_OUTCOME} GROUP BY model
 """
 
 _RANKED_CASES = f"""
 cases AS (
-    SELECT model, unnest(['churn', 'micro']) AS curve, score AS value, outcome AS positive FROM {JUDGED_SCORES}
+    SELECT model, unnest(['churn', 'micro']) AS curve, score AS value, outcome AS positive FROM {SCORES_WITH_OUTCOME}
     UNION ALL
-    SELECT model, unnest(['stay', 'micro']), 1 - score, NOT outcome FROM {JUDGED_SCORES}
+    SELECT model, unnest(['stay', 'micro']), 1 - score, NOT outcome FROM {SCORES_WITH_OUTCOME}
 ),
 ranked AS (
     SELECT *, dense_rank() OVER downward AS point_no,
@@ -85,6 +85,22 @@ FROM ranked WHERE curve = 'churn' AND positives > 0 AND 100 * tp >= 89 * positiv
 QUALIFY row_number() OVER (PARTITION BY model ORDER BY value DESC) = 1
 """
 
+MODEL_AUC = f"""
+SELECT model, count(*) FILTER (outcome) AS churners, count(*) FILTER (NOT outcome) AS stayers,
+    (sum(mean_rank) FILTER (outcome) - churners * (churners + 1) / 2) / nullif(churners * stayers, 0) AS auc
+FROM (
+    SELECT *, (rank() OVER upward + count(*) OVER upward) / 2 AS mean_rank
+    FROM {SCORES_WITH_OUTCOME} WINDOW upward AS (PARTITION BY model ORDER BY score)
+)
+GROUP BY model
+"""
+
+SCORE_CALIBRATION = f"""
+SELECT model, least(floor(score * 10), 9)::INT AS bin_no, count(*) AS n_rows, avg(score) AS mean_score,
+    avg(outcome::INT) AS churn_rate
+FROM {SCORES_WITH_OUTCOME} GROUP BY model, bin_no
+"""
+
 SCORE_HISTOGRAM = f"""
 SELECT model, bin_no::INT AS bin_no, count(*) FILTER (least(floor(score * 50), 49) = bin_no) AS n_rows,
     50 * n_rows / count(*) AS density
@@ -109,5 +125,5 @@ SCORES_BY_OUTCOME = f"""
 SELECT model, outcome, count(*) AS n_rows, avg((score > 0.5)::INT) AS predicted_share, avg(score) AS mean_score,
     min(score) AS min_score, quantile_cont(score, 0.25) AS q25, quantile_cont(score, 0.5) AS q50,
     quantile_cont(score, 0.75) AS q75, max(score) AS max_score
-FROM {JUDGED_SCORES} GROUP BY model, outcome
+FROM {SCORES_WITH_OUTCOME} GROUP BY model, outcome
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions import metrics
 from ebbline.functions.scalars import utc_date
-from ebbline.operators.scores import judged_scores
+from ebbline.operators.scores import scores_with_outcome
 from ebbline.rules import CAMPAIGN_THRESHOLD
 from ebbline.sources.scratch import output_folder
 from ebbline.sources.stored_table import StoredTable
@@ -25,7 +25,7 @@ def stream_score_quality(
     folder = output_folder(spark, output_dir)
     table = StoredTable(spark, f"{folder}/days", keys=["model", "score_date"])
     days = (
-        judged_scores(stream_table(spark, data_dir, "score_log", files_per_batch))
+        scores_with_outcome(stream_table(spark, data_dir, "score_log", files_per_batch))
         .groupBy("model", utc_date(F.col("scored_at")).alias("score_date"))
         .agg(*metrics.confusion_counts(F.col("outcome"), F.col("score") > CAMPAIGN_THRESHOLD))
         .select("*", metrics.accuracy())

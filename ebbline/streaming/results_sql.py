@@ -3,7 +3,7 @@
 from ebbline.plans.features_sql import CUSTOMER_SUMMARY
 from ebbline.plans.intake_sql import VALUE_COLUMNS
 from ebbline.plans.labels_sql import USABLE_ROWS
-from ebbline.plans.score_reports_sql import CONFUSION_COUNTS, JUDGED_SCORES
+from ebbline.plans.score_reports_sql import CONFUSION_COUNTS, SCORES_WITH_OUTCOME
 
 CURRENT_FEED_ROWS = f"""
 SELECT row_id, message_id, delivered_at, count(DISTINCT message_id) OVER (PARTITION BY row_id) AS n_versions,
@@ -39,5 +39,5 @@ FROM spells
 DAILY_SCORE_QUALITY = f"""
 SELECT model, make_timestamp(epoch_us(scored_at))::DATE AS score_date, {CONFUSION_COUNTS},
     (tp + tn) / count(*) AS accuracy
-FROM (SELECT *, score > 0.46::DOUBLE AS predicted FROM {JUDGED_SCORES}) GROUP BY model, score_date
+FROM (SELECT *, score > 0.46::DOUBLE AS predicted FROM {SCORES_WITH_OUTCOME}) GROUP BY model, score_date
 """

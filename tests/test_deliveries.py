@@ -2,7 +2,8 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from ebbline.operators.deliveries import ChurnStatus, StoredHistory
+from ebbline.operators import deliveries
+from ebbline.operators.deliveries import StoredHistory
 from ebbline.plans import intake, intake_sql
 from ebbline.sources.tables import read_table
 from ebbline.sources.versions import VersionedFolder
@@ -24,7 +25,9 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_deliveries_may_stop_repeat_and_come_in_any_order(spark, messy_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("rewrite_bytes", [0, 2**30])
+def test_deliveries_may_stop_repeat_and_come_in_any_order(spark, messy_dir, tmp_path, monkeypatch, rewrite_bytes):
+    monkeypatch.setattr(deliveries, "HISTORY_REWRITE_BYTES", rewrite_bytes)
     activity, feed = (read_table(spark, messy_dir, name) for name in ("activity", "activity_feed"))
     history = StoredHistory(spark, tmp_path)
     history.create_if_absent(activity)

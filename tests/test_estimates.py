@@ -67,7 +67,7 @@ def test_active_customers(spark, folder):
 
 
 def test_precision_recall(spark, folder):
-    log = run_sql(folder, f"FROM {score_reports_sql.JUDGED_SCORES}").to_pandas()
+    log = run_sql(folder, f"FROM {score_reports_sql.SCORES_WITH_OUTCOME}").to_pandas()
     curves = estimates.approx_precision_recall(spark, folder).toPandas().sort_values("recall_pct")
     assert set(curves.model) == set(log.model[log.outcome])
     for model, curve in curves.groupby("model"):

@@ -47,7 +47,8 @@ def test_a_rerun_replaces_the_load_whatever_the_line_ends_and_compression(spark,
 
 
 def test_a_column_can_go_by_another_header_name(spark, tmp_path):
-    (file := tmp_path / "own.csv").write_text(HEADER.replace("customer_segmentation", "tier") + "\n1;2019-01-02;;;;;a;;;;")
+    file = tmp_path / "own.csv"
+    file.write_text(HEADER.replace("customer_segmentation", "tier") + "\n1;2019-01-02;;;;;a;;;;")
     assert ingest(spark, file, tmp_path / "load").rejected.first().reason == "bad_header"
     assert ingest(spark, file, tmp_path / "load", {"segment": "tier"}).accepted.first().segment == "a"
 

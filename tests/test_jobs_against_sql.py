@@ -57,6 +57,8 @@ STATEMENTS = {
     score_reports.confusion_matrix: score_reports_sql.CONFUSION_MATRIX,
     score_reports.precision_recall_curve: score_reports_sql.PRECISION_RECALL_CURVE,
     score_reports.average_precision: score_reports_sql.AVERAGE_PRECISION,
+    score_reports.model_auc: score_reports_sql.MODEL_AUC,
+    score_reports.score_calibration: score_reports_sql.SCORE_CALIBRATION,
     score_reports.score_histogram: score_reports_sql.SCORE_HISTOGRAM,
     score_reports.score_density: score_reports_sql.SCORE_DENSITY,
     score_reports.scores_by_outcome: score_reports_sql.SCORES_BY_OUTCOME,
