@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from ebbline.errors import DataCheckError, NotFittedError, SchemaError
+from ebbline.errors import DataCheckError, SchemaError
 from ebbline.models.selection import SEARCH_TRIALS
 from ebbline.models.settings import DEFAULT_MODEL, PRODUCTION_MODELS
 from ebbline.operators.sampling import SEED
@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = {"train": _train, "predict": _predict, "ingest": _ingest, "tune": _tune, "evaluate": _evaluate}
     try:
         commands[options.command](build_session(options.master), options)
-    except (NotFittedError, SchemaError, DataCheckError) as error:
+    except (FileNotFoundError, SchemaError, DataCheckError) as error:
         raise SystemExit(f"ebbline {options.command}: {error}") from error
 
 

@@ -16,7 +16,7 @@ from ebbline.models.boosting import BoostedModel
 from ebbline.models.examples import Candidate, Examples, cached_examples
 from ebbline.models.forest import ForestModel
 from ebbline.models.logistic import LogisticModel
-from ebbline.models.settings import Settings, settings_from_json
+from ebbline.models.settings import Settings, settings_from
 from ebbline.operators.matrix import Matrix, build_scoring_matrix
 from ebbline.operators.preprocessing import Preprocessing
 from ebbline.rules import CAMPAIGN_THRESHOLD
@@ -67,7 +67,7 @@ class ChurnModel:
     def save(self, spark: SparkSession, state_dir: str) -> None:
         """Replace the state in a folder, whole or not at all."""
         with new_state(spark, state_dir) as folder:
-            (folder / "classifier/settings.json").write_json(self.settings.to_json())
+            (folder / "classifier/settings.json").write_json(self.settings.described())
             writes = [partial(self.preprocessing.write, folder), partial(self.classifier.write, folder / "classifier")]
             run_together(spark, writes)
 
@@ -76,7 +76,7 @@ class ChurnModel:
         """Read a saved model. Raises ``NotFittedError`` if any piece is missing."""
         folder = current_state(spark, state_dir)
         classifier = state_piece(folder, "classifier")
-        settings = settings_from_json(state_piece(classifier, "settings.json").read_json())
+        settings = settings_from(state_piece(classifier, "settings.json").read_json())
         return cls(settings, Preprocessing.read(folder), CLASSIFIERS[settings.family].read(classifier))
 
 

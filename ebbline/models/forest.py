@@ -24,26 +24,32 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import ebbline
+from ebbline.errors import DataCheckError
 from ebbline.models import forest_tasks as tasks
 from ebbline.models.examples import Candidate, Examples
 from ebbline.models.forest_tasks import MESSAGES, NODE_ROWS, Plan, Targets
 from ebbline.models.nodes import CROWN, LEAF, NODE, OPEN, PLACES
-from ebbline.models.settings import RandomForest, settings_from_json
+from ebbline.models.settings import RandomForest, settings_from
 from ebbline.sources.paths import SharedPath
 from ebbline.sources.scratch import materialise
 from ebbline.sources.state import state_piece
 
 BRANCH_CUSTOMERS = 50_000
 TASK_ROWS = 2_000_000
-# Crowns are broadcast, so trees are handled in groves whose crowns end in about this many branches.
-GROVE_BRANCHES = 20_000
 BROADCAST_NODES = 10_000_000
 
+# Trees are handled in groves. A grove's crowns, which are broadcast, end in about GROVE_BRANCHES branches: a level
+# splits at most half as many nodes, and there are at most 30 levels. Its shuffle takes about half a gigabyte of
+# local disk per core.
+GROVE_BRANCHES = 20_000
+GROVE_ROWS_PER_CORE = 10_000_000
+MAX_CROWN_NODES = 10_000_000
+
 # Per forest, the numbers of some of its trees.
 Grove = dict[int, list[int]]
 
@@ -62,8 +68,9 @@ class Forests:
     @classmethod
     def grow(cls, examples: Examples, candidates: Sequence[Candidate]) -> Forests:
         plans = [_plan(examples, candidate) for candidate in candidates]
-        groves = [materialise(_grow_grove(examples.rows, plans, grove)) for grove in _groves(plans, examples.size)]
-        return cls(plans, reduce(DataFrame.unionByName, groves), examples.size)
+        groves = _groves(plans, examples.size, examples.rows.sparkSession)
+        grown = [materialise(_grow_grove(examples.rows, plans, grove)) for grove in groves]
+        return cls(plans, reduce(DataFrame.unionByName, grown), examples.size)
 
     def with_held_out_fold(self) -> Forests:
         """Only the forests that left out a fold, under the same numbers."""
@@ -93,7 +100,7 @@ class Forests:
     def _score_in_branches(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*(name for name in ("customer_key", "fold", "features") if name in rows.columns))
         n_rows, shares = rows.count(), []
-        for grove in _groves(self.plans, self.customers):
+        for grove in _groves(self.plans, max(self.customers, n_rows), rows.sparkSession):
             members = (f"forest = {f} AND node div {PLACES} BETWEEN {min(t)} AND {max(t)}" for f, t in grove.items())
             nodes = self.nodes.where(" OR ".join(members))
             in_crown = F.col("branch") == CROWN
@@ -108,7 +115,8 @@ class Forests:
             arrivals = _send(rows, self.plans, targets, partial(tasks.send_rows, plans=self.plans), training=False)
             messages = branches.withColumn("turn", F.lit(0)).unionByName(arrivals.withColumn("turn", F.lit(1)))
             score = partial(tasks.score_in_branches, plans=self.plans)
-            shares.append(_deliver(messages, n_rows * len(grove)).mapInArrow(score, tasks.LEAF_SHARES))
+            n_trees = sum(map(len, grove.values()))
+            shares.append(_deliver(messages, n_rows * n_trees).mapInArrow(score, tasks.LEAF_SHARES))
         per_tree = reduce(DataFrame.unionByName, shares)
         return per_tree.groupBy("customer_key", "forest").agg(F.avg("churn_share").alias("churn_share"))
 
@@ -132,13 +140,13 @@ class ForestModel:
     def write(self, folder: SharedPath) -> None:
         (plan,) = self.forests.plans
         self.forests.nodes.write.parquet((folder / "nodes").location)
-        described = plan._replace(settings=plan.settings.to_json())._asdict()
+        described = plan._replace(settings=plan.settings.described())._asdict()
         (folder / "forest.json").write_json({"plan": described, "customers": self.forests.customers})
 
     @classmethod
     def read(cls, folder: SharedPath) -> ForestModel:
         saved = state_piece(folder, "forest.json").read_json()
-        plan = Plan(**saved["plan"] | {"settings": settings_from_json(saved["plan"]["settings"])})
+        plan = Plan(**saved["plan"] | {"settings": settings_from(saved["plan"]["settings"])})
         nodes = folder.spark.read.schema(NODE_ROWS).parquet(state_piece(folder, "nodes").location)
         return cls(Forests([plan], nodes, saved["customers"]))
 
@@ -149,9 +157,12 @@ def _plan(examples: Examples, candidate: Candidate) -> Plan:
     return Plan(*candidate, None)
 
 
-def _groves(plans: Sequence[Plan], customers: int) -> Iterator[Grove]:
+def _groves(plans: Sequence[Plan], customers: int, spark: SparkSession) -> Iterator[Grove]:
+    """As many trees at a time as the limits on their crowns and on their shuffle allow."""
+    by_crowns = GROVE_BRANCHES // math.ceil(2 * customers / BRANCH_CUSTOMERS)
+    by_shuffle = GROVE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // customers
     trees = ((forest, tree) for forest, plan in enumerate(plans) for tree in range(plan.settings.trees))
-    for some in batched(trees, max(GROVE_BRANCHES // math.ceil(2 * customers / BRANCH_CUSTOMERS), 1)):
+    for some in batched(trees, max(min(by_crowns, by_shuffle), 1)):
         yield {forest: [tree for _, tree in members] for forest, members in groupby(some, itemgetter(0))}
 
 
@@ -189,13 +200,16 @@ def _send(
     rows: DataFrame, plans: Sequence[Plan], targets: Targets, write: Callable, training: bool = True
 ) -> DataFrame:
     """Route each partition's rows to the targeted nodes, and let ``write`` turn them into messages."""
+    if sum(len(nodes) for nodes, _ in targets.values()) > MAX_CROWN_NODES:
+        raise DataCheckError("even the crown of one tree is too large to broadcast; limit max_depth")
     crowns = rows.sparkSession.sparkContext.broadcast(targets)
     return rows.mapInArrow(lambda batches: write(tasks.route(batches, plans, crowns.value, training)), MESSAGES)
 
 
 def _deliver(messages: DataFrame, n_rows: int = 0) -> DataFrame:
     """Bring each node's messages together. Their work is far greater than their size suggests to Spark."""
-    partitions = max(messages.sparkSession.sparkContext.defaultParallelism, n_rows // TASK_ROWS)
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    partitions = cores * (n_rows // (cores * TASK_ROWS) + 1)
     order = [name for name in messages.columns if name != "payload"]
     delivered = messages.repartition(partitions, "forest", "node").sortWithinPartitions(*order)
     return delivered.select("forest", "node", "payload")

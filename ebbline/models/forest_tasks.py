@@ -174,8 +174,7 @@ def score_in_place(batches: Batches, plans: Sequence[Plan], forests: Mapping[int
         values, roots, total = plans[forest].coordinates(chunk), paths[forest].roots, np.zeros(len(chunk))
         for some in _few_at_a_time(roots, len(chunk)):
             leaves = paths[forest].descend(values, some.repeat(len(chunk)), np.tile(np.arange(len(chunk)), len(some)))
-            # Adding tree by tree keeps a customer's score the same to the last bit in any chunk.
-            total = sum(forests[forest]["churn_share"][leaves].reshape(len(some), -1), total)
+            total += forests[forest]["churn_share"][leaves].reshape(len(some), -1).sum(axis=0)
         chunk = chunk.append_column("forest", pa.array(np.full(len(chunk), forest)))
         yield chunk.append_column("churn_share", pa.array(total / len(roots)))
 

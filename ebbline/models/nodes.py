@@ -42,6 +42,8 @@ TALLY_SHIFTS = np.arange(3) * TALLY_BITS
 # Evenly spaced quantiles of the Poisson distribution with mean 1: how often a bootstrap sample draws a row.
 BOOTSTRAP_WEIGHTS = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 9)])).searchsorted(np.arange(0.5, 4096) / 4096)
 LEAST_GAIN = 1e-9
+# Churn shares are whole multiples of this, so their sum over the trees is exact in any order.
+SHARE_STEP = 2.0**-36
 
 
 class Recipe(NamedTuple):
@@ -188,7 +190,8 @@ def _tally_bins(proposals: Proposals, values: np.ndarray, tallies: np.ndarray, s
 
 def _unsplit_nodes(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     nodes = np.zeros(len(ids), NODE)
-    nodes["node"], nodes["customers"], nodes["churn_share"] = ids, counts[0], counts[2] / counts[1]
+    nodes["node"], nodes["customers"] = ids, counts[0]
+    nodes["churn_share"] = np.rint(counts[2] / counts[1] / SHARE_STEP) * SHARE_STEP
     return nodes
 
 

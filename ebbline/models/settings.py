@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
 # The deepest tree that can be grown, which stands for unlimited depth.
 FULL_DEPTH = 30
@@ -16,8 +17,12 @@ class Settings:
 
     family: ClassVar[str]
 
+    def described(self) -> dict[str, Any]:
+        """The family and the settings as plain values."""
+        return {"family": self.family, **asdict(self)}
+
     def to_json(self) -> str:
-        return json.dumps({"family": self.family, **asdict(self)})
+        return json.dumps(self.described())
 
 
 @dataclass(frozen=True)
@@ -100,7 +105,7 @@ def production_model(name: str) -> Settings:
     return PRODUCTION_MODELS[name]
 
 
-def settings_from_json(text: str) -> Settings:
-    """Read what ``Settings.to_json`` wrote."""
-    values = json.loads(text)
+def settings_from(described: Mapping[str, Any]) -> Settings:
+    """The settings behind a description, such as a saved model's or a search trial's."""
+    values = dict(described)
     return FAMILIES[values.pop("family")](**values)

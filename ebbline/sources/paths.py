@@ -27,8 +27,11 @@ class SharedPath:
         return self._fs.exists(self._path)
 
     def holds_parquet(self) -> bool:
-        """Whether the first data file at or below the path is a Parquet file."""
-        files = self._fs.listFiles(self._path, True)
+        """Whether the first data file at or below the path, which may be a glob pattern, is a Parquet file."""
+        matches = self._fs.globStatus(self._path)
+        if not matches:
+            raise FileNotFoundError(f"there is nothing at {self.location}")
+        files = self._fs.listFiles(matches[0].getPath(), True)
         while files.hasNext():
             file = files.next().getPath()
             if not file.getName().startswith(("_", ".")):

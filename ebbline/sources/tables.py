@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     "export_lines": FILE_LINES,
     "score_log": SCORE_LOG,
 }
+BATCH_BYTES = 2**40
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,9 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None) -> DataFrame:
-    """Read a table's files as a stream with the declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read a table's files as a stream with the declared schema. A backlog comes in batches of bounded size."""
+    batch_limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**batch_limit)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -18,7 +18,7 @@ from ebbline.models.settings import (
     Logistic,
     RandomForest,
     production_model,
-    settings_from_json,
+    settings_from,
 )
 from ebbline.sources.paths import SharedPath
 from tests.support import PLANTED_FEATURES, assert_same_rows, auc, planted_customers, planted_frame
@@ -68,7 +68,7 @@ def test_a_model_finds_the_rule_and_survives_saving(spark, examples, tmp_path, s
     fitted.write(SharedPath(spark, tmp_path))
     reloaded = CLASSIFIERS[settings.family].read(SharedPath(spark, tmp_path))
     assert_same_rows(reloaded.score(unseen, "p").toArrow(), scored)
-    assert settings_from_json(settings.to_json()) == settings
+    assert settings_from(settings.described()) == settings
 
 
 @pytest.mark.parametrize("settings", SMALL_MODELS, ids=lambda settings: settings.family)

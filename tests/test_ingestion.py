@@ -56,3 +56,8 @@ def test_a_column_can_go_by_another_header_name(spark, tmp_path):
 def test_a_parquet_input_must_have_the_activity_columns(spark, tmp_path, messy_dir):
     with pytest.raises(SchemaError):
         read_activity(spark, table_path(messy_dir, "score_log"), tmp_path)
+
+
+def test_a_missing_input_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="absent"):
+        read_activity(spark, tmp_path / "absent*.csv", tmp_path)
