@@ -18,6 +18,7 @@ from ebbline.errors import DataCheckError
 from ebbline.models.settings import Settings
 from ebbline.operators.numeric import array_quantiles
 from ebbline.operators.sampling import SEED, stratified_fold
+from ebbline.sources.scratch import cached
 
 QUANTILE_CUTS = 32
 PARTITION_ROWS = 100_000
@@ -39,6 +40,7 @@ class Examples:
 
     rows: DataFrame
     feature_names: Sequence[str]
+    folds: int
     counts: Counter[tuple[int, bool]]
 
     @property
@@ -75,24 +77,23 @@ class Examples:
 
 @contextmanager
 def cached_examples(
-    matrix: DataFrame, feature_names: Sequence[str], folds: int | None = None, seed: int = SEED
+    matrix: DataFrame, feature_names: Sequence[str], folds: int = 1, seed: int = SEED
 ) -> Iterator[Examples]:
     """Keep matrix rows in memory while models are fitted, in stratified folds if asked.
 
     MLlib's subsampling follows the layout of the rows, so the layout is made to depend on the customers
     alone. The same seed then gives the same model on any cluster, and after a lost executor.
     """
-    fold = stratified_fold(matrix, folds, seed) if folds else F.lit(0)
+    fold = stratified_fold(matrix, folds, seed) if folds > 1 else F.lit(0)
     rows = matrix.select("customer_key", "has_churned", fold.alias("fold"), "features")
     counts = Counter({(f, label): n for f, label, n in rows.groupBy("fold", "has_churned").count().collect()})
-    if not counts:
-        raise DataCheckError("there are no customers to train on")
-    rows = rows.repartition(_partitions(counts.total()), "customer_key").sortWithinPartitions("customer_key")
-    rows.persist().count()
-    try:
-        yield Examples(rows, feature_names, counts)
-    finally:
-        rows.unpersist()
+    if counts.total() < folds:
+        raise DataCheckError(f"training needs at least {folds} customers, but there are {counts.total()}")
+    laid_out = rows.repartition(_partitions(counts.total()), "customer_key").sortWithinPartitions("customer_key")
+    with cached(laid_out):
+        # Filling the cache now keeps fits that start together from each computing it.
+        laid_out.count()
+        yield Examples(laid_out, feature_names, folds, counts)
 
 
 def mllib_vector(values: Column, width: int) -> Column:

@@ -14,6 +14,7 @@ from ebbline.functions.vectors import doubles, pick
 from ebbline.models.examples import Candidate, Examples, mllib_vector
 from ebbline.operators.labels import balancing_weight
 from ebbline.sources.paths import SharedPath
+from ebbline.sources.scratch import cached
 from ebbline.sources.state import state_piece
 
 # The 0/1 columns of a category add up to the intercept, and a small level can be all of one label.
@@ -70,9 +71,10 @@ def _solve(rows: DataFrame, customers: int, width: int, l2_penalty: float) -> tu
     """Newton's method needs a fraction of the passes that L-BFGS does, which takes over if it does not settle."""
     columns = {"featuresCol": "vector", "weightCol": "weight", "family": "binomial"}
     if not l2_penalty and width <= NEWTON_MAX_FEATURES:
-        newton = GeneralizedLinearRegression(
-            regParam=VANISHING_PENALTY / customers, maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE, **columns
-        ).fit(rows)
+        with cached(rows):
+            newton = GeneralizedLinearRegression(
+                regParam=VANISHING_PENALTY / customers, maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE, **columns
+            ).fit(rows)
         if newton.summary.numIterations < NEWTON_STEPS:
             return newton.coefficients.toArray().tolist(), newton.intercept
     fitted = LogisticRegression(regParam=l2_penalty, maxIter=QUASI_NEWTON_STEPS, **columns).fit(rows)

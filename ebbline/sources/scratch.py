@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,3 +50,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     rows.write.parquet(table.location)
     table.discard_at_exit()
     return spark.read.schema(rows.schema).parquet(table.location)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory for a block that scans them many times. Lost blocks are rebuilt from their lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
