@@ -7,7 +7,7 @@ the JVM per element, so the literals are parsed from one piece of SQL text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,12 +30,21 @@ def as_doubles(columns: Iterable[str]) -> Column:
 
 def pick(array: str, places: Iterable[int]) -> Column:
     """The given positions of an array column."""
-    return F.transform(_array(map(str, places), "int"), lambda place: F.get(array, place))
+    return _against_each(array, _array(map(str, places), "int"), F.get)
 
 
 def indicators_of(value: str, options: Column) -> Column:
     """For each option, 1 if the column holds it and else 0."""
-    return F.transform(options, lambda option: F.equal_null(value, option)).cast("array<double>")
+    return _against_each(value, options, F.equal_null).cast("array<double>")
+
+
+def _against_each(column: str, items: Column, function: Callable[[Column, Column], Column]) -> Column:
+    """``function`` of a column and each item.
+
+    The optimiser may put a column's definition in place of its name. The outer function binds the value
+    once, where the inner one would compute it again for every item.
+    """
+    return F.get(F.transform(F.array(column), lambda value: F.transform(items, lambda item: function(value, item))), 0)
 
 
 def _array(terms: Iterable[str], element_type: str) -> Column:

@@ -18,7 +18,7 @@ from ebbline.errors import DataCheckError
 from ebbline.models.settings import Settings
 from ebbline.operators.numeric import array_quantiles
 from ebbline.operators.sampling import SEED, stratified_fold
-from ebbline.sources.scratch import cached
+from ebbline.sources.scratch import cached, checkpoint
 
 QUANTILE_CUTS = 32
 PARTITION_ROWS = 100_000
@@ -88,12 +88,11 @@ def cached_examples(
     rows = matrix.select("customer_key", "has_churned", fold.alias("fold"), "features")
     counts = Counter({(f, label): n for f, label, n in rows.groupBy("fold", "has_churned").count().collect()})
     if counts.total() < folds:
-        raise DataCheckError(f"training needs at least {folds} customers, but there are {counts.total()}")
+        raise DataCheckError(f"{counts.total()} customers are too few to train on")
     laid_out = rows.repartition(_partitions(counts.total()), "customer_key").sortWithinPartitions("customer_key")
-    with cached(laid_out):
-        # Filling the cache now keeps fits that start together from each computing it.
-        laid_out.count()
-        yield Examples(laid_out, feature_names, folds, counts)
+    # Fits run thousands of short tasks. Without the checkpoint, each would carry the whole preprocessing plan.
+    with cached(checkpoint(laid_out)) as kept:
+        yield Examples(kept, feature_names, folds, counts)
 
 
 def mllib_vector(values: Column, width: int) -> Column:

@@ -75,7 +75,8 @@ def _aggregates(as_of: date) -> dict[str, Column]:
 
 
 def _summarise_ordinary(rows: DataFrame, aggregates: list[Column], medians: dict[str, str]) -> DataFrame:
-    # Every value has to reach its customer's task, so partial aggregates would only widen the shuffle.
+    # Each list holds at most HEAVY_ROWS values. All of them have to reach their customer's task, so partial
+    # aggregates would only widen the shuffle.
     gathered = (
         rows.repartition("customer_key")
         .groupBy("customer_key")

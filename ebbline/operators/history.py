@@ -13,9 +13,6 @@ from ebbline.operators.lookup import lookup
 from ebbline.sources.scratch import checkpoint
 
 HEAVY_ROWS = 50_000
-# A customer at the limit is expected to show this many rows in the probe, which finds one of twice
-# that size beyond any doubt.
-PROBE_ROWS = 500
 # Up to this many heavy customers become a filter that reaches the scan; more are joined as a table.
 LISTED_KEYS = 100
 KEY_BYTES = 16
@@ -57,14 +54,12 @@ class SplitHistory:
 
 
 def split_heavy_customers(history: DataFrame) -> SplitHistory:
-    """Set apart customers with more than about ``HEAVY_ROWS`` rows, such as pooled shop accounts.
+    """Set apart customers with more than ``HEAVY_ROWS`` rows, such as pooled shop accounts.
 
-    Their sizes are estimated from a thin probe of the rows. The estimate only chooses how a customer
-    is processed: every row lands on exactly one side, and both sides give the same results.
+    Counting reads only the keys. It gives a firm bound on what one task holds for an ordinary customer.
     """
-    share = min(PROBE_ROWS / HEAVY_ROWS, 1.0)
-    sizes = history.select("customer_key").sample(share, seed=0).groupBy("customer_key").count()
-    heavy_keys = sizes.where(F.col("count") > HEAVY_ROWS * share).select("customer_key")
+    sizes = history.groupBy("customer_key").count()
+    heavy_keys = sizes.where(F.col("count") > HEAVY_ROWS).select("customer_key")
     listed = [key for (key,) in heavy_keys.orderBy("customer_key").take(LISTED_KEYS + 1)]
     if not listed:
         return SplitHistory(history, None)
@@ -77,3 +72,14 @@ def split_heavy_customers(history: DataFrame) -> SplitHistory:
         ordinary=lookup(history, heavy_keys, ["customer_key"], key_bytes, "left_anti"),
         heavy=lookup(history, heavy_keys, ["customer_key"], key_bytes, "left_semi"),
     )
+
+
+def rows_of_customers(history: DataFrame, customers: DataFrame) -> DataFrame:
+    """The whole histories of the customers that occur in another table, without joining on a crowded key."""
+    keys, split = customers.select("customer_key").distinct(), split_heavy_customers(history)
+    ordinary = split.ordinary.join(keys, "customer_key", "left_semi")
+    if split.heavy is None:
+        return ordinary
+    heavy_keys = checkpoint(keys.join(split.heavy.select("customer_key").distinct(), "customer_key", "left_semi"))
+    heavy = lookup(split.heavy, heavy_keys, ["customer_key"], heavy_keys.count() * KEY_BYTES, "left_semi")
+    return ordinary.unionByName(heavy)

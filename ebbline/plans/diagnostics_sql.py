@@ -71,6 +71,7 @@ FEATURE_RANGE_DRIFT = f"""
 WITH {FEATURE_STEPS}
 SELECT feature, train_mean, avg(value) AS new_mean, min(value) AS new_min, max(value) AS new_max,
     count(*) FILTER (value < -1e-9) AS n_below, count(*) FILTER (value > 1 + 1e-9) AS n_above
-FROM (SELECT feature, avg(value) AS train_mean FROM scaled GROUP BY feature) LEFT JOIN new_scaled USING (feature)
+FROM (SELECT feature, avg(value) AS train_mean FROM ranges LEFT JOIN scaled USING (feature) GROUP BY feature)
+LEFT JOIN new_scaled USING (feature)
 GROUP BY feature, train_mean
 """

@@ -91,7 +91,10 @@ medians AS (
     FROM (SELECT unnest({list(NUMERIC_FEATURES)}) AS feature) LEFT JOIN unfilled USING (feature) GROUP BY feature
 ),
 cells AS ({_CELLS.format(values="unfilled", levels="levels")}),
-ranges AS (SELECT feature, min(value) AS min_value, max(value) AS max_value FROM cells GROUP BY feature),
+ranges AS (
+    SELECT feature, coalesce(min(value), 0) AS min_value, coalesce(max(value), 0) AS max_value
+    FROM cells FULL JOIN medians USING (feature) GROUP BY feature
+),
 scaled AS ({_SCALED.format(cells="cells")}),
 matrix AS (SELECT customer_key, {_ONE_HOT}, {_BY_NAME} FROM scaled GROUP BY customer_key),
 new_customers AS ({CUSTOMER_SUMMARY.format(rows=SCORING_ROWS)}),

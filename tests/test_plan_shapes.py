@@ -46,6 +46,14 @@ def test_a_pooled_account_stays_out_of_the_shuffle_by_customer(spark, messy_dir,
     assert_same_rows(overview.toArrow(), run_sql(messy_dir, features_sql.CHURN_OVERVIEW))
 
 
+@pytest.mark.parametrize("wanted", [f"{POOLED_ACCOUNT}, 11, 12", "11, 12"])
+def test_histories_are_picked_whole_with_or_without_the_pooled_account(spark, messy_dir, monkeypatch, wanted):
+    monkeypatch.setattr(history, "HEAVY_ROWS", 100)
+    rows = features.training_history(spark, messy_dir).select("customer_key", "row_id")
+    expected = rows.where(f"customer_key IN ({wanted})")
+    assert_same_rows(history.rows_of_customers(rows, expected).toArrow(), expected.toArrow())
+
+
 def test_recent_dates_are_cut_down_before_the_shuffle(spark, messy_dir, plan_of):
     assert "row_number(), 4, Partial" in plan_of(recent_dates(features.training_history(spark, messy_dir)))
 
