@@ -1 +1,8 @@
 """Customer churn features, models and reports on Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -23,12 +23,10 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import ebbline
 from ebbline.errors import DataCheckError
 from ebbline.models import forest_tasks as tasks
 from ebbline.models.examples import Candidate, Examples
@@ -53,9 +51,6 @@ MAX_CROWN_NODES = 10_000_000
 # Per forest, the numbers of some of its trees.
 Grove = dict[int, list[int]]
 
-# Tasks carry the code they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(ebbline)
-
 
 @dataclass(frozen=True)
 class Forests:

@@ -23,6 +23,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute form, with its scheme, that means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -61,3 +65,8 @@ class SharedPath:
     def discard_at_exit(self) -> None:
         """Have a folder that this application has just made removed when the application ends."""
         self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove a folder that this application has made."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -6,6 +6,7 @@ import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
 
+_made_in_scope: ContextVar[list[SharedPath]] = ContextVar("scratch tables of the innermost scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named in ``spark.checkpoint.dir``. A local session without one gets a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="ebbline-")
+        SharedPath(spark, folder).discard_at_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -40,7 +44,9 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a narrow or small result once and cut its lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _own(SharedPath(rows.sparkSession, saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()))
+    return saved
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -48,10 +54,28 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     table = SharedPath(spark, f"{shared_folder(spark)}/scratch-{uuid4().hex}")
     rows.write.parquet(table.location)
-    table.discard_at_exit()
+    _own(table)
     return spark.read.schema(rows.schema).parquet(table.location)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the checkpoints and tables made within the block when it ends. Others last until the application does."""
+    made: list[SharedPath] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for table in made:
+            table.discard()
+
+
+def _own(table: SharedPath) -> None:
+    table.discard_at_exit()
+    _made_in_scope.get([]).append(table)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory for a block that scans them many times. Lost blocks are rebuilt from their lineage."""
