@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import broadcast_if_few, spare_name
+from ebbline.llm.frames import broadcast_if_few
 from ebbline.sources.scratch import materialise
 
 POOL_PIECES = 8192
@@ -75,29 +75,26 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces:
     Other columns are carried along, except for those with the new names. Repeated rows and null ids are all
     placed, and a null length is 0. A piece that no sequence can hold is an error.
     """
-    row, pool, split = spare_name(), spare_name(), spare_name()
-    pieces = pieces.drop("sequence_id", "offset")
-    stored = materialise(pieces.withColumn(row, F.monotonically_increasing_id()))
+    pieces = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("given"))
+    stored = materialise(pieces.withColumn("row", F.monotonically_increasing_id()))
     n_pools = max(1, round(stored.count() / pool_pieces))
-    pooled = stored.withColumn(pool, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_pools)))
+    pooled = stored.withColumn("pool", F.pmod(F.xxhash64("given.doc_id", "given.piece"), F.lit(n_pools)))
 
     # Only repeated ids can overfill a pool. Its rows are then dealt again by their number in the stored table.
-    sizes = pooled.groupBy(pool).agg(F.ceil(F.count("*") / pool_pieces).alias(split))
-    overfull = broadcast_if_few(materialise(sizes.where(F.col(split) > 2)))
-    again = F.col(pool) + n_pools * F.coalesce(F.pmod(F.xxhash64(row), F.col(split)), F.lit(0))
-    pooled = pooled.join(overfull, pool, "left").withColumn(pool, again)
+    sizes = pooled.groupBy("pool").agg(F.ceil(F.count("*") / pool_pieces).alias("parts"))
+    overfull = broadcast_if_few(materialise(sizes.where(F.col("parts") > 2)))
+    again = F.col("pool") + n_pools * F.coalesce(F.pmod(F.xxhash64("row"), F.col("parts")), F.lit(0))
+    pooled = pooled.join(overfull, "pool", "left").select("given", again.alias("pool"))
 
-    names = pieces.columns
-
-    def pack(rows: pa.Table) -> pa.Table:
+    def pack(pool: pa.Table) -> pa.Table:
+        rows = pa.Table.from_struct_array(pool["given"])
         order = pc.sort_indices(rows, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         sequences, offsets = best_fit(rows["length"].take(order).fill_null(0).to_numpy().astype(np.int64), capacity)
-        back = np.argsort(order)
-        placed = rows.select(names).append_column("sequence_id", [(rows[pool][0].as_py() << 32) + sequences[back]])
-        return placed.append_column("offset", [offsets[back]])
+        back, first_id = np.argsort(order), pool["pool"][0].as_py() << 32
+        return pa.table({"given": pool["given"], "sequence_id": first_id + sequences[back], "offset": offsets[back]})
 
-    schema = pieces.schema.toNullable().add("sequence_id", "long").add("offset", "long")
-    return pooled.drop(row, split).groupBy(pool).applyInArrow(pack, schema)
+    schema = stored.select("given").schema.add("sequence_id", "long").add("offset", "long")
+    return pooled.groupBy("pool").applyInArrow(pack, schema).select("given.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
