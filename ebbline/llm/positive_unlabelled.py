@@ -17,7 +17,7 @@ INTERCEPT = -5.0
 START_WEIGHT = 10.0
 STEP_SIZE = 0.3
 MOMENTUM = 0.9
-PENALTY = 3e-8
+PENALTY = 1e-6
 
 
 class SparseRows(NamedTuple):
@@ -57,13 +57,13 @@ def fit_weights(
 ) -> np.ndarray:
     """Minimise the risk over non-negative weights, by Adam with a falling step size.
 
-    ``trust`` gives each feature a scale from 0 to 1. A doubtful feature starts small, moves slowly and is
-    penalised more, so that the model leans on those with broad support.
+    ``trust`` gives each feature a scale from 0 to 1. A doubtful feature starts small, moves slowly and pays more
+    for leaving its start, so that the model leans on those with broad support.
     """
-    weights = START_WEIGHT * trust
+    weights = start = START_WEIGHT * trust
     mean, square = np.zeros(len(trust)), np.zeros(len(trust))
     for step in range(steps):
-        gradient = non_negative_risk(weights, positives, unlabelled, prior)[1] + PENALTY * weights / trust**2
+        gradient = non_negative_risk(weights, positives, unlabelled, prior)[1] + PENALTY * (weights - start) / trust**2
         mean = MOMENTUM * mean + (1 - MOMENTUM) * gradient
         square = MOMENTUM * square + (1 - MOMENTUM) * gradient**2
         change = STEP_SIZE * (1 - step / steps) * trust * mean / (np.sqrt(square) + 1e-12)
