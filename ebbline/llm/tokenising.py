@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -14,26 +13,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ebbline.llm.frames import text_or_empty
 from ebbline.llm.text import Words, chunk_ranges, lists_of, places_in_runs
 
 CHUNK_BYTES = 8 * 2**20
 REMEMBERED_WORDS = 2**20
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 4096
 
-# The normaliser and the split pattern of a lower-casing tokenizer with word ends.
+# The normalisers and pre-tokenizers of a lower-casing tokenizer with word ends.
 WORD_NORMALISERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+WORD_PRE_TOKENIZERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Those steps only lower a run of these letters and spell it in bytes.
+PLAIN_WORD = "[A-Za-zÀ-ÖØ-öø-ÿА-я]+"
 
 
 class Encoder:
@@ -53,11 +58,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
-            encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-            return pa.array((encoding.ids for encoding in encodings), self._ids.type)
-        # The tokenizer cuts between a letter and a stop anyway; doing it first leaves fewer distinct words.
+            return pa.array(self._encode_any(texts.to_pylist()), self._ids.type)
+        # The tokenizer lowers a plain word and cuts off its stop anyway; doing it first leaves fewer distinct words.
         words = Words(texts)
-        parts = Words(pc.replace_substring_regex(words.distinct, r"([a-z])([.,])$", r"\1 \2").cast(pa.string()))
+        is_plain = pc.match_substring_regex(words.distinct, f"^{PLAIN_WORD}[.,]?$")
+        simplified = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words.distinct), ".", " ."), ",", " ,")
+        parts = Words(pc.if_else(is_plain, simplified, words.distinct).cast(pa.string()))
         by_part = self._look_up(parts.distinct).take(parts.codes)
         return _joined(_joined(by_part, parts.lengths).take(words.codes), words.lengths)
 
@@ -65,15 +71,26 @@ class Encoder:
         self._words, self._ids = self._words[:REMEMBERED_WORDS], self._ids[:REMEMBERED_WORDS]
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
+        is_plain = np.array(pc.match_substring_regex(words.take(new), f"^{PLAIN_WORD}$"), bool)
+        plain, others = new[is_plain], new[~is_plain]
+        encoded = (
+            pa.array(encode(words.take(some[at : at + WORDS_PER_CALL]).to_numpy(False).tolist()), self._ids.type)
+            for encode, some in ((self._encode_plain, plain), (self._encode_any, others))
+            for at in range(0, len(some), WORDS_PER_CALL)
+        )
+        new = np.append(plain, others)
         places[new] = len(self._words) + np.arange(len(new))
-        encoded = map(self._encode_words, batched(words.take(new).to_numpy(zero_copy_only=False), WORDS_PER_CALL))
         self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
-    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(list(words), is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return lists_of(np.array(encoding.ids, np.uint32), lengths)
+    def _encode_plain(self, words: list[str]) -> list[list[int]]:
+        """Hand lowered plain words straight to the tokenizer's model."""
+        ((spelled, _),) = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(",".join(words))
+        tokenize = self._tokenizer.model.tokenize
+        return [[token.id for token in tokenize(word)] for word in spelled.split(",")]
+
+    def _encode_any(self, texts: list[str]) -> list[list[int]]:
+        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def works_by_word(definition: str) -> bool:
@@ -81,8 +98,8 @@ def works_by_word(definition: str) -> bool:
     settings = json.loads(definition)
     return (
         (settings["normalizer"] or {}).get("normalizers") == WORD_NORMALISERS
-        and (settings["pre_tokenizer"] or {}).get("pretokenizers", [])[:1] == [WORD_SPLIT]
-        and not any(re.search(r"[\s.,]", token["content"]) for token in settings["added_tokens"])
+        and (settings["pre_tokenizer"] or {}).get("pretokenizers") == WORD_PRE_TOKENIZERS
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in settings["added_tokens"])
     )
 
 
