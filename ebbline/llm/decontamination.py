@@ -9,113 +9,110 @@ directions, so the result is exact whatever the hashes do.
 from __future__ import annotations
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import broadcast_if_few, text_or_empty
+from ebbline.llm.frames import broadcast_if_few, let, text_or_empty
 from ebbline.llm.winnowing import Winnowing, hash_of, position_of
 from ebbline.sources.scratch import materialise
 
 SPAN = 10
-WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# Listed one by one, the characters make a lookup table, which is matched much faster than their ranges.
+SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 BROADCAST_BYTES = 256 * 2**20
 
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, span: int = SPAN, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """For each row of ``docs``, what it shares with the ``item_id`` and ``text`` rows of ``benchmark``.
+    """For each document, what it shares with the ``item_id`` and ``text`` rows of ``benchmark``, in one scan.
 
     Returns ``doc_id``, ``n_words``, the merged ``spans`` of words (``start`` included, ``end`` not, from 0) that lie
     in a passage, their total ``n_hit``, the sorted ``items``, and ``contaminated``. Whole texts are searched, and
-    other columns are ignored. Null and empty texts have no words and match nothing. Repeated rows and null ids of
-    documents stay. Rows that repeat an item id are one item, and one without an id marks words but is not listed.
+    other columns are ignored. Null and empty texts have no words and match nothing. Rows with the same id, which
+    may be null, and the same text give one result. Rows that repeat an item id are one item, and an item without
+    an id marks words but is not listed.
     """
-    texts = _keyed(docs, id_column, text_column)
-    hits = _hits(texts, benchmark, span).groupBy("key").agg(
-        _merged(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("items"),
-    )
-    sizes = texts.select("key", "doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
-    spans = F.coalesce("spans", F.array())
-    return sizes.join(materialise(hits), "key", "left").select(
-        "doc_id",
-        "n_words",
-        F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]).alias("n_hit"),
-        spans.alias("spans"),
-        F.coalesce("items", F.array()).alias("items"),
-        F.col("spans").isNotNull().alias("contaminated"),
+    texts = docs.select(F.col(id_column).alias("doc_id"), _key(text_column).alias("key"), _words(text_column))
+    hits = _extended_fingerprints(texts.withColumn("n_words", F.size("words").cast("long")), benchmark, span)
+    is_hit = F.col("is_hit")
+    # Its first fingerprint stands for a document even if nothing is hit.
+    found = hits.where(is_hit | (F.zeroifnull("number") == 0)).groupBy("doc_id", "key", "n_words")
+    found = found.agg(
+        _merged(F.collect_set(F.when(is_hit, F.struct("start", "end")))).alias("spans"),
+        F.sort_array(F.collect_set(F.when(is_hit, F.col("item_id")))).alias("items"),
     )
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, hit: total + hit["end"] - hit["start"])
+    contaminated = (F.size("spans") > 0).alias("contaminated")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), "spans", "items", contaminated)
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, span: int = SPAN, *, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    hits = _hits(_keyed(docs, id_column, text_column), benchmark, span)
-    leaked = broadcast_if_few(materialise(hits.select("key").distinct()))
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = SPAN, text_column: str = "text") -> DataFrame:
+    """The rows, repeated or not and with all their columns, in which ``find_contamination`` finds nothing."""
+    hits = _extended_fingerprints(docs.select(_key(text_column).alias("key"), _words(text_column)), benchmark, span)
+    leaked = broadcast_if_few(materialise(hits.where("is_hit").select("key").distinct()))
     return docs.join(leaked, _key(docs[text_column]) == leaked["key"], "anti")
 
 
-def _key(text: Column) -> Column:
+def _key(text: str | Column) -> Column:
     return F.unhex(F.sha2(text_or_empty(text), 256))
 
 
-def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    text = F.col(text_column)
-    return docs.select(F.col(id_column).alias("doc_id"), _key(text).alias("key"), text_or_empty(text).alias("text"))
-
-
 def _words(text: str) -> Column:
     lowered = F.translate(text_or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+    return F.array_remove(F.split(lowered, SEPARATORS), "").alias("words")
 
 
-def _hits(texts: DataFrame, benchmark: DataFrame, span: int) -> DataFrame:
-    """``(key, item_id, start, end)`` for stretches that together cover exactly the occurrences of passages.
+def _extended_fingerprints(documents: DataFrame, benchmark: DataFrame, span: int) -> DataFrame:
+    """Every fingerprint of the documents' ``words``, with each ``item_id`` that has it too.
 
-    Short items need denser fingerprints. They are grouped by the power of two that their length reaches, and only
-    the groups that occur cost a pass over the documents.
+    The words agree from ``start`` to ``end``, and ``is_hit`` if that is a whole passage. Together the hits cover
+    exactly the occurrences of passages. Short items need denser fingerprints. They are grouped by the power of two
+    that their length reaches, and only the groups that occur cost anything.
     """
     if span < 1:
         raise ValueError("a passage has at least one word")
     needed = F.least(F.size("words"), F.lit(span))
-    guarantee = F.when(needed == span, span).otherwise(F.pow(2, F.length(F.bin(needed)) - 1).cast("int"))
-    items = benchmark.select("item_id", _words("text")).where(F.size("words") > 0)
-    items = materialise(items.withColumns({"needed": needed, "guarantee": guarantee}))
-    guarantees = sorted(row.guarantee for row in items.select("guarantee").distinct().collect()) or [span]
-    documents = texts.select("key", _words("text"))
-    return reduce(
-        DataFrame.union,
-        (_extended_hits(documents, items.where(F.col("guarantee") == g), g, min(2 * g - 1, span)) for g in guarantees),
-    )
+    group = F.when(needed == span, span).otherwise(F.pow(2, F.length(F.bin(needed)) - 1).cast("int"))
+    items = benchmark.select("item_id", _words("text")).withColumns({"needed": needed, "own_group": group})
+    items = items.where(F.col("needed") > 0)
+    groups = sorted(row.own_group for row in items.select("own_group").distinct().collect()) or [span]
+
+    prints = let(F.col("words"), lambda words: F.concat(*(_fingerprints(words, group, span) for group in groups)))
+    wanted = items.select("item_id", "needed", "own_group", F.inline(prints)).where("group = own_group")
+    wanted = materialise(wanted.select("group", "hash", "item_id", "needed", "before", "onward").distinct())
+    row_bytes = F.octet_length(F.concat_ws("", "item_id", "before", "onward")) + 32 * span + 64
+    if (wanted.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+        wanted = F.broadcast(wanted)
 
+    def equal_words(side: str) -> Column:
+        same = F.zip_with(f"doc.{side}", f"item.{side}", lambda one, other: F.coalesce(one == other, F.lit(False)))
+        return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
-def _extended_hits(documents: DataFrame, items: DataFrame, guarantee: int, longest: int) -> DataFrame:
-    gram = min(guarantee, max(4, guarantee // 2))
-    winnowing, reach = Winnowing(gram, guarantee - gram + 1), longest - gram
+    found = documents.select("*", F.posexplode_outer(prints).alias("number", "print")).drop("words")
+    joined = found.select("*", "print.*").alias("doc").join(wanted.alias("item"), ["group", "hash"], "left")
+    start, end = F.col("position") - equal_words("before"), F.col("position") + equal_words("onward")
+    is_hit = F.col("needed").isNotNull() & (end - start >= F.col("needed"))
+    return joined.withColumns({"start": start, "end": end, "is_hit": is_hit})
 
-    def fingerprints(texts: DataFrame, context: str) -> DataFrame:
-        """Each kept gram with ``reach`` words on either side, null beyond the text."""
-        marked = texts.withColumn("mark", F.explode(winnowing.marks(F.col("words"))))
-        marked = marked.withColumns({"hash": hash_of(F.col("mark")), "position": position_of(F.col("mark"))})
-        around = (F.get("words", F.col("position") + offset) for offset in range(-reach, gram + reach))
-        return marked.withColumn(context, F.array(*around)).drop("words", "mark")
 
-    def equal_run(places: range) -> Column:
-        same = (F.coalesce(F.col("found")[place] == F.col("wanted")[place], F.lit(False)) for place in places)
-        return (F.array_position(F.array(*same, F.lit(False)), False) - 1).cast("int")
+def _fingerprints(words: Column, group: int, span: int) -> Column:
+    """The grams kept for passages of ``group`` words or more, each with the words that such a passage could reach."""
+    gram, longest = min(group, max(4, group // 2)), min(2 * group - 1, span)
 
-    wanted = materialise(fingerprints(items, "wanted").select("hash", "item_id", "needed", "wanted").distinct())
-    row_bytes = F.octet_length(F.concat_ws("", "item_id", "wanted")) + 16 * F.size("wanted") + 64
-    if (wanted.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
-        wanted = F.broadcast(wanted)
-    start = F.col("position") - equal_run(range(reach - 1, -1, -1))
-    end = F.col("position") + equal_run(range(reach, gram + 2 * reach))
-    hits = fingerprints(documents, "found").join(wanted, "hash").withColumns({"start": start, "end": end})
-    return hits.where(F.col("end") - F.col("start") >= F.col("needed")).select("key", "item_id", "start", "end")
+    def with_context(mark: Column) -> Column:
+        position = position_of(mark)
+        reach = F.least(position, F.lit(longest - gram))
+        return F.struct(
+            F.lit(group).alias("group"),
+            hash_of(mark).alias("hash"),
+            position.alias("position"),
+            F.reverse(F.slice(words, position - reach + 1, reach)).alias("before"),
+            F.slice(words, position + 1, longest).alias("onward"),
+        )
+
+    return F.transform(Winnowing(gram, group - gram + 1).marks(words), with_context)
 
 
 def _merged(stretches: Column) -> Column:
@@ -124,7 +121,7 @@ def _merged(stretches: Column) -> Column:
     neighbours = F.zip_with(ends, F.slice(starts, 2, F.size(starts)), lambda end, start: F.array(end, start))
     gaps = F.filter(neighbours, lambda gap: gap[0] < gap[1])
     return F.zip_with(
-        F.array_prepend(F.transform(gaps, lambda gap: gap[1]), F.array_min(starts)),
-        F.array_append(F.transform(gaps, lambda gap: gap[0]), F.array_max(ends)),
+        F.concat(F.slice(starts, 1, 1), F.transform(gaps, lambda gap: gap[1])),
+        F.concat(F.transform(gaps, lambda gap: gap[0]), F.slice(ends, -1, 1)),
         lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )

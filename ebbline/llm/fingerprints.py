@@ -39,7 +39,8 @@ def shared_grams(one: Column, other: Column) -> Column:
 
 def as_text(entries: Column) -> Column:
     """A fingerprint as ``position:HASH`` entries, with the hash in hexadecimal, separated by spaces."""
-    return F.array_join(F.transform(entries, lambda e: F.concat(e["position"], F.lit(":"), F.hex(e["hash"]))), " ")
+    shown = F.transform(entries, lambda e: F.concat(e["position"], F.lit(":"), F.hex(e["hash"].bitwiseAND(2**32 - 1))))
+    return F.array_join(shown, " ")
 
 
 def fingerprint_documents(

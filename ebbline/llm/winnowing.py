@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.frames import let
 
-# Base and modulus of the Karp-Rabin hash. A product of two residues fits in a long.
-BASE, MODULUS = 1_000_000_007, 2**31 - 1
-LAST_POSITION = 2**31 - 1
+LAST_POSITION = 2**32 - 1
 
 
 @dataclass(frozen=True)
@@ -38,11 +36,9 @@ class Winnowing:
 
         Fewer words than a gram make one gram, fewer grams than a window one window, and no words no marks.
         """
-        hashes = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(MODULUS)))
-        # With the position counted backwards below the hash, the least mark is the rightmost of the least hashes.
-        grams = F.transform(
-            let(hashes, self._gram_hashes), lambda value, at: F.shiftleft(value, 31) + (LAST_POSITION - at)
-        )
+        hashes = let(F.transform(words, lambda word: F.xxhash64(word)), self._gram_hashes)
+        # A mark is the upper half of a hash above the position counted backwards, so that ties go to the right.
+        grams = F.transform(hashes, lambda value, at: value.bitwiseOR(LAST_POSITION).bitwiseXOR(at))
         return F.array_distinct(let(grams, lambda all_: _whole_runs(all_, _least_of(all_, self.window), self.window)))
 
     def _gram_hashes(self, hashes: Column) -> Column:
@@ -50,26 +46,29 @@ class Winnowing:
 
 
 def hash_of(mark: Column) -> Column:
-    return F.shiftright(mark, 31).cast("int")
+    return F.shiftright(mark, 32).cast("int")
 
 
 def position_of(mark: Column) -> Column:
     """The number of words before the gram."""
-    return (LAST_POSITION - mark.bitwiseAND(LAST_POSITION)).cast("int")
+    return F.bitwise_not(mark).bitwiseAND(LAST_POSITION).cast("int")
 
 
 def _rolling_hashes(hashes: Column, length: int) -> Column:
-    """The Karp-Rabin hash of the run that starts at each place; words beyond the end count as zero.
+    """The cyclic polynomial hash (Cohen, 1997) of the run that starts at each place; words beyond the end are zero.
 
-    Arrays have no running scan, so the hash rolls forward by doubling: that of a run extends that of its first
-    half by that of its second. This takes about ``log2(length)`` passes, and gives the usual values.
+    Each word rotates the hash by one bit and is added by exclusive or. Arrays have no running scan, so the hash
+    rolls forward by doubling: that of a run extends that of its first half by that of its second.
     """
     if length == 1:
         return hashes
 
     def extend(heads: Column, head_length: int, tails: Column) -> Column:
-        shift = pow(BASE, length - head_length, MODULUS)
-        return F.zip_with(heads, _skip(tails, head_length), lambda a, b: (a * shift + F.coalesce(b, F.lit(0))) % MODULUS)
+        def roll(head: Column, tail: Column) -> Column:
+            rotated = F.shiftleft(head, length - head_length).bitwiseOR(F.shiftrightunsigned(head, head_length - length))
+            return rotated.bitwiseXOR(F.coalesce(tail, F.lit(0)))
+
+        return F.zip_with(heads, _skip(tails, head_length), roll)
 
     if length % 2:
         return extend(_rolling_hashes(hashes, length - 1), length - 1, hashes)
