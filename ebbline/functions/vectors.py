@@ -7,7 +7,8 @@ the JVM per element, so the literals are parsed from one piece of SQL text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ def indicators_of(value: str, options: Column) -> Column:
     return _against_each(value, options, F.equal_null).cast("array<double>")
 
 
+def range_of(value: Column, lows: Sequence[int]) -> Column:
+    """The place of the last of the sorted ``lows`` that is not above the value, or 0, by binary search."""
+    bounds = F.from_json(F.lit(json.dumps(lows)), "array<long>")
+    steps = _array((str(2**bit) for bit in reversed(range(len(lows).bit_length()))), "int")
+    return F.aggregate(steps, F.lit(0), lambda at, by: F.when(F.get(bounds, at + by) <= value, at + by).otherwise(at))
+
+
 def _against_each(column: str, items: Column, function: Callable[[Column, Column], Column]) -> Column:
     """``function`` of a column and each item.
 

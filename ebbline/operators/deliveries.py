@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.operators.history import overall_latest, usable_rows
+from ebbline.operators.history import overall_latest, rows_of_customers, usable_rows
 from ebbline.operators.labels import is_churned
 from ebbline.operators.latest import latest_per_key
 from ebbline.rules import INACTIVE_DAYS
@@ -14,7 +14,6 @@ from ebbline.sources.scratch import materialise
 from ebbline.sources.stored_table import StoredTable
 
 MESSAGE_ORDER = ("delivered_at", "message_id")
-HISTORY_REWRITE_BYTES = 128 * 2**20
 
 
 class StoredHistory:
@@ -25,7 +24,7 @@ class StoredHistory:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, keys=["row_id"], rewrite_bytes=HISTORY_REWRITE_BYTES)
+        self.table = StoredTable(spark, location, "row_id", keys=["row_id"])
 
     def create_if_absent(self, activity: DataFrame) -> None:
         if not self.table.version():
@@ -50,11 +49,10 @@ class StoredHistory:
         """The current rows, each ``kept``, ``updated`` or ``inserted`` since the table was created."""
         return self.table.read().select(*ACTIVITY.names, "status")
 
-    def customers_changed_since(self, version: int) -> DataFrame:
-        """Who gained, lost or had corrected a row. A correction can move a row to another customer."""
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that were inserted or corrected after ``version``: as they were then, and as they are now."""
         written = self.table.written_since(version)
-        replaced = self.table.read(version).join(written.select("row_id"), "row_id", "left_semi")
-        return written.select("customer_key").union(replaced.select("customer_key")).dropna().distinct()
+        return self.table.rows_for(written, "row_id", version), self.table.rows_for(written, "row_id")
 
 
 class ChurnStatus:
@@ -65,27 +63,19 @@ class ChurnStatus:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, keys=["customer_key"])
+        self.table = StoredTable(spark, location, "customer_key", keys=["customer_key"])
 
     def refresh(self, history: StoredHistory) -> None:
         """Catch up with the history's latest version, building the table if it does not exist yet."""
         version, reflected = history.table.version(), self.table.notes().get("history_version")
         if version == reflected:
             return
-        standing = (
-            usable_rows(history.table.read(version))
-            .groupBy("customer_key")
-            .agg(F.count("*").alias("transaction_count"), F.max("transaction_date").alias("last_date"))
-        )
         if reflected is None:
-            changes, latest_before = standing.withColumn("last_date_before", F.lit(None).cast("date")), None
+            changes = before = materialise(_standing(history.table.read(version)))
+            changes = changes.withColumn("last_date_before", F.col("last_date"))
         else:
-            changed = materialise(history.customers_changed_since(reflected))
-            stored = self.table.rows_for(changed, "customer_key")
-            changes = changed.join(standing.join(changed, "customer_key", "left_semi"), "customer_key", "left").join(
-                stored.select("customer_key", F.col("last_date").alias("last_date_before")), "customer_key", "left"
-            )
-            (latest_before,) = self.table.read().agg(F.max("last_date").cast("string")).first()
+            changes, before = self._changed_customers(history, reflected), self.table.read()
+        (latest_before,) = before.agg(F.max("last_date").cast("string")).first()
         self.table.write(
             changes.withColumn("history_version", F.lit(version)),
             notes={"history_version": version, "latest_date_before": latest_before},
@@ -93,7 +83,7 @@ class ChurnStatus:
         )
 
     def read(self, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
-        """The status now, and in ``was_churned`` before the last refresh; that is null for a new customer."""
+        """The status now, and in ``was_churned`` before the last change, if any; that is null for a new customer."""
         rows, notes = self.table.read(), self.table.notes()
         just_changed = F.col("history_version") == notes["history_version"]
         last_before = F.when(just_changed, F.col("last_date_before")).otherwise(F.col("last_date"))
@@ -105,3 +95,37 @@ class ChurnStatus:
             is_churned("last_date", overall_latest(rows, "last_date"), inactive_days).alias("has_churned"),
             is_churned(last_before, latest_before, inactive_days).alias("was_churned"),
         )
+
+    def _changed_customers(self, history: StoredHistory, since: int) -> DataFrame:
+        """Apply the changed rows to the stored counts and days.
+
+        Only for a customer whose last day was corrected away must the history be searched for the day before it.
+        """
+        lost, gained = (_standing(rows) for rows in history.changes_since(since))
+        moved = materialise(lost.toDF("customer_key", "n_lost", "last_lost").join(gained, "customer_key", "full"))
+        stored = self.table.rows_for(moved, "customer_key").select("customer_key", "transaction_count", "last_date")
+        count = F.zeroifnull("n_before") + F.zeroifnull("transaction_count") - F.zeroifnull("n_lost")
+        is_renewed = F.coalesce(F.col("last_date") >= F.col("last_date_before"), F.lit(False))
+        is_lost = (F.col("last_lost") == F.col("last_date_before")) & ~is_renewed
+        changed = materialise(
+            moved.join(stored.toDF("customer_key", "n_before", "last_date_before"), "customer_key", "left").select(
+                "customer_key",
+                count.alias("transaction_count"),
+                F.when(is_lost, None).otherwise(F.greatest("last_date", "last_date_before")).alias("last_date"),
+                "last_date_before",
+            )
+        )
+        is_unknown = F.isnull("last_date") & (F.col("transaction_count") > 0)
+        unknown = changed.where(is_unknown)
+        if unknown.isEmpty():
+            return changed
+        sizes = unknown.select("customer_key", F.col("transaction_count").alias("count"))
+        found = _standing(rows_of_customers(history.table.read(), sizes))
+        return changed.where(~is_unknown).unionByName(
+            found.join(unknown.select("customer_key", "last_date_before"), "customer_key")
+        )
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    counted = F.count("*").alias("transaction_count"), F.max("transaction_date").alias("last_date")
+    return usable_rows(rows).groupBy("customer_key").agg(*counted)

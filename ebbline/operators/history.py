@@ -53,12 +53,13 @@ class SplitHistory:
     heavy: DataFrame | None
 
 
-def split_heavy_customers(history: DataFrame) -> SplitHistory:
+def split_heavy_customers(history: DataFrame, sizes: DataFrame | None = None) -> SplitHistory:
     """Set apart customers with more than ``HEAVY_ROWS`` rows, such as pooled shop accounts.
 
     Counting reads only the keys. It gives a firm bound on what one task holds for an ordinary customer.
+    A caller who already has each customer's ``count`` passes it as ``sizes``.
     """
-    sizes = history.groupBy("customer_key").count()
+    sizes = history.groupBy("customer_key").count() if sizes is None else sizes
     heavy_keys = sizes.where(F.col("count") > HEAVY_ROWS).select("customer_key")
     listed = [key for (key,) in heavy_keys.orderBy("customer_key").take(LISTED_KEYS + 1)]
     if not listed:
@@ -74,12 +75,8 @@ def split_heavy_customers(history: DataFrame) -> SplitHistory:
     )
 
 
-def rows_of_customers(history: DataFrame, customers: DataFrame) -> DataFrame:
-    """The whole histories of the customers that occur in another table, without joining on a crowded key."""
-    keys, split = customers.select("customer_key").distinct(), split_heavy_customers(history)
-    ordinary = split.ordinary.join(keys, "customer_key", "left_semi")
-    if split.heavy is None:
-        return ordinary
-    heavy_keys = checkpoint(keys.join(split.heavy.select("customer_key").distinct(), "customer_key", "left_semi"))
-    heavy = lookup(split.heavy, heavy_keys, ["customer_key"], heavy_keys.count() * KEY_BYTES, "left_semi")
-    return ordinary.unionByName(heavy)
+def rows_of_customers(history: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The whole histories of the customers listed with their ``count``, without joining on a crowded key."""
+    split = split_heavy_customers(history, sizes)
+    ordinary = split.ordinary.join(sizes, "customer_key", "left_semi")
+    return ordinary if split.heavy is None else ordinary.unionByName(split.heavy)

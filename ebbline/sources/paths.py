@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from typing import Any
 
@@ -31,18 +32,33 @@ class SharedPath:
         return self._fs.exists(self._path)
 
     def holds_parquet(self) -> bool:
-        """Whether the first data file at or below the path, which may be a glob pattern, is a Parquet file."""
+        """Whether the first data file at or below the path, which may be a glob pattern, is a Parquet file.
+
+        Like Spark, this passes over empty files, and over files and folders whose names begin with ``_`` or ``.``.
+        """
         matches = self._fs.globStatus(self._path)
         if not matches:
             raise FileNotFoundError(f"there is nothing at {self.location}")
-        files = self._fs.listFiles(matches[0].getPath(), True)
-        while files.hasNext():
-            file = files.next().getPath()
-            if not file.getName().startswith(("_", ".")):
-                with closing(self._fs.open(file)) as stream:
-                    return bytes(stream.readNBytes(len(PARQUET_MAGIC))) == PARQUET_MAGIC
+        for file in self._data_files(self._fs.listStatus(self._path) if self.exists() else matches):
+            with closing(self._fs.open(file)) as stream:
+                return bytes(stream.readNBytes(len(PARQUET_MAGIC))) == PARQUET_MAGIC
         return False
 
+    def _data_files(self, entries: Iterable[Any]) -> Iterator[Any]:
+        for entry in entries:
+            name = entry.getPath().getName()
+            if name.startswith(".") or (name.startswith("_") and "=" not in name):
+                continue
+            if entry.isDirectory():
+                yield from self._data_files(self._fs.listStatus(entry.getPath()))
+            elif entry.getLen():
+                yield entry.getPath()
+
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders directly inside; none if the path does not exist."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def size(self) -> int:
         """Bytes in all files at or below the path."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.sources.paths import SharedPath
@@ -17,7 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
 
-_made_in_scope: ContextVar[list[SharedPath]] = ContextVar("scratch tables of the innermost scope")
+_table_scope: ContextVar[ExitStack] = ContextVar("the innermost scope that removes tables")
+_broadcast_scope: ContextVar[ExitStack] = ContextVar("the innermost scope that releases broadcasts")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,29 +53,37 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute a large result once, as Parquet, so that later scans prune columns and know its size."""
-    spark = rows.sparkSession
-    table = SharedPath(spark, f"{shared_folder(spark)}/scratch-{uuid4().hex}")
-    rows.write.parquet(table.location)
+    table, written = _write(rows)
+    _own(table)
+    return written
+
+
+def materialise_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``compute`` returns, and then remove all the scratch that it needed."""
+    with scratch_scope():
+        table, rows = _write(compute())
     _own(table)
-    return spark.read.schema(rows.schema).parquet(table.location)
+    return rows
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Share a value of bounded size with the tasks. Outside any scope, Spark frees it once nothing refers to it."""
+    shared = spark.sparkContext.broadcast(value)
+    if scope := _broadcast_scope.get(None):
+        scope.callback(shared.destroy)
+    return shared
+
+
+def released_broadcasts() -> AbstractContextManager[None]:
+    """Release the values that ``broadcast`` shares within the block when it ends."""
+    return _scope(_broadcast_scope)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the checkpoints and tables made within the block when it ends. Others last until the application does."""
-    made: list[SharedPath] = []
-    outer = _made_in_scope.set(made)
-    try:
+    """Remove the block's checkpoints, tables and broadcasts when it ends. Others last as long as the application."""
+    with _scope(_table_scope), released_broadcasts():
         yield
-    finally:
-        _made_in_scope.reset(outer)
-        for table in made:
-            table.discard()
-
-
-def _own(table: SharedPath) -> None:
-    table.discard_at_exit()
-    _made_in_scope.get([]).append(table)
 
 
 @contextmanager
@@ -83,3 +93,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _scope(innermost: ContextVar[ExitStack]) -> Iterator[None]:
+    with ExitStack() as scope:
+        scope.callback(innermost.reset, innermost.set(scope))
+        yield
+
+
+def _write(rows: DataFrame) -> tuple[SharedPath, DataFrame]:
+    spark = rows.sparkSession
+    table = SharedPath(spark, f"{shared_folder(spark)}/scratch-{uuid4().hex}")
+    rows.write.parquet(table.location)
+    return table, spark.read.schema(rows.schema).parquet(table.location)
+
+
+def _own(table: SharedPath) -> None:
+    table.discard_at_exit()
+    if scope := _table_scope.get(None):
+        scope.callback(table.discard)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbline.operators.deliveries import MESSAGE_ORDER
 from ebbline.schema import ACTIVITY_VALUES
-from ebbline.sources.scratch import output_folder
+from ebbline.sources.scratch import materialise, output_folder
 from ebbline.sources.stored_table import StoredTable
 from ebbline.sources.tables import stream_table
 from ebbline.streaming.runner import run_available, write_once
@@ -18,14 +18,14 @@ def stream_feed_upsert(
 ) -> DataFrame:
     """Keep each ``row_id``'s latest message, and how many different messages it has had."""
     folder = output_folder(spark, output_dir)
-    current = StoredTable(spark, f"{folder}/rows", keys=["row_id"])
+    current = StoredTable(spark, f"{folder}/rows", "row_id", keys=["row_id"])
     # A repeat can come any time later, so the ids seen are a table rather than a list per row.
-    seen = StoredTable(spark, f"{folder}/seen_messages")
+    seen = StoredTable(spark, f"{folder}/seen_messages", "message_id")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["message_id"])
         if seen.version():
-            fresh = fresh.join(seen.rows_for(batch, "message_id"), "message_id", "left_anti")
+            fresh = materialise(fresh.join(seen.rows_for(batch, "message_id"), "message_id", "left_anti"))
         versions = fresh.withColumn("n_versions", F.lit(1))
         if current.version():
             versions = versions.unionByName(current.rows_for(batch, "row_id"))
@@ -33,8 +33,7 @@ def stream_feed_upsert(
         write_once(current, batch_id, lambda: _latest_versions(versions))
         write_once(seen, batch_id, lambda: fresh.select("message_id"))
 
-    run_available(stream_table(spark, data_dir, "activity_feed", files_per_batch), folder, apply_batch)
-    return current.read()
+    return run_available(stream_table(spark, data_dir, "activity_feed", files_per_batch), folder, apply_batch, current)
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from ebbline.rules import CAMPAIGN_THRESHOLD
 from ebbline.sources.scratch import output_folder
 from ebbline.sources.stored_table import StoredTable
 from ebbline.sources.tables import stream_table
-from ebbline.streaming.runner import run_available
+from ebbline.streaming.runner import KEPT_VERSIONS, run_available
 
 
 def stream_score_quality(
@@ -23,12 +23,17 @@ def stream_score_quality(
     Spark's state holds one row per model and day. It emits totals, so writing a batch twice is harmless.
     """
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/days", keys=["model", "score_date"])
+    table = StoredTable(spark, f"{folder}/days", "unix_date(score_date)", keys=["model", "score_date"])
     days = (
         scores_with_outcome(stream_table(spark, data_dir, "score_log", files_per_batch))
         .groupBy("model", utc_date(F.col("scored_at")).alias("score_date"))
         .agg(*metrics.confusion_counts(F.col("outcome"), F.col("score") > CAMPAIGN_THRESHOLD))
         .select("*", metrics.accuracy())
     )
-    run_available(days, folder, lambda changed_days, _: table.write(changed_days))
-    return table.read()
+
+    def apply_batch(changed_days: DataFrame, _: int) -> None:
+        # Spark commits its state only if the batch is read, so a replay must not be skipped.
+        table.write(changed_days)
+        table.expire(KEPT_VERSIONS)
+
+    return run_available(days, folder, apply_batch, table)

@@ -19,19 +19,20 @@ def stream_customer_features(
 ) -> DataFrame:
     """Keep each customer's counts, last bet, stake variance and mean gaps current as activity arrives."""
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/customers", keys=["customer_key"])
+    table = StoredTable(spark, f"{folder}/customers", "customer_key", keys=["customer_key"])
 
     def changed_customers(batch: DataFrame) -> DataFrame:
         arrived = _summarise(batch)
         return _merge(arrived, table.rows_for(batch, "customer_key")) if table.version() else arrived
 
     rows = usable_rows(stream_table(spark, data_dir, "activity", files_per_batch))
-    run_available(
+    summaries = run_available(
         rows.select("customer_key", *HISTORY_ORDER, "bet_nb", "bet_amount", "deposit_nb"),
         folder,
         lambda batch, batch_id: write_once(table, batch_id, lambda: changed_customers(batch)),
+        table,
     )
-    return _features(table.read())
+    return _features(summaries)
 
 
 def _summarise(rows: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def _features(summaries: DataFrame) -> DataFrame:
         last_date.alias("last_date"),
         F.col("last_row.bet_nb").alias("last_bet_nb"),
         "total_deposit_nb",
-        F.when(F.col("stakes") > 1, scatter / (F.col("stakes") - 1)).alias("bet_amount_var"),
+        F.when(F.col("stakes") > 1, finite(scatter / (F.col("stakes") - 1))).alias("bet_amount_var"),
         mean_gap(F.col("first_date"), last_date, F.col("transaction_count")).alias("mean_gap_all"),
         mean_recent_gap(F.col("recent_dates")).alias("mean_gap_last3"),
     )

@@ -26,7 +26,7 @@ def stream_churn_spells(
     A late row can join two spells of long ago, so a customer's spells are stored, and replaced, together.
     """
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/spells", keys=["customer_key"])
+    table = StoredTable(spark, f"{folder}/spells", "customer_key", keys=["customer_key"])
 
     def changed_customers(batch: DataFrame) -> DataFrame:
         periods = (
@@ -40,12 +40,13 @@ def stream_churn_spells(
         return _join_periods(periods, inactive_days)
 
     rows = usable_rows(stream_table(spark, data_dir, "activity", files_per_batch))
-    run_available(
+    customers = run_available(
         rows.select("customer_key", "transaction_date"),
         folder,
         lambda batch, batch_id: write_once(table, batch_id, lambda: changed_customers(batch)),
+        table,
     )
-    return _spell_rows(table.read(), inactive_days)
+    return _spell_rows(customers, inactive_days)
 
 
 def _join_periods(periods: DataFrame, inactive_days: int) -> DataFrame:

@@ -91,6 +91,18 @@ def auc(labels, scores):
     return (ranks[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())
 
 
+def idle_auc(predictions, data_dir, table):
+    """How well predictions, one for each of a table's customers, rank those idle for over 90 days first."""
+    idle = run_sql(
+        data_dir,
+        f"""SELECT customer_key, max(max(transaction_date)) OVER () - max(transaction_date) > 90 AS is_idle
+            FROM {table} WHERE customer_key IS NOT NULL AND transaction_date IS NOT NULL GROUP BY customer_key""",
+    ).to_pandas()
+    both = idle.merge(predictions, validate="1:1")
+    assert len(both) == len(idle) == len(predictions) and both.is_churner.equals(both.p_churn > 0.46)
+    return auc(both.is_idle, both.p_churn)
+
+
 def planted_customers(count):
     """Keys, feature values and labels. Customers churn when the signal is high, but a tenth do the opposite."""
     draw = np.random.default_rng(11)

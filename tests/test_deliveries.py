@@ -2,9 +2,9 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from ebbline.operators import deliveries
 from ebbline.operators.deliveries import StoredHistory
 from ebbline.plans import intake, intake_sql
+from ebbline.sources import stored_table
 from ebbline.sources.tables import read_table
 from ebbline.sources.versions import VersionedFolder
 from tests.support import assert_same_rows, run_sql, write_table
@@ -25,9 +25,9 @@ def stop(*_):
     raise InterruptedError
 
 
-@pytest.mark.parametrize("rewrite_bytes", [0, 2**30])
-def test_deliveries_may_stop_repeat_and_come_in_any_order(spark, messy_dir, tmp_path, monkeypatch, rewrite_bytes):
-    monkeypatch.setattr(deliveries, "HISTORY_REWRITE_BYTES", rewrite_bytes)
+@pytest.mark.parametrize("partition_bytes", [30_000, 2**30])
+def test_deliveries_may_stop_repeat_and_come_in_any_order(spark, messy_dir, tmp_path, monkeypatch, partition_bytes):
+    monkeypatch.setattr(stored_table, "PARTITION_BYTES", partition_bytes)
     activity, feed = (read_table(spark, messy_dir, name) for name in ("activity", "activity_feed"))
     history = StoredHistory(spark, tmp_path)
     history.create_if_absent(activity)
@@ -68,3 +68,10 @@ def test_the_status_follows_one_delivery_after_another(spark, tmp_path):
         (30, 1, JUNE, False, None),
         (40, 1, MARCH, True, True),
     ]
+
+
+def test_after_an_empty_feed_everyone_was_what_they_are(spark, tmp_path):
+    write_table(tmp_path, "activity", rows((1, 10, JANUARY), (2, 20, JUNE)))
+    write_table(tmp_path, "activity_feed", [])
+    status = intake.refresh_churn_status(spark, tmp_path, tmp_path / "stored")
+    assert sorted(status.collect()) == [(10, 1, JANUARY, True, True), (20, 1, JUNE, False, False)]

@@ -1,17 +1,22 @@
 """Streams give the batch result however rows are divided, and wherever a run is stopped."""
 
 from contextlib import contextmanager
+from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbline.errors import NotFittedError
 from ebbline.models.classifiers import ChurnModel
+from ebbline.plans import features
+from ebbline.sources import stored_table
+from ebbline.sources.scratch import shared_folder
 from ebbline.sources.tables import read_table, stream_table
 from ebbline.sources.versions import VersionedFolder
 from ebbline.streaming import feed, quality, results_sql, running_features, scoring, spells
-from tests.support import assert_same_rows, messy_activity, run_sql, write_table
+from tests.support import assert_same_rows, idle_auc, messy_activity, run_sql, write_table
 
 
 @contextmanager
@@ -59,7 +64,8 @@ def test_days_are_utc_in_any_session(spark, messy_dir, session_settings):
     assert_same_rows(result.toArrow(), run_sql(messy_dir, results_sql.DAILY_SCORE_QUALITY))
 
 
-def test_streamed_predictions_equal_those_of_the_whole_history(spark, messy_dir, tmp_path):
+def test_streamed_predictions_equal_those_of_the_whole_history(spark, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "PARTITION_BYTES", 8000)
     # The model, two tables for the first batch, and then only the history of the second.
     with stopping_after(4):
         scoring.stream_churn_scoring(spark, messy_dir, tmp_path, files_per_batch=2)
@@ -68,6 +74,44 @@ def test_streamed_predictions_equal_those_of_the_whole_history(spark, messy_dir,
     assert_same_rows(streamed.toArrow(), at_once.toArrow())
 
 
+def test_streamed_predictions_rank_idle_customers_first_and_are_none_without_input(spark, data_dir, tmp_path):
+    streamed = scoring.stream_churn_scoring(spark, data_dir, tmp_path)
+    assert idle_auc(streamed.toPandas(), data_dir, "scoring_activity") >= 0.75
+
+    (tmp_path / "scoring_activity.parquet").mkdir()
+    nothing = stream_table(spark, tmp_path, "scoring_activity", None)
+    unscored = scoring.score_stream(nothing, tmp_path / "state", tmp_path / "other")
+    assert (unscored.dtypes, unscored.collect()) == (streamed.dtypes, [])
+
+
+@pytest.mark.parametrize(
+    ("job", "statement", "table"),
+    [
+        pytest.param(feed.stream_feed_upsert, results_sql.CURRENT_FEED_ROWS, "activity_feed", id="feed"),
+        pytest.param(running_features.stream_customer_features, results_sql.RUNNING_FEATURES, "activity", id="totals"),
+        pytest.param(spells.stream_churn_spells, results_sql.CHURN_SPELLS, "activity", id="spells"),
+        pytest.param(quality.stream_score_quality, results_sql.DAILY_SCORE_QUALITY, "score_log", id="quality"),
+    ],
+)
+def test_a_stream_starts_empty_and_leaves_no_scratch(spark, messy_dir, tmp_path, job, statement, table):
+    (arrivals := tmp_path / f"{table}.parquet").mkdir()
+    expected = run_sql(messy_dir, statement)
+    assert_same_rows(job(spark, tmp_path, tmp_path / "stream").toArrow(), expected[:0])
+
+    for file in Path(messy_dir, arrivals.name).iterdir():
+        (arrivals / file.name).write_bytes(file.read_bytes())
+    scratch = set(Path(shared_folder(spark)).iterdir())
+    assert_same_rows(job(spark, tmp_path, tmp_path / "stream").toArrow(), expected)
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
+
+
+def test_batch_and_stream_agree_on_a_variance_beyond_a_double(spark, tmp_path):
+    row = {"customer_key": 1, "transaction_date": date(2019, 1, 1)}
+    write_table(tmp_path, "activity", [row | {"row_id": sign, "bet_amount": sign * 1e200} for sign in (-1, 1)])
+    for job in (features.activity_variances, running_features.stream_customer_features):
+        assert [row.bet_amount_var for row in job(spark, tmp_path).collect()] == [None]
+
+
 def test_scoring_does_not_start_without_a_model(spark, messy_dir, tmp_path):
     with pytest.raises(NotFittedError):
         scoring.score_stream(stream_table(spark, messy_dir, "scoring_activity", None), tmp_path, tmp_path / "out")
