@@ -18,10 +18,21 @@ from ebbline.operators.gaps import HISTORY_ORDER, keep_recent, mean_gap, mean_re
 from ebbline.operators.history import split_heavy_customers
 from ebbline.operators.quantiles import exact_quantiles
 from ebbline.schema import CATEGORIES, NUMERIC_FEATURES
+from ebbline.sources.scratch import materialise
 
 DAYS_PER_YEAR = 365.4
 VARYING_MEASURES = ("deposit_nb", "bet_amount", "bet_nb", "net_revenue")
 MEDIAN_SOURCES = {"age": "age_days", "median_bet_amount": "bet_amount", "median_deposit_nb": "deposit_nb"}
+# The column that a feature needs besides the customer and the order of their rows.
+SOURCES = {
+    **MEDIAN_SOURCES,
+    **{category: category for category in CATEGORIES},
+    **{f"{measure}_var": measure for measure in VARYING_MEASURES},
+    "last_bet_nb": "bet_nb",
+    "total_deposit_nb": "deposit_nb",
+    "mean_deposit_nb": "deposit_nb",
+    "tenure_days": "registration_date",
+}
 MODEL_INPUTS = (*CATEGORIES, *NUMERIC_FEATURES, "last_date")
 
 
@@ -37,7 +48,8 @@ def summarise_customers(history: DataFrame, as_of: date, features: Sequence[str]
             "net_revenue": finite(F.col("net_revenue")),
         }
     )
-    aggregates = [column.alias(name) for name, column in _aggregates(as_of).items()]
+    unwanted = SOURCES.keys() - set(features)
+    aggregates = [column.alias(name) for name, column in _aggregates(as_of).items() if name not in unwanted]
     medians = {f"median_{source}": source for name, source in MEDIAN_SOURCES.items() if name in features}
     if not medians and "mean_gap_last3" not in features:
         return rows.groupBy("customer_key").agg(*aggregates).select("customer_key", *features)
@@ -45,7 +57,10 @@ def summarise_customers(history: DataFrame, as_of: date, features: Sequence[str]
     split = split_heavy_customers(rows)
     summary = _summarise_ordinary(split.ordinary, aggregates, medians)
     if split.heavy is not None:
-        summary = summary.unionByName(_summarise_heavy(split.heavy, aggregates, medians))
+        # Their medians take several passes, so their rows are copied out of the history once.
+        needed = sorted({SOURCES[name] for name in features if name in SOURCES})
+        heavy = materialise(split.heavy.select("customer_key", *HISTORY_ORDER, *needed))
+        summary = summary.unionByName(_summarise_heavy(heavy, aggregates, medians))
     derived = {
         "age": F.bround(F.col("median_age_days") / DAYS_PER_YEAR).cast("int").alias("age"),
         "mean_gap_last3": mean_recent_gap(F.col("recent_dates")).alias("mean_gap_last3"),
@@ -94,7 +109,7 @@ def _summarise_heavy(rows: DataFrame, aggregates: list[Column], medians: dict[st
     if not medians:
         return summary
     sources = F.array(*(F.col(source).cast("double") for source in medians.values()))
-    values = rows.select("customer_key", F.posexplode(sources).alias("measure", "value"))
+    values = rows.select("customer_key", "row_id", F.posexplode(sources).alias("measure", "value"))
     halves = exact_quantiles(values, ["customer_key", "measure"], "value", parts=2)
     middles = [
         F.max(F.when(F.col("measure") == place, F.col("quantiles")[1])).alias(name)

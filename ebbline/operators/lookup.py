@@ -17,7 +17,8 @@ def lookup(
     """Join ``rows`` to a table of measured size without gathering one key's rows in one task.
 
     A small table is broadcast. A larger one is repeated once per salt, and each key's rows are spread
-    over the salts. ``how`` must be a join that keeps no unmatched rows of the table.
+    over the salts by a hash of all their columns, so they should carry one that tells them apart.
+    ``how`` must be a join that keeps no unmatched rows of the table.
     """
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)

@@ -32,11 +32,12 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, parts: in
 
     Returns the keys, which must not be null, ``n_values`` and ``quantiles``: an array of ``parts + 1``
     linearly interpolated values from the minimum to the maximum. Groups without values are absent.
+    Other columns, such as a row id, serve to spread equal values over the tasks if a join has to be salted.
     """
     positions = f"transform(sequence(0, {parts}), k -> (n_values - 1) * k / {parts})"
     is_wanted = f"exists({positions}, position -> position > below - 1 AND position < below + inside)"
     values = (
-        rows.selectExpr(*keys, f"double({column}) AS value")
+        rows.selectExpr(*keys, f"double({column}) AS value", "hash(*) AS origin")
         .where("abs(value) < double('infinity')")
         .withColumn("band", F.expr(_BAND))
     )

@@ -42,6 +42,8 @@ def test_a_pooled_account_stays_out_of_the_shuffle_by_customer(spark, messy_dir,
     split = history.split_heavy_customers(features.training_history(spark, messy_dir))
     assert split.heavy.select("customer_key").distinct().collect() == [(POOLED_ACCOUNT,)]
     assert f"Not(EqualTo(customer_key,{POOLED_ACCOUNT}))" in plan_of(split.ordinary)
+    summary = summarise_customers(features.training_history(spark, messy_dir), DEFAULT_RULES.as_of)
+    assert plan_of(summary).count("LessThan(transaction_date,2019-06-27)") == 1
     overview = features.churn_overview(spark, messy_dir)
     assert_same_rows(overview.toArrow(), run_sql(messy_dir, features_sql.CHURN_OVERVIEW))
 
@@ -51,7 +53,8 @@ def test_histories_are_picked_whole_with_or_without_the_pooled_account(spark, me
     monkeypatch.setattr(history, "HEAVY_ROWS", 100)
     rows = features.training_history(spark, messy_dir).select("customer_key", "row_id")
     expected = rows.where(f"customer_key IN ({wanted})")
-    assert_same_rows(history.rows_of_customers(rows, expected).toArrow(), expected.toArrow())
+    sizes = expected.groupBy("customer_key").count()
+    assert_same_rows(history.rows_of_customers(rows, sizes).toArrow(), expected.toArrow())
 
 
 def test_recent_dates_are_cut_down_before_the_shuffle(spark, messy_dir, plan_of):
