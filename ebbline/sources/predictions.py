@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ebbline.sources.paths import SharedPath
 
 PREDICTIONS_FOLDER = "predictions"
+EARLIER_FOLDER = "_earlier"
 PREDICTIONS_SCHEMA = "customer_key bigint, is_churner boolean"
 
 
@@ -17,19 +18,25 @@ def deliver_predictions(predictions: DataFrame, output_dir: str) -> None:
     """Replace ``output_dir/predictions`` with files headed ``customer_key;is_churner``.
 
     The files are written aside and moved into place when complete, so the folder never mixes two runs.
-    The earlier delivery is kept under ``output_dir/_earlier``.
+    Just before that, the earlier delivery is moved to the next number under ``output_dir/_earlier``.
     """
     root = SharedPath(predictions.sparkSession, output_dir)
-    run = uuid4().hex
-    draft, current = root / f"_draft-{run}", root / PREDICTIONS_FOLDER
+    draft, current, earlier = root / f"_draft-{uuid4().hex}", root / PREDICTIONS_FOLDER, root / EARLIER_FOLDER
     flags = predictions.select("customer_key", F.initcap(F.col("is_churner").cast("string")).alias("is_churner"))
     flags.write.csv(draft.location, sep=";", header=True)
     if current.exists():
-        current.rename(root / f"_earlier/{run}")
+        current.rename(earlier / f"{max(_numbers(earlier), default=0) + 1}")
     draft.rename(current)
 
 
 def read_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current delivery, with its types."""
-    folder = f"{output_dir}/{PREDICTIONS_FOLDER}"
-    return spark.read.csv(folder, PREDICTIONS_SCHEMA, sep=";", header=True, mode="FAILFAST")
+    """The current delivery, with its types. After a stop between the two moves, that is the last earlier one."""
+    root = SharedPath(spark, output_dir)
+    folder, earlier = root / PREDICTIONS_FOLDER, root / EARLIER_FOLDER
+    if not folder.exists() and (numbers := _numbers(earlier)):
+        folder = earlier / f"{max(numbers)}"
+    return spark.read.csv(folder.location, PREDICTIONS_SCHEMA, sep=";", header=True, mode="FAILFAST")
+
+
+def _numbers(earlier: SharedPath) -> list[int]:
+    return [int(name) for name in earlier.subfolders() if name.isdecimal()]

@@ -1,6 +1,7 @@
 """Outputs are replaced whole, survive a stop, and never destroy what was there."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from ebbline.errors import NotFittedError
 from ebbline.session import small_table
 from ebbline.sources import stored_table
+from ebbline.sources.paths import SharedPath
 from ebbline.sources.predictions import deliver_predictions, read_predictions
 from ebbline.sources.reports import read_report_table, write_report
-from ebbline.sources.scratch import materialise, shared_folder
+from ebbline.sources.scratch import broadcast, checkpoint, materialise, scratch_scope, shared_folder
 from ebbline.sources.snapshot_table import read_snapshots, replace_snapshots
 from ebbline.sources.state import current_state, new_state
 from ebbline.sources.stored_table import StoredTable
@@ -54,7 +56,7 @@ def test_half_saved_state_is_never_current(spark, tmp_path):
 def test_upserts_and_deletes_survive_both_kinds_of_compaction(spark, tmp_path, monkeypatch, rewrite_share):
     monkeypatch.setattr(stored_table, "MAX_CHANGE_PARTS", 2)
     monkeypatch.setattr(stored_table, "REWRITE_SHARE", rewrite_share)
-    table, expected = StoredTable(spark, tmp_path, keys=["id"]), {}
+    table, expected = StoredTable(spark, tmp_path, "id", keys=["id"]), {}
     for change in [{1: "a", 2: "a", 3: "a"}, {2: "b", 4: "b"}, {1: None, 2: "c"}, {4: None, 5: "d"}, {4: "e"}]:
         table.write(pairs(spark, change), deleted=F.isnull("value"))
         expected = {key: value for key, value in (expected | change).items() if value}
@@ -63,8 +65,45 @@ def test_upserts_and_deletes_survive_both_kinds_of_compaction(spark, tmp_path, m
     assert sorted(row.id for row in table.written_since(3).collect()) == [4, 4, 5]
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_other_partitions(spark, tmp_path, monkeypatch):
+    def numbered(start, end, salt):
+        return spark.range(start, end).select("id", F.sha2(F.concat("id", F.lit(salt)), 512).alias("value"))
+
+    monkeypatch.setattr(stored_table, "PARTITION_BYTES", 300_000)
+    table = StoredTable(spark, tmp_path, "id", keys=["id"])
+    table.write(numbered(0, 10_000, "old"))
+    before, batch = set(table.read().inputFiles()), numbered(5_000, 5_005, "new")
+    touched = set(table.rows_for(batch, "id").inputFiles())
+    assert len(before) >= 8 and len(touched) == 1 and table.rows_for(batch, "id").count() == 5
+
+    table.write(batch)
+    assert len(set(table.read().inputFiles()) - before) == 1 and before < set(table.read().inputFiles())
+    table.write(numbered(4_800, 5_200, "new"))
+    assert before - set(table.read().inputFiles()) == touched
+
+    # New keys go to the last partition, which is then split.
+    before = set(table.read().inputFiles())
+    table.write(numbered(10_000, 15_000, "new"))
+    after = set(table.read().inputFiles())
+    assert len(before - after) == 1 and len(after - before) > 3
+    expected = dict(numbered(0, 10_000, "old").union(numbered(4_800, 5_200, "new")).collect())
+    assert dict(table.read().collect()) == expected | dict(numbered(10_000, 15_000, "new").collect())
+
+
+def test_a_run_expires_its_own_replaced_parts_and_only_lists_those_of_others(spark, tmp_path):
+    StoredTable(spark, tmp_path, "id", keys=["id"]).write(pairs(spark, {1: "earlier run"}))
+    (earlier,) = map(str, tmp_path.glob("part-*/range=*"))
+    table = StoredTable(spark, tmp_path, "id", keys=["id"])
+    for value in "abc":
+        table.write(pairs(spark, {1: value}))
+    assert len(table.replaced_parts(keep_versions=2)) > 1
+    table.expire(keep_versions=2)
+    assert table.replaced_parts(keep_versions=2) == [earlier]
+    assert [table.read(version).collect() for version in (1, 3, 4)] == [[(1, "earlier run")], [(1, "b")], [(1, "c")]]
+
+
 def test_empty_and_stopped_writes_leave_a_table_as_it_was(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, keys=["id"])
+    table = StoredTable(spark, tmp_path, "id", keys=["id"])
     table.write(pairs(spark, {1: "a"}))
     table.write(pairs(spark, {}))
     with pytest.raises(PySparkException):
@@ -90,6 +129,25 @@ def test_predictions_replace_the_earlier_delivery_and_nothing_else(spark, tmp_pa
     assert (output / "notes.txt").exists()
 
 
+def test_a_stop_between_the_two_moves_leaves_the_last_delivery_readable(spark, tmp_path, monkeypatch):
+    def deliver(key):
+        deliver_predictions(small_table(spark, [(key, True)], "customer_key bigint, is_churner boolean"), tmp_path)
+
+    def stop_before_publishing(path, target, rename=SharedPath.rename):
+        if target.location.endswith("predictions"):
+            raise InterruptedError
+        rename(path, target)
+
+    deliver(1)
+    deliver(2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "rename", stop_before_publishing)
+        deliver(3)
+    assert read_predictions(spark, tmp_path).collect() == [(2, True)]
+    deliver(4)
+    assert read_predictions(spark, tmp_path).collect() == [(4, True)]
+
+
 def test_redoing_a_cutoff_replaces_only_its_snapshot(spark, tmp_path):
     april, may, june = (date(2019, month, 27) for month in (4, 5, 6))
     columns = "cutoff date, customer_key bigint"
@@ -110,6 +168,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_what_was_made_in_it_and_nothing_else(spark):
+    kept = materialise(spark.range(3))
+    before = set(Path(shared_folder(spark)).rglob("*"))
+    with scratch_scope():
+        assert materialise(checkpoint(kept)).count() == 3
+        shared = broadcast(spark, [1, 2, 3])
+    assert set(Path(shared_folder(spark)).rglob("*")) == before and not shared._jbroadcast.isValid()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
