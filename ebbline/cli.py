@@ -1,4 +1,4 @@
-"""The command line: ``python -m ebbline train | predict | ingest | tune | evaluate``."""
+"""The command line: ``python -m ebbline train | retrain | predict | explain | ingest | tune | evaluate``."""
 
 from __future__ import annotations
 
@@ -9,104 +9,118 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from ebbline.errors import DataCheckError, SchemaError
+from ebbline.models.classifiers import ChurnModel
 from ebbline.models.selection import SEARCH_TRIALS
 from ebbline.models.settings import DEFAULT_MODEL, PRODUCTION_MODELS
 from ebbline.operators.sampling import SEED
 from ebbline.plans.lifecycle import predict, train
-from ebbline.plans.study import evaluate_models
-from ebbline.plans.tuning import tune_models
-from ebbline.rules import CAMPAIGN_THRESHOLD, CUTOFF, INACTIVE_DAYS, ChurnRules, parse_day_first
+from ebbline.plans.promotion import retrain
+from ebbline.plans.study import evaluate
+from ebbline.plans.tuning import tune
+from ebbline.rules import CAMPAIGN_THRESHOLD, CUTOFF, DEFAULT_RULES, ChurnRules, parse_day_first
 from ebbline.session import build_session
-from ebbline.sources.ingestion import ingest
+from ebbline.sources.ingestion import FORMATS, Reading, ingest, read_activity
+from ebbline.sources.reports import read_report_table, write_report
 
-INPUT_HELP = "a Parquet table of activity, or a file or folder of ';'-separated files"
+INPUT_HELP = "a Parquet table, or a file or folder of ';'-separated files"
 HEADER_HELP = "read COLUMN from the field that the files call NAME; may be repeated"
+RULE_OPTIONS = {
+    "inactive_days": "a customer has churned after more silent days than this",
+    "rare_customers": "merge category levels of at most this many customers",
+    "max_indicators": "refuse more 0/1 columns than this",
+    "max_examples": "fit classifiers on at most this many random customers",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ebbline").setLevel(logging.INFO)
-    commands = {"train": _train, "predict": _predict, "ingest": _ingest, "tune": _tune, "evaluate": _evaluate}
     try:
-        commands[options.command](build_session(options.master), options)
+        options.run(build_session(options.master), options)
     except (FileNotFoundError, SchemaError, DataCheckError) as error:
         raise SystemExit(f"ebbline {options.command}: {error}") from error
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    train(
-        spark,
-        options.input,
-        options.model,
-        options.state,
-        rules=_rules(options),
-        forward=options.forward,
-        sample_size=options.sample,
-        spellings=dict(options.header),
-    )
+    settings = {"rules": _rules(options), "forward": options.forward, "reading": _reading(options)}
+    train(spark, options.input, options.model, options.state, **settings)
+
+
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
+    activity = read_activity(spark, options.input, options.state, _reading(options))
+    retrain(activity, options.state, options.model, _rules(options))
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
-    predict(
-        spark,
-        options.input,
-        options.state,
-        options.output,
-        threshold=options.threshold,
-        as_of=options.as_of,
-        sample_size=options.sample,
-        spellings=dict(options.header),
-    )
+    settings = {"threshold": options.threshold, "as_of": options.as_of, "version": options.version}
+    predict(spark, options.input, options.state, options.output, reading=_reading(options), **settings)
+
+
+def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
+    model = ChurnModel.load(spark, options.state, options.version)
+    activity = read_activity(spark, options.input, options.output, _reading(options))
+    write_report(spark, options.output, {"contributions": model.explain(activity, options.as_of)})
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    ingest(spark, options.input, options.output, dict(options.header)).rejected.groupBy("reason").count().show()
+    load = ingest(spark, options.input, options.output, Reading(options.format, dict(options.header)))
+    load.rejected.groupBy("reason").count().show()
 
 
 def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
-    tune_models(spark, options.data, options.output, options.trials, options.seed, _rules(options)).show()
+    tune(spark, options.input, options.output, options.trials, options.seed, _rules(options), _reading(options)).show()
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
-    evaluate_models(spark, options.data, options.output, rules=_rules(options)).show()
+    evaluate(spark, options.input, options.output, rules=_rules(options), reading=_reading(options))
+    read_report_table(spark, options.output, "accuracy").show()
 
 
 def _rules(options: argparse.Namespace) -> ChurnRules:
-    return ChurnRules(options.cutoff, options.inactive_days)
+    return ChurnRules(options.cutoff, **{name: getattr(options, name) for name in RULE_OPTIONS})
+
+
+def _reading(options: argparse.Namespace) -> Reading:
+    return Reading(options.format, dict(options.header), options.sample, options.seed)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ebbline", description="Customer churn models on Apache Spark.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
-    training = commands.add_parser("train", help="fit a model and save it")
-    prediction = commands.add_parser("predict", help="flag churners with a saved model")
-    ingestion = commands.add_parser("ingest", help="load raw files into a typed table")
-    tuning = commands.add_parser("tune", help="compare families, eliminate features and search settings")
-    evaluation = commands.add_parser("evaluate", help="test the tuned models on held-out customers")
-
-    ingestion.add_argument("--input", required=True, help="a file or folder of ';'-separated files")
-    for command in (training, prediction):
-        command.add_argument("--input", required=True, help=INPUT_HELP)
-        command.add_argument("--state", required=True, help="the folder of the saved model")
-        command.add_argument("--sample", type=int, metavar="ROWS", help="use only this many random rows")
-    for command in (training, prediction, ingestion):
-        command.add_argument(
-            "--header", nargs=2, action="append", default=[], metavar=("COLUMN", "NAME"), help=HEADER_HELP
-        )
-    for command in (tuning, evaluation):
-        command.add_argument("--data", required=True, help="the folder that holds activity.parquet")
-    for command in (prediction, ingestion, tuning, evaluation):
-        command.add_argument("--output", required=True, help="the folder to write to")
-    for command in (training, tuning, evaluation):
-        command.add_argument("--cutoff", type=parse_day_first, default=CUTOFF, help="day first; %(default)s")
-        command.add_argument("--inactive-days", type=int, default=INACTIVE_DAYS, help="default %(default)s")
-
-    training.add_argument("--model", choices=PRODUCTION_MODELS, default=DEFAULT_MODEL, help="default %(default)s")
-    training.add_argument("--forward", action="store_true", help="learn who stays away after the cutoff")
-    prediction.add_argument("--threshold", type=float, default=CAMPAIGN_THRESHOLD, help="default %(default)s")
-    prediction.add_argument("--as-of", type=parse_day_first, help="the day for age and tenure, day first")
-    tuning.add_argument("--trials", type=int, default=SEARCH_TRIALS, help="default %(default)s")
-    tuning.add_argument("--seed", type=int, default=SEED, help="default %(default)s")
+    for name, run, purpose in [
+        ("train", _train, "fit a model and put it in service"),
+        ("retrain", _retrain, "fit a new version, and put it in service if it is better"),
+        ("predict", _predict, "flag churners with a saved model"),
+        ("explain", _explain, "tell how each feature moves each customer's probability"),
+        ("ingest", _ingest, "load raw files into a typed table"),
+        ("tune", _tune, "compare families, eliminate features and search settings"),
+        ("evaluate", _evaluate, "test the tuned models on held-out customers"),
+    ]:
+        commands.add_parser(name, help=purpose).set_defaults(run=run)
+
+    def option(names: set[str], flag: str, purpose: str, **details) -> None:
+        shown = f"{purpose} (default %(default)s)" if details.get("default") else purpose
+        for name in names:
+            commands.choices[name].add_argument(flag, help=shown, **details)
+
+    every, saving, applying = set(commands.choices), {"train", "retrain"}, {"predict", "explain"}
+    fitting = saving | {"tune", "evaluate"}
+    option(every, "--input", INPUT_HELP, required=True)
+    option(saving | applying, "--state", "the folder of the saved model", required=True)
+    option(every - saving, "--output", "the folder to write to", required=True)
+    option(every, "--format", "by default that of the first data file", choices=FORMATS)
+    option(every, "--header", HEADER_HELP, nargs=2, action="append", default=[], metavar=("COLUMN", "NAME"))
+    option(fitting | applying, "--sample", "use only this many random rows", type=int, metavar="ROWS")
+    option(fitting | applying, "--seed", "for the row sample and the search", type=int, default=SEED)
+    option(fitting, "--cutoff", "where history ends, day first", type=parse_day_first, default=CUTOFF)
+    for name, purpose in RULE_OPTIONS.items():
+        option(fitting, f"--{name.replace('_', '-')}", purpose, type=int, default=getattr(DEFAULT_RULES, name))
+    option(saving, "--model", "the classifier", choices=PRODUCTION_MODELS, default=DEFAULT_MODEL)
+    option({"train"}, "--forward", "learn who stays away after the cutoff", action="store_true")
+    option(applying, "--version", "a saved version other than the one in service", type=int)
+    option(applying, "--as-of", "the day for age and tenure, day first", type=parse_day_first)
+    option({"predict"}, "--threshold", "flag above this probability", type=float, default=CAMPAIGN_THRESHOLD)
+    option({"tune"}, "--trials", "settings to try", type=int, default=SEARCH_TRIALS)
     return parser

@@ -1,85 +1,38 @@
-"""Gradient-boosted trees, fitted and applied by MLlib."""
+"""Stochastic gradient boosting on the log loss (Friedman, 2001 and 2002)."""
 
 from __future__ import annotations
 
-import logging
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+import numpy as np
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from ebbline.models import nodes
 
-from ebbline.functions.vectors import pick
-from ebbline.models.examples import Candidate, Examples, mllib_vector
-from ebbline.models.settings import BoostedTrees
-from ebbline.sources.paths import SharedPath
-from ebbline.sources.scratch import shared_folder
-from ebbline.sources.state import state_piece
+LEAST_SHARE = 1e-15
+LEAST_CURVATURE = 1e-12
 
-MAX_NODES = 20_000_000
 
-log = logging.getLogger(__name__)
+def boost(
+    recipe: nodes.Recipe, trees: np.ndarray, keys: np.ndarray, labels: np.ndarray, values: np.ndarray
+) -> np.ndarray:
+    """The nodes of a model whose leaves add up to the log-odds of churn.
 
-
-@dataclass(frozen=True)
-class BoostedModel:
-    """Boosted trees over the given positions of the scaled feature vector."""
-
-    features: Sequence[int]
-    trees: GBTClassificationModel
-
-    @classmethod
-    def fit(cls, examples: Examples, candidate: Candidate) -> BoostedModel:
-        settings, features, _ = candidate
-        # Each tree lengthens the lineage of the residuals; MLlib cuts it if a checkpoint folder is set.
-        shared_folder(examples.rows.sparkSession)
-        estimator = GBTClassifier(
-            featuresCol="vector",
-            maxIter=settings.trees,
-            stepSize=settings.learning_rate,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(max(int(settings.feature_share * len(features)), 1)),
-            minInstancesPerNode=settings.min_leaf,
-            maxDepth=affordable_depth(settings, examples.size),
-            seed=settings.seed,
-        )
-        label = F.col("has_churned").cast("double").alias("label")
-        return cls(features, estimator.fit(examples.training_rows(candidate).select(_vector(features), label)))
-
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        scored = self.trees.transform(rows.select("*", _vector(self.features)))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(output))
-
-    def importances(self) -> list[float]:
-        return self.trees.featureImportances.toArray().tolist()
-
-    def write(self, folder: SharedPath) -> None:
-        self.trees.save((folder / "trees").location)
-        (folder / "features.json").write_json(self.features)
-
-    @classmethod
-    def read(cls, folder: SharedPath) -> BoostedModel:
-        trees = GBTClassificationModel.load(state_piece(folder, "trees").location)
-        return cls(state_piece(folder, "features.json").read_json(), trees)
-
-
-def affordable_depth(settings: BoostedTrees, customers: int) -> int:
-    """The depth asked for, unless the model could then outgrow ``MAX_NODES``.
-
-    MLlib holds the whole model in one process and sends it to every executor, and the size of a tree
-    without a depth limit is proportional to the customers.
+    It starts from the log-odds of the base rate, which is stored as one more tree of a single leaf. Each tree is
+    fitted to the residuals of its share of the customers. A leaf takes one Newton step, times the learning rate.
     """
-    leaves = min(customers * settings.row_share / settings.min_leaf, 2**settings.max_depth)
-    if 2 * leaves * settings.trees <= MAX_NODES:
-        return settings.max_depth
-    depth = int(math.log2(MAX_NODES / settings.trees)) - 1
-    log.warning("Boosted trees stop at depth %d, so that the model stays within %d nodes", depth, MAX_NODES)
-    return depth
-
-
-def _vector(features: Sequence[int]) -> Column:
-    """Single precision keeps the last bits of a variance, which follow the row order, from moving a cut."""
-    return mllib_vector(pick("features", features).cast("array<float>"), len(features))
+    settings, everyone = recipe.settings, np.arange(len(keys))
+    base_rate = np.clip(labels.mean(), LEAST_SHARE, 1 - LEAST_SHARE)
+    start = nodes.on_grid(np.log(base_rate / (1 - base_rate)))
+    model = [np.array([(len(trees) * nodes.PLACES + 1, nodes.LEAF, 0, len(keys), start, 0)], nodes.NODE)]
+    log_odds, size = np.full(len(keys), start), max(int(settings.row_share * len(keys)), 1)
+    for tree in trees[:, None]:
+        drawn = np.sort(np.argpartition(recipe.uniform("rows", keys, tree)[:, 0], size - 1)[:size])
+        predicted = (1 + np.tanh(log_odds[drawn] / 2)) / 2
+        residuals = labels[drawn] - predicted
+        tallies = nodes.residual_tallies(residuals)
+        grown = nodes.grow(recipe, tree, values.take(drawn, axis=1), tallies, np.array([size]))
+        leaves = nodes.Paths(grown).descend(values, np.zeros_like(everyone), everyone)
+        slope = np.bincount(leaves[drawn], residuals, len(grown))
+        curvature = np.bincount(leaves[drawn], predicted * (1 - predicted), len(grown))
+        grown["value"] = nodes.on_grid(settings.learning_rate * slope / np.maximum(curvature, LEAST_CURVATURE))
+        log_odds += grown["value"][leaves]
+        model.append(grown)
+    return np.concatenate(model)

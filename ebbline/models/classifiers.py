@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.errors import NotFittedError
-from ebbline.models.boosting import BoostedModel
+from ebbline.functions.vectors import texts
 from ebbline.models.examples import Candidate, Examples, cached_examples
-from ebbline.models.forest import ForestModel
 from ebbline.models.logistic import LogisticModel
-from ebbline.models.settings import Settings, settings_from
+from ebbline.models.settings import Forest, Settings, settings_from
+from ebbline.models.trees import TreeModel
 from ebbline.operators.matrix import Matrix, build_scoring_matrix
 from ebbline.operators.preprocessing import Preprocessing
 from ebbline.rules import CAMPAIGN_THRESHOLD
 from ebbline.session import run_together
 from ebbline.sources.paths import SharedPath
-from ebbline.sources.state import current_state, new_state, state_piece
+from ebbline.sources.state import current_state, new_state, state_piece, state_record
 
-CLASSIFIERS = {"lr": LogisticModel, "gb": BoostedModel, "rf": ForestModel, "etf": ForestModel}
+CLASSIFIERS = {"lr": LogisticModel, "gb": TreeModel, "rf": TreeModel, "etf": TreeModel}
 
 
 class Classifier(Protocol):
@@ -64,17 +64,31 @@ class ChurnModel:
         matrix = build_scoring_matrix(activity, self.preprocessing, as_of)
         return flag_churners(self.score(matrix, "transaction_count", "last_date"), threshold)
 
-    def save(self, spark: SparkSession, state_dir: str) -> None:
-        """Replace the state in a folder, whole or not at all."""
-        with new_state(spark, state_dir) as folder:
+    def explain(self, activity: DataFrame, as_of: date | None = None) -> DataFrame:
+        """For a forest, how much each feature moves each customer's probability away from the baseline."""
+        if not isinstance(self.settings, Forest):
+            raise ValueError(f"only forests explain their probabilities, and this model is {self.settings.family}")
+        matrix = build_scoring_matrix(activity, self.preprocessing, as_of).select("customer_key", "features")
+        by_feature = F.arrays_zip(texts(self.preprocessing.feature_names), "features", "contributions")
+        return self.classifier.explain(matrix).select(
+            "customer_key",
+            F.inline(by_feature).alias("feature", "feature_value", "contribution"),
+            "baseline",
+            F.col("probability").alias("p_churn"),
+        )
+
+    def save(self, spark: SparkSession, state_dir: str, serve: bool = True) -> int:
+        """Add the model to a folder, whole or not at all, and by default put it in service. Returns its version."""
+        with new_state(spark, state_dir, serve) as folder:
             (folder / "classifier/settings.json").write_json(self.settings.described())
             writes = [partial(self.preprocessing.write, folder), partial(self.classifier.write, folder / "classifier")]
             run_together(spark, writes)
+        return len(state_record(spark, state_dir)["versions"])
 
     @classmethod
-    def load(cls, spark: SparkSession, state_dir: str) -> ChurnModel:
-        """Read a saved model. Raises ``NotFittedError`` if any piece is missing."""
-        folder = current_state(spark, state_dir)
+    def load(cls, spark: SparkSession, state_dir: str, version: int | None = None) -> ChurnModel:
+        """Read a saved model, by default the one in service. Raises ``NotFittedError`` if any piece is missing."""
+        folder = current_state(spark, state_dir, version)
         classifier = state_piece(folder, "classifier")
         settings = settings_from(state_piece(classifier, "settings.json").read_json())
         return cls(settings, Preprocessing.read(folder), CLASSIFIERS[settings.family].read(classifier))
@@ -82,8 +96,8 @@ class ChurnModel:
 
 def fit_models(matrix: Matrix, models: Mapping[str, Settings]) -> dict[str, ChurnModel]:
     """Fit the named models side by side, on the matrix's customers that are not held out."""
-    preprocessing = matrix.preprocessing
-    with cached_examples(matrix.training_rows, preprocessing.feature_names) as examples:
+    preprocessing, bound = matrix.preprocessing, matrix.preprocessing.rules.max_examples
+    with cached_examples(matrix.training_rows, preprocessing.feature_names, max_examples=bound) as examples:
 
         def fit(settings: Settings) -> ChurnModel:
             classifier = fit_classifier(examples, Candidate(settings, examples.all_features))

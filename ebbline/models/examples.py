@@ -1,30 +1,36 @@
-"""Labelled feature vectors, laid out for repeated fitting."""
+"""Labelled feature vectors, and the bounded sample of them that classifiers are fitted on."""
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.errors import DataCheckError
+from ebbline.functions.scalars import random_draw
 from ebbline.models.settings import Settings
-from ebbline.operators.numeric import array_quantiles
-from ebbline.operators.sampling import SEED, stratified_fold
+from ebbline.operators.sampling import SEED, among_lowest, stratified_fold
+from ebbline.rules import MAX_EXAMPLES
 from ebbline.sources.scratch import cached, checkpoint
 
-QUANTILE_CUTS = 32
 PARTITION_ROWS = 100_000
 SMALL_TABLE_PARTITIONS = 8
 SMALL_PARTITION_ROWS = 4_000
 
+log = logging.getLogger(__name__)
+
 
 class Candidate(NamedTuple):
     """One fit: its settings, the positions of the features it may use, and the fold it must not see."""
@@ -36,12 +42,18 @@ class Candidate(NamedTuple):
 
 @dataclass
 class Examples:
-    """Rows of ``customer_key``, ``has_churned``, ``fold`` and ``features``, with their counts per fold and label."""
+    """Rows of ``customer_key``, ``has_churned``, ``fold`` and ``features``, with their counts per fold and label.
+
+    Fits see ``rows``, the bounded sample. Losses are measured on ``everyone``.
+    """
 
     rows: DataFrame
+    counts: Counter[tuple[int, bool]]
+    everyone: DataFrame
+    everyones_counts: Counter[tuple[int, bool]]
     feature_names: Sequence[str]
     folds: int
-    counts: Counter[tuple[int, bool]]
+    resources: ExitStack
 
     @property
     def size(self) -> int:
@@ -52,10 +64,14 @@ class Examples:
         return tuple(range(len(self.feature_names)))
 
     @cached_property
-    def quantile_cuts(self) -> dict[int, list[float]]:
-        """Per feature, the values at which a random forest may cut. Cutting at the maximum splits nothing."""
-        quantiles = array_quantiles(self.rows, F.col("features"), QUANTILE_CUTS)
-        return {place: cuts[:-1] for place, cuts in quantiles.items()}
+    def shared(self) -> Broadcast:
+        """The sample's keys, labels, folds and ``feature_lines``, at four bytes a value, for tasks that grow trees."""
+        sample = self.rows.withColumn("features", F.col("features").cast("array<float>")).toArrow()
+        *columns, features = sample.sort_by("customer_key").columns
+        arrays = (*(column.to_numpy() for column in columns), feature_lines(features.combine_chunks()))
+        shared = self.rows.sparkSession.sparkContext.broadcast(arrays)
+        self.resources.callback(shared.destroy)
+        return shared
 
     @cached_property
     def deviations(self) -> dict[int, float]:
@@ -77,22 +93,35 @@ class Examples:
 
 @contextmanager
 def cached_examples(
-    matrix: DataFrame, feature_names: Sequence[str], folds: int = 1, seed: int = SEED
+    matrix: DataFrame, feature_names: Sequence[str], folds: int = 1, seed: int = SEED, max_examples: int = MAX_EXAMPLES
 ) -> Iterator[Examples]:
-    """Keep matrix rows in memory while models are fitted, in stratified folds if asked.
+    """Keep at most ``max_examples`` matrix rows, drawn by a seeded hash, in memory while models are fitted.
 
-    MLlib's subsampling follows the layout of the rows, so the layout is made to depend on the customers
-    alone. The same seed then gives the same model on any cluster, and after a lost executor.
+    The sample and its layout depend on the customers alone. The same seed therefore gives the same model on any
+    cluster, and after a lost executor. With several ``folds``, all customers are dealt into stratified ones.
     """
     fold = stratified_fold(matrix, folds, seed) if folds > 1 else F.lit(0)
-    rows = matrix.select("customer_key", "has_churned", fold.alias("fold"), "features")
-    counts = Counter({(f, label): n for f, label, n in rows.groupBy("fold", "has_churned").count().collect()})
-    if counts.total() < folds:
+    sample = everyone = matrix.select("customer_key", "has_churned", fold.alias("fold"), "features")
+    counts = all_counts = _count(everyone)
+    if is_sampled := all_counts.total() > max_examples:
+        log.info("Classifiers are fitted on %d of %d customers", max_examples, all_counts.total())
+        draw = random_draw("customer_key", seed, "examples")
+        sample = everyone.where(among_lowest(matrix, draw, max_examples, all_counts.total()))
+        counts = _count(sample)
+    if len({fold for fold, _ in counts}) < folds:
         raise DataCheckError(f"{counts.total()} customers are too few to train on")
-    laid_out = rows.repartition(_partitions(counts.total()), "customer_key").sortWithinPartitions("customer_key")
-    # Fits run thousands of short tasks. Without the checkpoint, each would carry the whole preprocessing plan.
-    with cached(checkpoint(laid_out)) as kept:
-        yield Examples(kept, feature_names, folds, counts)
+    laid_out = sample.repartition(_partitions(counts.total()), "customer_key").sortWithinPartitions("customer_key")
+    # Fits run many short tasks. Without the checkpoint, each would carry the whole preprocessing plan.
+    with cached(checkpoint(laid_out)) as kept, ExitStack() as resources:
+        yield Examples(kept, counts, everyone if is_sampled else kept, all_counts, feature_names, folds, resources)
+
+
+def feature_lines(vectors: pa.ListArray) -> np.ndarray:
+    """One line per feature and one column per row.
+
+    Single precision keeps the last bits of a variance, which follow the row order, from moving a cut.
+    """
+    return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T, "f4")
 
 
 def mllib_vector(values: Column, width: int) -> Column:
@@ -100,6 +129,10 @@ def mllib_vector(values: Column, width: int) -> Column:
     return array_to_vector(values).alias("vector", metadata={"ml_attr": {"num_attrs": width}})
 
 
+def _count(rows: DataFrame) -> Counter[tuple[int, bool]]:
+    return Counter({(fold, label): n for fold, label, n in rows.groupBy("fold", "has_churned").count().collect()})
+
+
 def _partitions(size: int) -> int:
     """Fits run many short jobs, so a small table gets few partitions and a large one bounded ones."""
     few = min(max(size // SMALL_PARTITION_ROWS, 2), SMALL_TABLE_PARTITIONS)

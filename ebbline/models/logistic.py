@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -41,15 +42,20 @@ class LogisticModel:
         labels = examples.label_counts(candidate)
         if len(labels) < 2:
             return cls(features, [0.0] * len(features), CERTAIN_LOG_ODDS if labels[True] else -CERTAIN_LOG_ODDS)
-        units = [examples.deviations[place] or 1.0 for place in features]
-        standardised = F.zip_with(pick("features", features), doubles(units), lambda value, unit: value / unit)
+        # A constant feature would make Newton's equations singular, whatever the penalty.
+        units = {place: examples.deviations[place] for place in features if examples.deviations[place]}
+        if not units:
+            odds = 1 if settings.balanced else labels[True] / labels[False]
+            return cls(features, [0.0] * len(features), math.log(odds))
+        standardised = F.zip_with(pick("features", units), doubles(units.values()), lambda value, unit: value / unit)
         rows = examples.training_rows(candidate).select(
-            mllib_vector(standardised, len(features)),
+            mllib_vector(standardised, len(units)),
             F.col("has_churned").cast("double").alias("label"),
             (balancing_weight(labels) if settings.balanced else F.lit(1.0)).alias("weight"),
         )
-        coefficients, intercept = _solve(rows, labels.total(), len(features), settings.l2_penalty)
-        return cls(features, [c / unit for c, unit in zip(coefficients, units, strict=True)], intercept)
+        solved, intercept = _solve(rows, labels.total(), len(units), settings.l2_penalty)
+        coefficients = {place: value / units[place] for place, value in zip(units, solved, strict=True)}
+        return cls(features, [coefficients.get(place, 0.0) for place in features], intercept)
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         terms = F.zip_with(pick("features", self.features), doubles(self.coefficients), lambda value, by: value * by)
@@ -69,13 +75,12 @@ class LogisticModel:
 
 def _solve(rows: DataFrame, customers: int, width: int, l2_penalty: float) -> tuple[list[float], float]:
     """Newton's method needs a fraction of the passes that L-BFGS does, which takes over if it does not settle."""
-    columns = {"featuresCol": "vector", "weightCol": "weight", "family": "binomial"}
+    penalty = l2_penalty or VANISHING_PENALTY / customers
+    problem = {"featuresCol": "vector", "weightCol": "weight", "family": "binomial", "regParam": penalty}
     if not l2_penalty and width <= NEWTON_MAX_FEATURES:
         with cached(rows):
-            newton = GeneralizedLinearRegression(
-                regParam=VANISHING_PENALTY / customers, maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE, **columns
-            ).fit(rows)
+            newton = GeneralizedLinearRegression(maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE, **problem).fit(rows)
         if newton.summary.numIterations < NEWTON_STEPS:
             return newton.coefficients.toArray().tolist(), newton.intercept
-    fitted = LogisticRegression(regParam=l2_penalty, maxIter=QUASI_NEWTON_STEPS, **columns).fit(rows)
+    fitted = LogisticRegression(maxIter=QUASI_NEWTON_STEPS, standardization=False, **problem).fit(rows)
     return fitted.coefficients.toArray().tolist(), fitted.intercept

@@ -1,11 +1,11 @@
-"""Array arithmetic on tree nodes, used inside the tasks that grow and apply forests.
+"""Array arithmetic on tree nodes, used inside the tasks that grow and apply trees.
 
 A node's id holds its tree's number in the upper half, and its place in the lower: the root is at 1, and
 place n has the children 2n and 2n + 1. ``values`` has one line per feature and one column per row; the
 rows come grouped by node, ``sizes`` of them each, so one call serves many nodes of many trees.
 
 Every random choice is a hash of a node or of a customer and a tree, and all counts are integers, so a
-tree does not depend on how its rows are divided.
+tree does not depend on the order of its rows or on the task that grows it.
 """
 
 from __future__ import annotations
@@ -15,43 +15,34 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ebbline.models.settings import Forest
+from ebbline.models.settings import Forest, Trees
 
 NODE = np.dtype(
-    [
-        ("node", "i8"),
-        ("branch", "i8"),
-        ("feature", "i4"),
-        ("cut", "f4"),
-        ("customers", "i8"),
-        ("churn_share", "f8"),
-        ("gain", "f8"),
-    ]
+    [("node", "i8"), ("feature", "i4"), ("cut", "f4"), ("customers", "i8"), ("value", "f8"), ("gain", "f8")]
 )
 PLACES = 2**32
 # Values of ``feature`` for a node without a split: for good, or so far.
 LEAF, OPEN = -1, -2
-# The ``branch`` of the nodes at the top of a tree. Below them, it is the id of the branch's first node.
-CROWN = 0
 
-# A tally packs three counts into one integer, so that one pass adds up all three: customers, their
-# bootstrap weight, and the weight of the churners. The fields suffice for a million rows at a time.
+# A tally packs a row's counts into one integer, so that one pass adds up all of them. In a forest they are one
+# customer, its bootstrap weight, and that weight if it churned. In boosting they are one customer and its residual.
 TALLY_BITS = 21
 TALLY_SHIFTS = np.arange(3) * TALLY_BITS
+MAX_ROWS = 2_000_000
+RESIDUAL_STEP = 2.0**-20
 
 # Evenly spaced quantiles of the Poisson distribution with mean 1: how often a bootstrap sample draws a row.
 BOOTSTRAP_WEIGHTS = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 9)])).searchsorted(np.arange(0.5, 4096) / 4096)
 LEAST_GAIN = 1e-9
-# Churn shares are whole multiples of this, so their sum over the trees is exact in any order.
-SHARE_STEP = 2.0**-36
+# Node values are whole multiples of this, so their sum over the trees is exact in any order.
+VALUE_STEP = 2.0**-36
 
 
 class Recipe(NamedTuple):
-    """How a forest's nodes split. ``bins`` is the number of quantile bins, or ``None`` if cuts are random."""
+    """How a model's nodes split, and among how many features."""
 
-    settings: Forest
+    settings: Trees
     width: int
-    bins: int | None
 
     def uniform(self, purpose: str, ids: np.ndarray, turns: np.ndarray) -> np.ndarray:
         """A number from 0 up to 1 for each id and turn."""
@@ -72,22 +63,44 @@ class Paths:
 
     def __init__(self, nodes: np.ndarray):
         ids = nodes["node"]
-        self.roots = np.flatnonzero(ids % PLACES == 1)
+        self.roots, self.value = np.flatnonzero(ids % PLACES == 1), nodes["value"]
         self._feature, self._cut, self._left = nodes["feature"], nodes["cut"], ids.searchsorted(ids + ids % PLACES)
 
-    def descend(self, values: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """For pairs of a node's index and a row, the index of the unsplit node that the row reaches from there."""
+    def descend(
+        self, values: np.ndarray, starts: np.ndarray, rows: np.ndarray, credits: np.ndarray | None = None
+    ) -> np.ndarray:
+        """For pairs of a node's index and a row, the index of the leaf that the row reaches from there.
+
+        Each step adds its change of value to ``credits``, if given, under the feature and the row.
+        """
         reached = starts.copy()
         moving = np.flatnonzero(self._feature[reached] >= 0)
         while len(moving):
             here = reached[moving]
-            below = self._left[here] + (values[self._feature[here], rows[moving]] > self._cut[here])
+            cells = self._feature[here], rows[moving]
+            below = self._left[here] + (values[cells] > self._cut[here])
+            if credits is not None:
+                np.add.at(credits, cells, self.value[below] - self.value[here])
             reached[moving] = below
             moving = moving[self._feature[below] >= 0]
         return reached
 
 
-def row_tallies(recipe: Recipe, trees: np.ndarray, customer_keys: np.ndarray, has_churned: np.ndarray) -> np.ndarray:
+def on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / VALUE_STEP) * VALUE_STEP
+
+
+def binned(values: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values as numbers of equal-frequency bins, and per feature the upper ends of all bins but the last."""
+    cuts = np.quantile(values, np.arange(bins - 1) / (bins - 1), axis=1).T.astype("f4")
+    return np.array(list(map(np.searchsorted, cuts, values)), np.min_scalar_type(bins - 1)), cuts
+
+
+def residual_tallies(residuals: np.ndarray) -> np.ndarray:
+    return 1 + (np.rint(residuals / RESIDUAL_STEP).astype("i8") << TALLY_BITS)
+
+
+def label_tallies(recipe: Recipe, trees: np.ndarray, customer_keys: np.ndarray, has_churned: np.ndarray) -> np.ndarray:
     """Per tree, each row's tally; 0 if the tree's bootstrap sample leaves the row out."""
     weights = np.ones((len(trees), len(customer_keys)), "i8")
     if recipe.settings.bootstrap:
@@ -96,33 +109,32 @@ def row_tallies(recipe: Recipe, trees: np.ndarray, customer_keys: np.ndarray, ha
     return (weights > 0) + (weights << TALLY_BITS) + (weights * has_churned << 2 * TALLY_BITS)
 
 
-def value_ranges(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Per node, each feature's minimum and negated maximum, so that ranges combine by their minimum."""
-    starts = np.cumsum(sizes) - sizes
-    return np.vstack([np.minimum.reduceat(values, starts, axis=1), -np.maximum.reduceat(values, starts, axis=1)]).T
-
-
-def propose(recipe: Recipe, ids: np.ndarray, ranges: np.ndarray | None) -> Proposals:
+def _propose(recipe: Recipe, ids: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> Proposals:
     """Draw the features of each node. Extra trees prefer those that vary in it, and draw a cut in their range."""
-    share, width = recipe.settings.feature_share, recipe.width
+    share, bins, width = recipe.settings.feature_share, recipe.settings.bins, recipe.width
     tried = max(int(width**0.5 if share is None else share * width), 1)
     order = recipe.uniform("features", ids, np.arange(width))
-    if recipe.bins:
+    if bins:
         features = np.argsort(order)[:, :tried]
-        return Proposals(features, np.broadcast_to(np.arange(recipe.bins - 1), (*features.shape, recipe.bins - 1)))
-    low, high = ranges[:, :width], -ranges[:, width:]
+        return Proposals(features, np.broadcast_to(np.arange(bins - 1), (*features.shape, bins - 1)))
+    low, high = (extreme.reduceat(values, np.cumsum(sizes) - sizes, axis=1).T for extreme in (np.minimum, np.maximum))
     features = np.argsort(order + (low == high))[:, :tried]
     cuts = (low + recipe.uniform("cuts", ids, np.arange(width)) * (high - low)).astype("f4")
     return Proposals(features, np.where(cuts < high, cuts, low)[np.arange(len(ids))[:, None], features, None])
 
 
-def count_between_cuts(proposals: Proposals, values: np.ndarray, tallies: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Per node, the three counts for each proposed feature and each interval between its cuts."""
-    tally = _tally_sides if proposals.cuts.shape[2] == 1 else _tally_bins
-    return tally(proposals, values, tallies, sizes)[:, None] >> TALLY_SHIFTS[:, None, None] & (2**TALLY_BITS - 1)
+def _count(
+    recipe: Recipe, proposals: Proposals, values: np.ndarray, tallies: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Per node, the customers, their weight and their summed target, by proposed feature and interval between cuts."""
+    packed = (_tally_bins if recipe.settings.bins else _tally_sides)(proposals, values, tallies, sizes)
+    if isinstance(recipe.settings, Forest):
+        return packed[:, None] >> TALLY_SHIFTS[:, None, None] & (2**TALLY_BITS - 1)
+    customers = packed & (2**TALLY_BITS - 1)
+    return np.stack([customers, customers, packed >> TALLY_BITS], axis=1)
 
 
-def split(recipe: Recipe, ids: np.ndarray, proposals: Proposals, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _split(recipe: Recipe, ids: np.ndarray, proposals: Proposals, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give each node its best proposal, or make it a leaf. Returns the nodes and their children."""
     settings, each = recipe.settings, np.arange(len(ids))
     running = counts.swapaxes(0, 1).cumsum(axis=3)
@@ -142,23 +154,20 @@ def split(recipe: Recipe, ids: np.ndarray, proposals: Proposals, counts: np.ndar
 
     sides = np.stack([left[:, each, best], right[:, each, best]], axis=2)[:, splits].reshape(3, -1)
     children = _unsplit_nodes(((ids + ids % PLACES)[splits, None] + [0, 1]).ravel(), sides)
-    is_mixed = (sides[2] > 0) & (sides[2] < sides[1])
+    is_mixed = (sides[2] > 0) & (sides[2] < sides[1]) if isinstance(settings, Forest) else True
     has_room = (sides[0] >= 2 * settings.min_leaf) & (children["node"] % PLACES < 2**settings.max_depth)
     children["feature"] = np.where(is_mixed & has_room, OPEN, LEAF)
     return parents, children
 
 
-def grow(recipe: Recipe, ids: np.ndarray, values: np.ndarray, tallies: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The whole branches from some nodes down, a level at a time, given all of their rows."""
-    branches, grown = ids, []
-    while True:
-        proposals = propose(recipe, ids, None if recipe.bins else value_ranges(values, sizes))
-        parents, children = split(recipe, ids, proposals, count_between_cuts(proposals, values, tallies, sizes))
+def grow(recipe: Recipe, trees: np.ndarray, values: np.ndarray, tallies: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The nodes of the numbered trees in the order of their ids, grown a level at a time."""
+    ids, grown = trees * PLACES + 1, [np.empty(0, NODE)]
+    while len(ids):
+        proposals = _propose(recipe, ids, values, sizes)
+        parents, children = _split(recipe, ids, proposals, _count(recipe, proposals, values, tallies, sizes))
         has_split, is_open = parents["feature"] != LEAF, children["feature"] == OPEN
-        parents["branch"], children["branch"] = branches, branches[has_split].repeat(2)
         grown += [parents, children[~is_open]]
-        if not is_open.any():
-            return np.concatenate(grown, dtype=NODE)
         wants_rows = np.zeros((len(ids), 2), bool)
         wants_rows[has_split] = is_open.reshape(-1, 2)
         compared = values[parents["feature"].repeat(sizes), np.arange(len(tallies))]
@@ -166,7 +175,9 @@ def grow(recipe: Recipe, ids: np.ndarray, values: np.ndarray, tallies: np.ndarra
         rows = np.flatnonzero(wants_rows.take(child))
         rows = rows[np.argsort(child[rows], kind="stable")]
         values, tallies = values.take(rows, axis=1), tallies[rows]
-        ids, branches, sizes = (children[field][is_open] for field in ("node", "branch", "customers"))
+        ids, sizes = children["node"][is_open], children["customers"][is_open]
+    nodes = np.concatenate(grown, dtype=NODE)
+    return nodes[np.argsort(nodes["node"])]
 
 
 def _tally_sides(proposals: Proposals, values: np.ndarray, tallies: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -191,20 +202,19 @@ def _tally_bins(proposals: Proposals, values: np.ndarray, tallies: np.ndarray, s
 def _unsplit_nodes(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     nodes = np.zeros(len(ids), NODE)
     nodes["node"], nodes["customers"] = ids, counts[0]
-    nodes["churn_share"] = np.rint(counts[2] / counts[1] / SHARE_STEP) * SHARE_STEP
+    nodes["value"] = on_grid(counts[2] / counts[1])
     return nodes
 
 
-def _impurity(settings: Forest, counts: np.ndarray) -> np.ndarray:
-    """Impurity times weight, which adds up over the sides of a split."""
-    weight, churners = counts[1].astype("f8"), counts[2].astype("f8")
-    stayers = weight - churners
+def _impurity(settings: Trees, counts: np.ndarray) -> np.ndarray:
+    """Impurity times weight, which adds up over the sides of a split. Squared error is given up to a constant."""
+    weight, target = counts[1].astype("f8"), counts[2].astype("f8")
+    if not isinstance(settings, Forest):
+        return -((target * RESIDUAL_STEP) ** 2) / np.maximum(weight, 1)
     if settings.impurity == "gini":
-        return 2 * churners * stayers / np.maximum(weight, 1)
-    if settings.impurity == "entropy":
-        whole, churning, staying = (n * np.log2(np.maximum(n, 1)) for n in (weight, churners, stayers))
-        return whole - churning - staying
-    raise ValueError(f"unknown impurity {settings.impurity!r}")
+        return 2 * target * (weight - target) / np.maximum(weight, 1)
+    whole, churning, staying = (n * np.log2(np.maximum(n, 1)) for n in (weight, target, weight - target))
+    return whole - churning - staying
 
 
 def _scramble(bits: np.ndarray) -> np.ndarray:

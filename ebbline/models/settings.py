@@ -35,37 +35,59 @@ class Logistic(Settings):
 
 
 @dataclass(frozen=True)
-class BoostedTrees(Settings):
-    """Trees boosted on log loss, each fitted to ``row_share`` of the customers."""
+class Trees(Settings):
+    """What all tree models share. Without a ``feature_share``, a split tries the square root of the feature count.
 
-    family: ClassVar[str] = "gb"
-    trees: int
-    learning_rate: float
-    row_share: float = 1.0
-    feature_share: float = 1.0
+    A split takes the best cut between ``bins`` equal-frequency bins of a feature, or without bins a random one.
+    """
+
+    trees: int = 100
+    feature_share: float | None = None
     min_leaf: int = 1
     max_depth: int = FULL_DEPTH
+    bins: int | None = None
     seed: int = 0
 
+    def check(self) -> None:
+        if not self._in_range():
+            raise ValueError(f"a setting is out of range in {self.to_json()}")
+
+    def _in_range(self) -> bool:
+        sizes_fit = min(self.trees, self.min_leaf, self.max_depth) >= 1 and self.max_depth <= FULL_DEPTH
+        return sizes_fit and 0 < (self.feature_share or 1) <= 1 and (self.bins is None or self.bins > 1)
+
 
 @dataclass(frozen=True)
-class Forest(Settings):
-    """Averaged trees. Without a ``feature_share``, each split tries the square root of the feature count."""
+class BoostedTrees(Trees):
+    """Trees boosted on log loss, each fitted to ``row_share`` of the customers."""
+
+    family: ClassVar[str] = "gb"
+    feature_share: float | None = 1.0
+    bins: int | None = 65
+    learning_rate: float = 0.1
+    row_share: float = 1.0
+
+    def _in_range(self) -> bool:
+        return super()._in_range() and 0 < self.learning_rate <= 1 and 0 < self.row_share <= 1
+
+
+@dataclass(frozen=True)
+class Forest(Trees):
+    """Averaged trees."""
 
-    trees: int = 100
     impurity: str = "gini"
-    feature_share: float | None = None
-    min_leaf: int = 1
-    max_depth: int = FULL_DEPTH
     bootstrap: bool = True
-    seed: int = 0
+
+    def _in_range(self) -> bool:
+        return super()._in_range() and self.impurity in ("gini", "entropy")
 
 
 @dataclass(frozen=True)
 class RandomForest(Forest):
-    """A forest whose splits take the best of a feature's quantiles."""
+    """A forest whose splits take the best cut."""
 
     family: ClassVar[str] = "rf"
+    bins: int | None = 33
 
 
 @dataclass(frozen=True)

@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 from ebbline.errors import DataCheckError
 from ebbline.functions.vectors import indicators_of, texts
 from ebbline.operators.lookup import lookup
+from ebbline.rules import DEFAULT_RULES, RARE_CUSTOMERS, ChurnRules
 from ebbline.schema import CATEGORIES
 from ebbline.sources.paths import SharedPath
 from ebbline.sources.scratch import checkpoint
 from ebbline.sources.state import state_piece
 
-# A level is rare up to RARE_CUSTOMERS. Rare levels form a level of their own from POOL_CUSTOMERS on.
-RARE_CUSTOMERS = 100
+# Rare levels form a level of their own from this many customers on.
 POOL_CUSTOMERS = 50
 POOL_SUFFIX = "_other"
 
-MAX_INDICATORS = 10_000
 LEVEL_OVERHEAD_BYTES = 64
 LEVEL_MAP_SCHEMA = (
     "category string, level_name string, customers bigint, is_mode boolean, "
@@ -92,28 +91,16 @@ class Indicator:
 
 
 @dataclass(frozen=True)
-class CategoryEncoding:
-    """The fitted level map and the ordered 0/1 columns.
-
-    The map lists every rare level and so grows with the data; it stays a table. Only the columns, which
-    set the width of the feature matrix, are held as plain values.
-    """
+class LevelMerging:
+    """The fitted level map. It lists every rare level and so grows with the data; it stays a table."""
 
     level_map: DataFrame
     level_map_bytes: int
-    indicators: tuple[Indicator, ...]
 
     @classmethod
-    def fit(cls, customers: DataFrame, rare_customers: int = RARE_CUSTOMERS) -> CategoryEncoding:
-        level_map = checkpoint(build_level_map(customers, rare_customers))
-        level_bytes = F.octet_length("level_name") + F.octet_length("replacement") + LEVEL_OVERHEAD_BYTES
-        merged = level_map.groupBy("category", "replacement", "merged_customers")
-        columns = merged.agg(F.sum(level_bytes).alias("bytes")).take(MAX_INDICATORS + 1)
-        if len(columns) > MAX_INDICATORS:
-            raise DataCheckError(f"over {MAX_INDICATORS} levels would each get a column; raise rare_customers")
-        columns.sort(key=lambda column: (CATEGORIES.index(column.category), column.replacement))
-        indicators = tuple(Indicator(c.category, c.replacement, c.merged_customers) for c in columns)
-        return cls(level_map, sum(column.bytes for column in columns), indicators)
+    def fit(cls, customers: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> LevelMerging:
+        level_map = checkpoint(build_level_map(customers, rules.rare_customers))
+        return cls(level_map, level_map.agg(_map_bytes()).first().bytes or 0)
 
     def merge_levels(self, customers: DataFrame) -> DataFrame:
         """Replace each customer's levels as the map says. Levels that it does not list stay."""
@@ -125,6 +112,28 @@ class CategoryEncoding:
             merged = merged.withColumn(category, F.coalesce("replacement", category)).drop("replacement")
         return merged.select(*customers.columns)
 
+    def write(self, folder: SharedPath) -> None:
+        self.level_map.write.parquet((folder / "level_map").location)
+
+
+@dataclass(frozen=True)
+class CategoryEncoding(LevelMerging):
+    """The level map and the ordered 0/1 columns, which set the width of the feature matrix."""
+
+    indicators: tuple[Indicator, ...]
+
+    @classmethod
+    def fit(cls, customers: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> CategoryEncoding:
+        level_map = checkpoint(build_level_map(customers, rules.rare_customers))
+        merged = level_map.groupBy("category", "replacement", "merged_customers")
+        columns = merged.agg(_map_bytes()).take(rules.max_indicators + 1)
+        if len(columns) > rules.max_indicators:
+            advice = "raise rare_customers or max_indicators"
+            raise DataCheckError(f"over {rules.max_indicators} levels would each get a column; {advice}")
+        columns.sort(key=lambda column: (CATEGORIES.index(column.category), column.replacement))
+        indicators = tuple(Indicator(c.category, c.replacement, c.merged_customers) for c in columns)
+        return cls(level_map, sum(column.bytes for column in columns), indicators)
+
     def levels(self, category: str) -> Column:
         """The levels of a category that have a column."""
         return texts(indicator.level for indicator in self.indicators if indicator.category == category)
@@ -142,7 +151,7 @@ class CategoryEncoding:
         return F.array_compact(F.array(*names))
 
     def write(self, folder: SharedPath) -> None:
-        self.level_map.write.parquet((folder / "level_map").location)
+        super().write(folder)
         (folder / "one_hot_columns.json").write_json(
             {"level_map_bytes": self.level_map_bytes, "columns": {i.name: asdict(i) for i in self.indicators}}
         )
@@ -152,3 +161,7 @@ class CategoryEncoding:
         level_map = folder.spark.read.schema(LEVEL_MAP_SCHEMA).parquet(state_piece(folder, "level_map").location)
         saved = state_piece(folder, "one_hot_columns.json").read_json()
         return cls(level_map, saved["level_map_bytes"], tuple(Indicator(**c) for c in saved["columns"].values()))
+
+
+def _map_bytes() -> Column:
+    return F.sum(F.octet_length("level_name") + F.octet_length("replacement") + LEVEL_OVERHEAD_BYTES).alias("bytes")

@@ -32,14 +32,14 @@ class Matrix(NamedTuple):
 
 def build_training_matrix(activity: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> Matrix:
     """Label the customers seen before the cutoff, and learn the preprocessing from all of them."""
-    return fit_matrix(labelled_customers(activity, rules), rules.as_of)
+    return fit_matrix(labelled_customers(activity, rules), rules)
 
 
 def build_forward_matrix(activity: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> Matrix:
     """The same features, but ``has_churned`` means staying away for the whole target period."""
     outcomes = forward_labels(activity, rules).select("customer_key", F.col("has_churned_forward").alias("has_churned"))
     customers = labelled_customers(activity, rules).drop("has_churned").join(outcomes, "customer_key")
-    return fit_matrix(materialise(customers), rules.as_of)
+    return fit_matrix(materialise(customers), rules)
 
 
 def build_holdout_matrix(
@@ -47,14 +47,15 @@ def build_holdout_matrix(
 ) -> Matrix:
     """Mark a share of the labelled customers ``is_test``, and learn the preprocessing from the others."""
     customers = labelled_customers(activity, rules)
-    return fit_matrix(customers.withColumn("is_test", held_out(customers, test_share, seed)), rules.as_of)
+    return fit_matrix(customers.withColumn("is_test", held_out(customers, test_share, seed)), rules)
 
 
-def fit_matrix(customers: DataFrame, as_of: date) -> Matrix:
-    """Fit the preprocessing, then check that every customer has one row with all features and a label."""
-    preprocessing = Preprocessing.fit(_not_held_out(customers), as_of)
-    rows = preprocessing.transform(customers)
-    require_complete(rows, F.array_append("features", F.col("has_churned").cast("double")), customers.count())
+def fit_matrix(customers: DataFrame, rules: ChurnRules) -> Matrix:
+    """Fit the preprocessing, write the matrix once, and check that every customer has all features and a label."""
+    preprocessing = Preprocessing.fit(_not_held_out(customers), rules)
+    rows = materialise(preprocessing.transform(customers))
+    expected = customers.count() if "is_test" in customers.columns else preprocessing.customers
+    require_complete(rows, F.array_append("features", F.col("has_churned").cast("double")), expected)
     return Matrix(rows, preprocessing)
 
 
@@ -63,7 +64,7 @@ def build_scoring_matrix(activity: DataFrame, preprocessing: Preprocessing, as_o
 
     Age and tenure are measured at ``as_of``, by default on the same day as in training.
     """
-    customers = materialise(summarise_customers(usable_rows(activity), as_of or preprocessing.as_of))
+    customers = materialise(summarise_customers(usable_rows(activity), as_of or preprocessing.rules.as_of))
     rows = preprocessing.transform(customers)
     require_complete(rows, F.col("features"), customers.count())
     return rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from typing import NamedTuple
 
@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.vectors import doubles
-from ebbline.operators.categories import RARE_CUSTOMERS, CategoryEncoding
+from ebbline.operators.categories import CategoryEncoding
 from ebbline.operators.numeric import NumericProfile
+from ebbline.rules import ChurnRules
 from ebbline.schema import NUMERIC_FEATURES
 from ebbline.session import run_together
 from ebbline.sources.paths import SharedPath
@@ -29,24 +30,21 @@ class Feature(NamedTuple):
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """Everything learned from the training customers before a classifier is fitted.
-
-    ``as_of`` is the day at which their age and tenure were measured.
-    """
+    """Everything learned from the training customers before a classifier is fitted, and under which rules."""
 
     encoding: CategoryEncoding
     numeric: NumericProfile
     customers: int
-    as_of: date
+    rules: ChurnRules
 
     @classmethod
-    def fit(cls, customers: DataFrame, as_of: date, rare_customers: int = RARE_CUSTOMERS) -> Preprocessing:
+    def fit(cls, customers: DataFrame, rules: ChurnRules) -> Preprocessing:
         steps = [
-            lambda: CategoryEncoding.fit(customers, rare_customers),
+            lambda: CategoryEncoding.fit(customers, rules),
             lambda: NumericProfile.fit(customers),
             customers.count,
         ]
-        return cls(*run_together(customers.sparkSession, steps), as_of)
+        return cls(*run_together(customers.sparkSession, steps), rules)
 
     @property
     def features(self) -> list[Feature]:
@@ -85,13 +83,14 @@ class Preprocessing:
     def write(self, folder: SharedPath) -> None:
         self.encoding.write(folder)
         self.numeric.write(folder)
-        (folder / "training.json").write_json({"customers": self.customers, "as_of": self.as_of.isoformat()})
+        rules = asdict(self.rules) | {"cutoff": self.rules.cutoff.isoformat()}
+        (folder / "training.json").write_json({"customers": self.customers, "rules": rules})
 
     @classmethod
     def read(cls, folder: SharedPath) -> Preprocessing:
         training = state_piece(folder, "training.json").read_json()
-        as_of = date.fromisoformat(training["as_of"])
-        return cls(CategoryEncoding.read(folder), NumericProfile.read(folder), training["customers"], as_of)
+        rules = ChurnRules(**training["rules"] | {"cutoff": date.fromisoformat(training["rules"]["cutoff"])})
+        return cls(CategoryEncoding.read(folder), NumericProfile.read(folder), training["customers"], rules)
 
     def save(self, spark: SparkSession, state_dir: str) -> None:
         """Replace the state in a folder, whole or not at all."""

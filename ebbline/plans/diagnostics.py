@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from ebbline.functions import metrics
 from ebbline.operators import inspection
-from ebbline.operators.categories import CategoryEncoding, level_rows, levels_not_seen
+from ebbline.operators.categories import LevelMerging, level_rows, levels_not_seen
 from ebbline.operators.customers import customer_levels, summarise_customers
 from ebbline.operators.history import usable_rows
 from ebbline.operators.labels import labelled_customers
 from ebbline.operators.matrix import Matrix, build_scoring_matrix, build_training_matrix
 from ebbline.operators.preprocessing import Preprocessing
-from ebbline.operators.scores import scores_with_outcome, latest_scores
+from ebbline.operators.scores import latest_scores, scores_with_outcome
+from ebbline.operators.survival import first_stays, survival_curves
 from ebbline.plans.features import training_history
 from ebbline.rules import CAMPAIGN_MODEL, CAMPAIGN_THRESHOLD, DEFAULT_RULES, ChurnRules
 from ebbline.schema import CATEGORIES
@@ -56,7 +57,7 @@ def errors_by_level(
 ) -> DataFrame:
     """For each gender, channel and segment, whom a campaign reaches, misses or contacts in vain."""
     customers = materialise(customer_levels(training_history(spark, data_dir, rules)))
-    scored = CategoryEncoding.fit(customers).merge_levels(_with_latest_score(customers, data_dir, model))
+    scored = LevelMerging.fit(customers, rules).merge_levels(_with_latest_score(customers, data_dir, model))
     return (
         level_rows(scored, "outcome", "score")
         .groupBy("category", "level_name")
@@ -69,7 +70,7 @@ def churn_rate_by_level(spark: SparkSession, data_dir: str, rules: ChurnRules =
     """Which genders, channels and segments churn most, and how active their customers were."""
     customers = labelled_customers(read_table(spark, data_dir, "activity"), rules, CATEGORIES)
     return (
-        level_rows(CategoryEncoding.fit(customers).merge_levels(customers), "has_churned", "transaction_count")
+        level_rows(LevelMerging.fit(customers, rules).merge_levels(customers), "has_churned", "transaction_count")
         .groupBy("category", "level_name")
         .agg(
             F.count("*").alias("customers"),
@@ -80,6 +81,13 @@ def churn_rate_by_level(spark: SparkSession, data_dir: str, rules: ChurnRules =
     )
 
 
+def customer_survival(spark: SparkSession, data_dir: str, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
+    """For each gender, channel and segment, the share of customers who have not yet churned after so many days."""
+    stays = first_stays(usable_rows(read_table(spark, data_dir, "activity")), rules.inactive_days)
+    merged = LevelMerging.fit(stays, rules).merge_levels(stays)
+    return survival_curves(level_rows(merged, "day_no", "churned"), ["category", "level_name"])
+
+
 def unseen_levels(spark: SparkSession, data_dir: str, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
     """The category levels of the scoring data set that training never saw; they encode as all zeros."""
     new_customers = customer_levels(usable_rows(read_table(spark, data_dir, "scoring_activity")))

@@ -1,7 +1,7 @@
 """What the diagnostic jobs return, in DuckDB's SQL over views named after the tables."""
 
 from ebbline.plans.features_sql import FEATURE_STEPS, NUMERIC_COLUMNS
-from ebbline.plans.labels_sql import CHURN_LABELS
+from ebbline.plans.labels_sql import CHURN_LABELS, TRAINING_ROWS, USABLE_ROWS
 from ebbline.plans.score_reports_sql import CAMPAIGN_RATES, CONFUSION_COUNTS, IS_LATEST, SCORES_WITH_OUTCOME
 
 _SCORED_STEPS = f"""
@@ -59,6 +59,29 @@ JOIN customers USING (customer_key) JOIN ({CHURN_LABELS}) USING (customer_key)
 GROUP BY category, replacement
 """
 
+CUSTOMER_SURVIVAL = f"""
+WITH {FEATURE_STEPS.replace(TRAINING_ROWS, USABLE_ROWS)},
+days AS (SELECT DISTINCT customer_key, transaction_date AS day FROM {USABLE_ROWS}),
+stays AS (
+    SELECT customer_key, min(day) FILTER (falls_silent) + 91 AS churn_date, max(max(day)) OVER () AS latest,
+        churn_date <= latest AS has_left, (least(churn_date, latest) - min(day))::INT AS duration
+    FROM (
+        SELECT *, NOT EXISTS (
+            FROM days later WHERE later.customer_key = d.customer_key AND later.day - d.day BETWEEN 1 AND 90
+        ) AS falls_silent FROM days d
+    ) GROUP BY customer_key
+),
+members AS (
+    SELECT category, replacement AS level_name, duration, has_left
+    FROM levels JOIN level_map USING (category, level_name) JOIN stays USING (customer_key)
+)
+SELECT category, level_name, day_no, count(*) FILTER (duration >= day_no) AS at_risk,
+    count(*) FILTER (has_left AND duration = day_no) AS churned,
+    product(1 - churned / at_risk) OVER (PARTITION BY category, level_name ORDER BY day_no) AS survival
+FROM members JOIN (SELECT DISTINCT category, level_name, duration AS day_no FROM members) USING (category, level_name)
+GROUP BY category, level_name, day_no
+"""
+
 UNSEEN_LEVELS = f"""
 WITH {FEATURE_STEPS}
 SELECT category, level_name, count(*) AS customers,

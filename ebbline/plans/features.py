@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators.binning import BIN_COLUMNS, BINS, QuantileBins
-from ebbline.operators.categories import CategoryEncoding
+from ebbline.operators.categories import CategoryEncoding, LevelMerging
 from ebbline.operators.checks import missing_values, require_complete, require_same_customers
 from ebbline.operators.customers import VARYING_MEASURES, customer_levels, summarise_customers
 from ebbline.operators.gaps import row_gaps
@@ -89,8 +89,7 @@ def numeric_features(
     profile = NumericProfile.fit(customers)
     filled = profile.fill(customers)
     require_complete(filled, F.array(*NUMERIC_FEATURES), customers.count())
-    with new_state(spark, output_folder(spark, output_dir)) as folder:
-        profile.write(folder)
+    _save(spark, profile, output_dir)
     return filled
 
 
@@ -98,7 +97,7 @@ def feature_checks(spark: SparkSession, data_dir: str, rules: ChurnRules = DEFAU
     """Validate the feature table against the history, and show how much of each feature had to be filled."""
     history = training_history(spark, data_dir, rules)
     customers = materialise(summarise_customers(history, rules.as_of))
-    fitted = Preprocessing.fit(customers, rules.as_of)
+    fitted = Preprocessing.fit(customers, rules)
     categories, numeric = fitted.encoding.merge_levels(customers), fitted.numeric.fill(customers)
     run_together(
         spark,
@@ -144,7 +143,9 @@ def rare_level_map(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: ChurnRules = DEFAULT_RULES
 ) -> DataFrame:
     """Count customers per category level, decide what replaces the rare levels, and save that map."""
-    return _fit_and_save_encoding(customer_levels(training_history(spark, data_dir, rules)), output_dir).level_map
+    merging = LevelMerging.fit(customer_levels(training_history(spark, data_dir, rules)), rules)
+    _save(spark, merging, output_dir)
+    return merging.level_map
 
 
 def one_hot_features(
@@ -152,7 +153,8 @@ def one_hot_features(
 ) -> DataFrame:
     """Each customer's gender, channel and segment as 0/1 values. The level map and columns are saved."""
     customers = materialise(customer_levels(training_history(spark, data_dir, rules)))
-    encoding = _fit_and_save_encoding(customers, output_dir)
+    encoding = CategoryEncoding.fit(customers, rules)
+    _save(spark, encoding, output_dir)
     return encoding.merge_levels(customers).select(
         "customer_key", encoding.one_hot().alias("one_hot"), encoding.hot_names().alias("hot_features")
     )
@@ -184,14 +186,12 @@ def scoring_matrix(
     return rows.select("customer_key", saved.one_hot_part(), *saved.numeric_part())
 
 
-def _fit_and_save_encoding(customers: DataFrame, output_dir: str | None) -> CategoryEncoding:
-    spark, encoding = customers.sparkSession, CategoryEncoding.fit(customers)
+def _save(spark: SparkSession, fitted: LevelMerging | NumericProfile, output_dir: str | None) -> None:
     with new_state(spark, output_folder(spark, output_dir)) as folder:
-        encoding.write(folder)
-    return encoding
+        fitted.write(folder)
 
 
 def _fit_and_reload(spark: SparkSession, data_dir: str, output_dir: str | None, rules: ChurnRules) -> Preprocessing:
     state_dir = output_folder(spark, output_dir)
-    Preprocessing.fit(churn_overview(spark, data_dir, rules), rules.as_of).save(spark, state_dir)
+    Preprocessing.fit(churn_overview(spark, data_dir, rules), rules).save(spark, state_dir)
     return Preprocessing.load(spark, state_dir)

@@ -1,13 +1,16 @@
-"""The business definition of churn and the decision thresholds."""
+"""The business definition of churn, the decision thresholds, and the bounds on what a model learns from."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
 CUTOFF = "27/06/2019"
 INACTIVE_DAYS = 90
 HORIZON_DAYS = 90
+RARE_CUSTOMERS = 100
+MAX_INDICATORS = 10_000
+MAX_EXAMPLES = 250_000
 
 # A customer is flagged when their probability is strictly above the threshold. Campaigns use the
 # lower one, because missing a churner costs more than contacting a stayer.
@@ -26,20 +29,31 @@ def parse_day_first(text: str) -> date:
 
 @dataclass(frozen=True)
 class ChurnRules:
-    """Where history ends and how much silence counts as churn.
+    """Where history ends, how much silence counts as churn, and how large a model may grow.
 
     Training sees only rows before ``cutoff``. The ``horizon_days`` from the cutoff on are the target
     period, and age and tenure are measured at its end.
+
+    A level of at most ``rare_customers`` is merged with others. A job that builds feature vectors refuses more than
+    ``max_indicators`` 0/1 columns. A classifier is fitted on at most ``max_examples`` labelled customers, drawn by a
+    seeded hash; preprocessing, testing and scoring always use every customer.
     """
 
     cutoff: date
     inactive_days: int = INACTIVE_DAYS
     horizon_days: int = HORIZON_DAYS
+    rare_customers: int = RARE_CUSTOMERS
+    max_indicators: int = MAX_INDICATORS
+    max_examples: int = MAX_EXAMPLES
 
     @property
     def as_of(self) -> date:
         """The last day of the target period."""
         return self.cutoff + timedelta(days=self.horizon_days)
 
+    def a_period_earlier(self) -> ChurnRules:
+        """The same rules with a target period that ends the day before this cutoff."""
+        return replace(self, cutoff=self.cutoff - timedelta(days=self.horizon_days + 1))
+
 
 DEFAULT_RULES = ChurnRules(parse_day_first(CUTOFF))

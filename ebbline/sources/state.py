@@ -1,9 +1,13 @@
-"""Folders of fitted state, shared between training and prediction."""
+"""Folders of fitted state, shared between training and prediction.
+
+A folder keeps every state that was saved to it, numbered from 1. One of them is in service.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -12,24 +16,42 @@ from ebbline.sources.paths import SharedPath
 from ebbline.sources.versions import VersionedFolder
 
 
+def state_record(spark: SparkSession, state_dir: str) -> dict[str, Any]:
+    """The saved ``versions``, the number of the one ``in_service`` (0 for none), and the ``decisions`` made."""
+    folder = VersionedFolder(spark, state_dir)
+    return folder.manifest() if folder.version() else {"versions": [], "in_service": 0, "decisions": []}
+
+
 @contextmanager
-def new_state(spark: SparkSession, state_dir: str) -> Iterator[SharedPath]:
-    """Yield an empty folder that replaces the earlier state once the block has finished."""
+def new_state(spark: SparkSession, state_dir: str, serve: bool = True) -> Iterator[SharedPath]:
+    """Yield an empty folder that becomes the next version once the block has finished, by default in service."""
     versions = VersionedFolder(spark, state_dir)
     part = versions.new_part()
     folder = versions.root / part
     yield folder
-    versions.publish({"part": part, "bytes": folder.size()})
+    record = state_record(spark, state_dir)
+    record["versions"].append({"part": part, "bytes": folder.size()})
+    versions.publish(record | {"in_service": len(record["versions"])} if serve else record)
 
 
-def current_state(spark: SparkSession, state_dir: str) -> SharedPath:
-    """The folder of the latest state, refused if any of its files has gone missing since."""
-    versions = VersionedFolder(spark, state_dir)
-    if not versions.version():
-        raise NotFittedError(f"{state_dir} holds no fitted state; train first")
-    manifest = versions.manifest()
-    folder = versions.root / manifest["part"]
-    if not folder.exists() or folder.size() < manifest["bytes"]:
+def put_in_service(spark: SparkSession, state_dir: str, version: int, grounds: dict[str, Any]) -> None:
+    """Have prediction use a saved version, and record why in the same step."""
+    current_state(spark, state_dir, version)
+    record = state_record(spark, state_dir)
+    record["decisions"].append({"in_service": version, **grounds})
+    VersionedFolder(spark, state_dir).publish(record | {"in_service": version})
+
+
+def current_state(spark: SparkSession, state_dir: str, version: int | None = None) -> SharedPath:
+    """The folder of the named version, or else of the one in service; refused if any of its files is missing."""
+    record = state_record(spark, state_dir)
+    number = record["in_service"] if version is None else version
+    if not 1 <= number <= len(record["versions"]):
+        wanted = "fitted state" if version is None else f"version {version}"
+        raise NotFittedError(f"{state_dir} holds no {wanted}; train first")
+    saved = record["versions"][number - 1]
+    folder = SharedPath(spark, state_dir) / saved["part"]
+    if not folder.exists() or folder.size() < saved["bytes"]:
         raise NotFittedError(f"files are missing from the fitted state in {folder.location}; train again")
     return folder
 

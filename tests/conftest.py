@@ -5,6 +5,7 @@ import pytest
 
 from ebbline.operators import history, lookup, quantiles
 from ebbline.session import build_session
+from ebbline.sources import stored_table
 from tests import support
 
 
@@ -23,9 +24,21 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """Tables with about two thousand customers, enough for models to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def raw_files(data_dir, tmp_path_factory):
+    """The exported lines as a folder of files."""
+    folder = tmp_path_factory.mktemp("files")
+    texts = "SELECT file_id, string_agg(line_text, chr(10) ORDER BY line_no) AS text FROM export_lines GROUP BY 1"
+    for file in support.run_sql(data_dir, texts).to_pylist():
+        (folder / f"{file['file_id']:04d}.csv").write_text(file["text"], encoding="utf-8")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory):
     """Made-up tables that are dense with faults, each in several files."""
@@ -75,6 +88,7 @@ def as_if_huge(monkeypatch, session_settings):
     monkeypatch.setattr(quantiles, "SMALL_CELL", 16)
     monkeypatch.setattr(quantiles, "CELL_DIVISIONS", 16)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(stored_table, "PARTITION_BYTES", 30_000)
     session_settings(
         {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     )

@@ -6,11 +6,10 @@ import numpy as np
 import pytest
 
 from ebbline.errors import DataCheckError
-from ebbline.models import boosting, forest
+from ebbline.models import logistic, tree_tasks, trees
 from ebbline.models.classifiers import CLASSIFIERS, fit_classifier
 from ebbline.models.examples import Candidate, cached_examples
-from ebbline.models.forest import Forests
-from ebbline.models.nodes import LEAF, OPEN, PLACES, TALLY_BITS, row_tallies
+from ebbline.models.nodes import LEAF, PLACES, TALLY_BITS, Recipe, label_tallies
 from ebbline.models.settings import (
     STUDY_MODELS,
     BoostedTrees,
@@ -20,6 +19,7 @@ from ebbline.models.settings import (
     production_model,
     settings_from,
 )
+from ebbline.models.trees import TreeModels
 from ebbline.sources.paths import SharedPath
 from tests.support import PLANTED_FEATURES, assert_same_rows, auc, planted_customers, planted_frame
 
@@ -39,15 +39,22 @@ def examples(spark):
 
 @pytest.fixture(scope="module")
 def forests(examples):
-    return Forests.grow(examples, BOTH_FORESTS)
+    return TreeModels.grow(examples, BOTH_FORESTS)
 
 
-def finished_nodes(forests):
-    return forests.nodes.where(f"feature <> {OPEN}").drop("branch")
+def nodes_of(models, model=0):
+    return {divmod(row.node, PLACES): row for row in models.nodes.where(f"model = {model}").collect()}
+
+
+def path_of(nodes, tree, values):
+    path = [nodes[tree, 1]]
+    while (node := path[-1]).feature != LEAF:
+        path.append(nodes[tree, 2 * (node.node % PLACES) + int(np.float32(values[node.feature]) > node.cut)])
+    return path
 
 
 def probabilities(forests, examples):
-    return forests.probabilities(examples.rows).select("forest", "customer_key", "churn_share").toArrow()
+    return forests.probabilities(examples.rows, explained=True).drop("features").toArrow()
 
 
 def gini(weights, labels):
@@ -91,7 +98,12 @@ def test_logistic_regression_copes_with_separable_customers(spark):
     with cached_examples(rows, PLANTED_FEATURES) as examples:
         model = fit_classifier(examples, Candidate(Logistic(), EVERY_FEATURE))
     assert np.isfinite(model.coefficients).all()
-    assert all(abs(row.p - row.has_churned) < 0.01 for row in model.score(rows, "p").collect())
+    scored = model.score(rows, "p").collect()
+    assert all((row.p > 0.5) == row.has_churned for row in scored)
+    values, labels, p = (np.array([row[name] for row in scored]) for name in ("features", "has_churned", "p"))
+    errors = (p - labels) * np.where(labels, 30 / labels.sum(), 30 / (~labels).sum())
+    penalty = logistic.VANISHING_PENALTY * values.var(axis=0) * model.coefficients
+    assert [errors.sum(), *(errors @ values + penalty)] == pytest.approx([0] * 6, abs=1e-4)
 
 
 def test_boosting_repeats_whatever_the_layout_of_the_input(spark):
@@ -103,62 +115,98 @@ def test_boosting_repeats_whatever_the_layout_of_the_input(spark):
     assert_same_rows(*results)
 
 
-def test_boosted_trees_are_shortened_only_where_the_model_would_not_fit():
-    settings = STUDY_MODELS["gb"]
-    assert boosting.affordable_depth(settings, 5_000_000) == settings.max_depth
-    depth = boosting.affordable_depth(settings, 10**10)
-    assert settings.trees * 2 ** (depth + 1) <= boosting.MAX_NODES < settings.trees * 2 ** (depth + 2)
+def test_every_boosted_tree_takes_newton_steps_at_the_learning_rate(examples):
+    settings = replace(STUDY_MODELS["gb"], row_share=1.0)
+    model = fit_classifier(examples, Candidate(settings, EVERY_FEATURE))
+    nodes, log_odds = nodes_of(model.trees), np.full(len(KEYS), np.log(LABELS.sum() / (~LABELS).sum()))
+    assert {tree for tree, _ in nodes} == set(range(79))
+    for tree in range(78):
+        leaves, p = np.array([path_of(nodes, tree, row)[-1].node for row in VALUES]), 1 / (1 + np.exp(-log_odds))
+        for leaf, inside in ((nodes[divmod(leaf, PLACES)], leaves == leaf) for leaf in set(leaves)):
+            assert leaf.customers == inside.sum() >= 35
+            newton_step = (LABELS - p)[inside].sum() / (p * (1 - p))[inside].sum()
+            assert leaf.value == pytest.approx(0.0263 * newton_step, abs=1e-9)
+            log_odds[inside] += leaf.value
+    scored = model.score(examples.rows, "p").orderBy("customer_key").collect()
+    assert [row.p for row in scored] == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
 
+def test_boosting_at_a_rate_near_zero_gives_the_base_rate(examples):
+    model = fit_classifier(examples, Candidate(replace(STUDY_MODELS["gb"], learning_rate=1e-9), EVERY_FEATURE))
+    assert [row.p for row in model.score(examples.rows, "p").collect()] == pytest.approx([LABELS.mean()] * 900)
+    assert {node.customers for (tree, place), node in nodes_of(model.trees).items() if place == 1} == {678, 900}
+
+
+@pytest.mark.parametrize("settings", SMALL_MODELS, ids=lambda settings: settings.family)
+def test_a_bound_on_the_examples_changes_no_setting_and_loses_no_customer(spark, settings):
+    customers = planted_frame(spark, 900)
+    with cached_examples(customers, PLANTED_FEATURES, max_examples=120) as few:
+        assert few.size == few.rows.count() == 120 and few.everyone.count() == 900
+        model = fit_classifier(few, Candidate(settings, EVERY_FEATURE))
+    scored = model.score(customers, "p").toPandas()
+    assert sorted(scored.customer_key) == list(KEYS) and auc(scored.has_churned, scored.p) > 0.8
+    assert settings.family == "lr" or model.trees.candidates[0].settings == settings
 
-def test_trees_are_the_same_whether_nodes_split_across_tasks_or_within_one(examples, forests, monkeypatch):
-    monkeypatch.setattr(forest, "BRANCH_CUSTOMERS", 150)
-    monkeypatch.setattr(forest, "GROVE_BRANCHES", 200)
-    spread = Forests.grow(replace(examples, rows=examples.rows.repartition(5)), BOTH_FORESTS)
-    assert spread.nodes.where(f"branch % {PLACES} >= 8").count() > 0
-    assert spread.nodes.where("branch = node AND customers > 150").isEmpty()
-    assert_same_rows(finished_nodes(spread).toArrow(), finished_nodes(forests).toArrow())
 
+def test_both_logistic_solvers_reach_the_same_model(examples, monkeypatch):
+    by_newton = fit_classifier(examples, Candidate(Logistic(), EVERY_FEATURE))
+    monkeypatch.setattr(logistic, "NEWTON_MAX_FEATURES", 0)
+    by_lbfgs = fit_classifier(examples, Candidate(Logistic(), EVERY_FEATURE))
+    assert by_lbfgs.coefficients == pytest.approx(by_newton.coefficients, abs=1e-3)
+
+
+def test_trees_and_scores_do_not_depend_on_how_the_work_is_divided(examples, forests, monkeypatch):
     expected = probabilities(forests, examples)
-    monkeypatch.setattr(forest, "BROADCAST_NODES", 0)
+    monkeypatch.setattr(tree_tasks, "CHUNK_ROWS", 200)
+    monkeypatch.setattr(trees, "GROVE_NODES", forests.nodes.count() // 3)
+    spread = TreeModels.grow(replace(examples, rows=examples.rows.repartition(5)), BOTH_FORESTS)
+    assert_same_rows(spread.nodes.toArrow(), forests.nodes.toArrow())
     assert_same_rows(probabilities(spread, examples), expected)
 
 
+def test_nothing_of_the_held_out_fold_reaches_a_tree(examples):
+    candidates = [Candidate(settings, EVERY_FEATURE, held_out=0) for settings in SMALL_MODELS[1:]]
+    shifted = "if(fold = 0, transform(features, value -> value * 7), features) AS features"
+    changed = replace(examples, rows=examples.rows.selectExpr("customer_key", "has_churned", "fold", shifted))
+    assert_same_rows(*(TreeModels.grow(rows, candidates).nodes.toArrow() for rows in (examples, changed)))
+
+
 def test_extra_trees_agree_with_walking_their_nodes_one_row_at_a_time(examples, forests):
-    nodes = {divmod(row.node, PLACES): row for row in finished_nodes(forests).where("forest = 0").collect()}
+    nodes = nodes_of(forests)
     assert min(row.customers for row in nodes.values()) >= EXTRA_TREES.min_leaf
 
-    def leaf_share(tree, values):
-        node = nodes[tree, 1]
-        while node.feature != LEAF:
-            node = nodes[tree, 2 * (node.node % PLACES) + int(np.float32(values[node.feature]) > node.cut)]
-        return node.churn_share
-
-    scored = forests.probabilities(examples.rows).where("forest = 0").collect()
+    scored = forests.probabilities(examples.rows, explained=True).where("model = 0").collect()
     assert {row.fold for row in scored} == {0}
     for row in scored:
-        assert row.churn_share == pytest.approx(np.mean([leaf_share(tree, row.features) for tree in range(12)]))
+        paths, credits = [path_of(nodes, tree, row.features) for tree in range(12)], np.zeros(len(EVERY_FEATURE))
+        for parent, child in (step for path in paths for step in zip(path, path[1:])):
+            credits[parent.feature] += (child.value - parent.value) / 12
+        assert row.probability == pytest.approx(np.mean([path[-1].value for path in paths]))
+        assert row.baseline == pytest.approx(np.mean([path[0].value for path in paths]))
+        assert row.contributions == pytest.approx(credits)
     root_cuts = {nodes[tree, 1].cut for tree in range(12)}
     assert len(root_cuts) == 12 and not root_cuts & set(np.float32(VALUES).ravel().tolist())
 
 
 def test_every_split_of_a_random_forest_is_the_best_of_all_cuts(examples):
     settings = RandomForest(trees=1, feature_share=1.0, min_leaf=5, max_depth=3)
-    grown = Forests.grow(examples, [Candidate(settings, EVERY_FEATURE)])
-    weights = row_tallies(grown.plans[0].recipe, np.array([0]), KEYS, np.zeros(len(KEYS), bool))[0] >> TALLY_BITS
+    grown = TreeModels.grow(examples, [Candidate(settings, EVERY_FEATURE)])
+    weights = label_tallies(Recipe(settings, 5), np.array([0]), KEYS, np.zeros(len(KEYS), bool))[0] >> TALLY_BITS
     assert weights.mean() == pytest.approx(1, abs=0.1) and (weights == 0).mean() == pytest.approx(1 / np.e, abs=0.05)
 
     values, members = np.float32(VALUES), {1: weights > 0}
-    for node in finished_nodes(grown).orderBy("node").collect():
+    quantiles = np.quantile(values, np.arange(32) / 32, axis=0).T
+    for node in grown.nodes.orderBy("node").collect():
         inside = members[node.node]
         assert node.node < 16 and node.customers == inside.sum()
-        assert node.churn_share == pytest.approx(np.average(LABELS[inside], weights=weights[inside]))
+        assert node.value == pytest.approx(np.average(LABELS[inside], weights=weights[inside]))
         if node.feature != LEAF:
-            cuts = [values[:, f] <= np.float32(cut) for f in EVERY_FEATURE for cut in examples.quantile_cuts[f]]
+            cuts = [values[:, f] <= np.float32(cut) for f in EVERY_FEATURE for cut in quantiles[f]]
             sides = [(inside & left, inside & ~left) for left in cuts]
             allowed = [pair for pair in sides if min(side.sum() for side in pair) >= settings.min_leaf]
             least = min(sum(gini(weights[side], LABELS[side]) for side in pair) for pair in allowed)
             assert node.gain == pytest.approx(gini(weights[inside], LABELS[inside]) - least)
-            goes_left = values[:, node.feature] <= np.float32(examples.quantile_cuts[node.feature][int(node.cut)])
+            goes_left = values[:, node.feature] <= np.float32(node.cut)
             members |= {2 * node.node: inside & goes_left, 2 * node.node + 1: inside & ~goes_left}
 
 

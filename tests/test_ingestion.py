@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from ebbline.errors import SchemaError
-from ebbline.sources.ingestion import ingest, read_activity, read_load
+from ebbline.sources.ingestion import Reading, ingest, read_activity, read_load
 from ebbline.sources.tables import table_path
 from ebbline.sources.text_files import read_lines
 from tests.support import HEADER, messy_files
@@ -50,7 +50,8 @@ def test_a_column_can_go_by_another_header_name(spark, tmp_path):
     file = tmp_path / "own.csv"
     file.write_text(HEADER.replace("customer_segmentation", "tier") + "\n1;2019-01-02;;;;;a;;;;")
     assert ingest(spark, file, tmp_path / "load").rejected.first().reason == "bad_header"
-    assert ingest(spark, file, tmp_path / "load", {"segment": "tier"}).accepted.first().segment == "a"
+    reading = Reading(spellings={"segment": "tier"})
+    assert ingest(spark, file, tmp_path / "load", reading).accepted.first().segment == "a"
 
 
 def test_a_parquet_input_must_have_the_activity_columns(spark, tmp_path, messy_dir):

@@ -68,6 +68,7 @@ STATEMENTS = {
     diagnostics.activity_by_correctness: diagnostics_sql.ACTIVITY_BY_CORRECTNESS,
     diagnostics.errors_by_level: diagnostics_sql.ERRORS_BY_LEVEL,
     diagnostics.churn_rate_by_level: diagnostics_sql.CHURN_RATE_BY_LEVEL,
+    diagnostics.customer_survival: diagnostics_sql.CUSTOMER_SURVIVAL,
     diagnostics.unseen_levels: diagnostics_sql.UNSEEN_LEVELS,
     diagnostics.feature_range_drift: diagnostics_sql.FEATURE_RANGE_DRIFT,
     feed.stream_feed_upsert: results_sql.CURRENT_FEED_ROWS,
@@ -87,6 +88,7 @@ ON_FULL_TABLES = [
 
 WITH_A_WAY_FOR_HUGE_INPUT = [
     intake.ingest_activity_files,
+    intake.refresh_churn_status,
     features.churn_overview,
     features.customer_profile,
     features.mean_gaps,

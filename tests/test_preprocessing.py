@@ -5,13 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbline.errors import DataCheckError, NotFittedError, SchemaError
-from ebbline.operators import categories
 from ebbline.operators.binning import QuantileBins
-from ebbline.operators.categories import CategoryEncoding, build_level_map
+from ebbline.operators.categories import CategoryEncoding, LevelMerging, build_level_map
 from ebbline.operators.checks import require_complete, require_same_customers
 from ebbline.operators.customers import summarise_customers
 from ebbline.operators.matrix import build_holdout_matrix, build_training_matrix
 from ebbline.operators.preprocessing import Preprocessing
+from ebbline.rules import ChurnRules
 from ebbline.schema import ACTIVITY, NUMERIC_FEATURES, conform
 from ebbline.session import small_table
 from ebbline.sources.tables import read_table
@@ -60,10 +60,12 @@ def test_any_text_can_be_a_column_and_unseen_levels_are_zeros(spark):
     }
 
 
-def test_too_many_columns_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(categories, "MAX_INDICATORS", 2)
+def test_only_vectors_have_a_limit_on_columns_and_the_rules_can_lift_it(spark):
+    customers, narrow = customers_with(spark, dict.fromkeys("ABC", 101)), ChurnRules(DAY, max_indicators=2)
     with pytest.raises(DataCheckError, match="rare_customers"):
-        CategoryEncoding.fit(customers_with(spark, dict.fromkeys("ABC", 101)))
+        CategoryEncoding.fit(customers, narrow)
+    assert LevelMerging.fit(customers, narrow).level_map.count() == 3
+    assert len(CategoryEncoding.fit(customers, ChurnRules(DAY, rare_customers=101, max_indicators=2)).indicators) == 1
 
 
 def test_row_order_and_later_rows_change_no_feature(spark, messy_dir, matrix):
@@ -100,10 +102,10 @@ def test_no_activity_gives_an_empty_matrix(spark):
 
 def test_a_new_state_replaces_the_old_one(spark, matrix, tmp_path):
     fitted = matrix.preprocessing
-    Preprocessing.fit(matrix.rows.where("customer_key < 50"), DAY).save(spark, tmp_path)
+    Preprocessing.fit(matrix.rows.where("customer_key < 50"), ChurnRules(DAY)).save(spark, tmp_path)
     fitted.save(spark, tmp_path)
     loaded = Preprocessing.load(spark, tmp_path)
-    assert (loaded.features, loaded.as_of) == (fitted.features, fitted.as_of)
+    assert (loaded.features, loaded.rules) == (fitted.features, fitted.rules)
     assert_same_rows(loaded.encoding.level_map.toArrow(), fitted.encoding.level_map.toArrow())
 
 
