@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ebbline.llm.frames import text_or_empty, with_fields
@@ -30,6 +30,7 @@ from ebbline.llm.text import (
     text_function,
     utf8_bytes,
 )
+from ebbline.operators.sampling import among_lowest
 from ebbline.sources.scratch import materialise, scratch_scope
 
 THRESHOLD = 0.7
@@ -84,7 +85,10 @@ def fit_toxicity(
     if not 0 < prior < 1:
         raise ValueError("the class prior must lie strictly between 0 and 1")
     toxic, corpus = (_keyed(texts, text_column, bounds.seed) for texts in (toxic, corpus))
-    return _fit(toxic.union(corpus), toxic, corpus, prior, bounds)
+    texts = toxic.withColumn("known", F.lit(True)).union(corpus.withColumn("known", F.lit(False)))
+    with scratch_scope():
+        keys = texts.groupBy("key").agg(F.max("known").alias("positive"), (~F.min("known")).alias("unlabelled"))
+        return _fit(texts.drop("known"), materialise(keys), prior, bounds)
 
 
 def fit_toxicity_from_labels(
@@ -99,9 +103,10 @@ def fit_toxicity_from_labels(
     with scratch_scope():
         verdicts = materialise(labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic")))
         labelled = texts.drop("text").join(verdicts, "doc_id", "left")
-        keys = materialise(labelled.groupBy("key").agg(F.max("toxic").alias("toxic")))
-        n_toxic, n_labelled = keys.agg(F.count_if("toxic"), F.count("toxic")).first()
-        return _fit(texts.drop("doc_id"), keys.where("toxic"), keys, (n_toxic + 1) / (n_labelled + 2), bounds)
+        keys = materialise(labelled.groupBy("key").agg(F.max("toxic").alias("positive")))
+        n_toxic, n_labelled = keys.agg(F.count_if("positive"), F.count("positive")).first()
+        keys = keys.fillna(False).withColumn("unlabelled", F.lit(True))
+        return _fit(texts.drop("doc_id"), keys, (n_toxic + 1) / (n_labelled + 2), bounds)
 
 
 def score_toxicity(
@@ -120,32 +125,32 @@ def _keyed(docs: DataFrame, text_column: str, seed: int, *others: str) -> DataFr
     return docs.select(F.xxhash64(F.lit(seed), text).alias("key"), text.alias("text"), *others)
 
 
-def _fit(
-    texts: DataFrame, positive_keys: DataFrame, all_keys: DataFrame, prior: float, bounds: SampleBounds
-) -> ToxicityClassifier:
-    def draw(keys: DataFrame, size: int, positive: bool) -> DataFrame:
-        return keys.select("key").distinct().orderBy("key").limit(size).withColumn("positive", F.lit(positive))
-
-    drawn = draw(positive_keys, bounds.positives, True).union(draw(all_keys, bounds.unlabelled, False))
-    roles = drawn.groupBy("key").agg(F.max("positive").alias("positive"), (~F.min("positive")).alias("unlabelled"))
-    with scratch_scope():
-        sample = materialise(texts.join(F.broadcast(roles), "key").distinct())
-        n_positives, n_unlabelled = sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
-        chosen = _enriched_stems(sample, n_positives, prior, bounds.stems) if n_positives and n_unlabelled else []
-        stems = pd.Index([row.stem for row in chosen], dtype=np.int64)
-        if not chosen:
-            return ToxicityClassifier(stems, np.zeros(0))
-        features = text_function(partial(_features, stems), "array<struct<stem: int, value: float>>", SAMPLE_CHUNK_BYTES)
-        examples = sample.withColumn("features", features("text")).drop("text").toArrow().sort_by("key")
-
-    positives, unlabelled = (_sparse(examples.filter(examples[role])) for role in ("positive", "unlabelled"))
+def _fit(texts: DataFrame, keys: DataFrame, prior: float, bounds: SampleBounds) -> ToxicityClassifier:
+    """``keys`` says of each distinct text whether it may serve as ``positive`` and as ``unlabelled``."""
+    sizes = {"positive": bounds.positives, "unlabelled": bounds.unlabelled}
+    totals = keys.agg(*(F.count_if(role).alias(role) for role in sizes)).first()
+    drawn = {
+        role: F.col(role) & among_lowest(keys.where(role), F.col("key"), size, totals[role])
+        for role, size in sizes.items()
+    }
+    roles = keys.withColumns(drawn).where("positive OR unlabelled")
+    sample = materialise(texts.join(F.broadcast(roles), "key").distinct())
+
+    n_positives = min(bounds.positives, totals.positive)
+    chosen = _enriched_stems(sample, n_positives, prior, bounds.stems) if n_positives and totals.unlabelled else []
+    stems = pd.Index([row.stem for row in chosen], dtype=np.int64)
+    if not chosen:
+        return ToxicityClassifier(stems, np.zeros(0))
+    features = text_function(partial(_features, stems), "array<struct<stem: int, value: float>>", SAMPLE_CHUNK_BYTES)
+    examples = sample.withColumn("features", features("text")).drop("text").toArrow().sort_by("key")
+    positives, unlabelled = (_sparse(examples.filter(examples[role])) for role in sizes)
     return ToxicityClassifier(stems, fit_weights(positives, unlabelled, prior, np.array([row.trust for row in chosen])))
 
 
-def _enriched_stems(sample: DataFrame, n_positives: int, prior: float, limit: int) -> list:
+def _enriched_stems(sample: DataFrame, n_positives: int, prior: float, limit: int) -> list[Row]:
     """The stems that stand out most in the positives. Trust grows with the evidence and with a stem's purity."""
-    partial_votes = sample.select("positive", "text").mapInArrow(_count_votes, "stem long, texts long, own long, n long")
-    votes = materialise(partial_votes.groupBy("stem").agg(*(F.sum(c).alias(c) for c in ("texts", "own", "n"))))
+    by_chunk = sample.select("positive", "text").mapInArrow(_count_votes, "stem long, texts long, own long, n long")
+    votes = materialise(by_chunk.groupBy("stem").agg(*(F.sum(c).alias(c) for c in ("texts", "own", "n"))))
     share = votes.agg(F.try_divide(F.sum("own"), F.sum("n"))).first()[0]
     if share in (None, 0, 1):
         return []
