@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ebbline.llm.frames import text_or_empty
-from ebbline.llm.text import Words, chunk_ranges, lists_of, places_in_runs
+from ebbline.llm.text import Words, chunk_ranges, places_in_runs
 
 CHUNK_BYTES = 8 * 2**20
 REMEMBERED_WORDS = 2**20
@@ -80,7 +80,8 @@ class Encoder:
         )
         new = np.append(plain, others)
         places[new] = len(self._words) + np.arange(len(new))
-        self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), pa.concat_arrays([self._ids, *encoded])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
     def _encode_plain(self, words: list[str]) -> list[list[int]]:
@@ -145,13 +146,13 @@ def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, piece_tokens: int, end_id:
     owners, numbers = np.repeat(np.arange(len(sizes)), per_document), places_in_runs(per_document)
     starts = numbers * piece_tokens
     lengths = np.minimum(sizes[owners] + 1 - starts, piece_tokens)
-    byte_offsets = np.append(0, np.cumsum(lengths) * ids.itemsize).astype(np.int32)
+    byte_offsets = pa.py_buffer(np.append(0, np.cumsum(lengths) * ids.itemsize).astype(np.int32))
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "piece": numbers.astype(np.int32),
             "start": starts,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids)]),
+            "ids": pa.Array.from_buffers(pa.binary(), len(starts), [None, byte_offsets, pa.py_buffer(ids)]),
         }
     )

@@ -34,6 +34,7 @@ RECORD_COLUMNS = """
 """
 PAGE_URN = "urn:ebbline:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 REVISIT_BYTES = 100
 BATCH_BYTES = 4 * 2**20
 MAX_RECORD_BYTES = 2**30
@@ -97,8 +98,8 @@ def archived_pages(records: DataFrame) -> DataFrame:
         return F.regexp_extract(record_id, f"<{PAGE_URN}(.*)>", 1).try_cast("long")
 
     damage = F.raise_error(F.format_string("%s at byte %d of %s", "error", "offset", "archive"))
-    is_revisit = F.col("record_type") == "revisit"
-    full_size = F.when(is_revisit, F.col("http_headers")["content-length"].cast("long")).otherwise(F.col("payload_bytes"))
+    declared_size = F.col("http_headers")["content-length"].cast("long")
+    full_size = F.when(F.col("record_type") == "revisit", declared_size).otherwise(F.col("payload_bytes"))
     return records.where(F.when(F.col("error").isNull(), True).otherwise(damage)).select(
         page_id(F.col("record_id")).alias("page_id"),
         full_size.alias("payload_bytes"),
@@ -169,10 +170,9 @@ def _page_record(page: dict, date: str, level: int) -> bytes:
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "Content-Type": "application/http; msgtype=response",
     }
-    payload = page["payload"]
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = HTTP_HEAD % len(page["payload"])
     if page["original"] in (None, page["page_id"]):
-        return encode_record(headers, http_head + payload, level)
+        return encode_record(headers, http_head + page["payload"], level)
     original = f"<{PAGE_URN}{page['original']}>"
     revisit = {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": original}
     return encode_record(headers | revisit, http_head, level)

@@ -64,8 +64,10 @@ def _rolling_hashes(hashes: Column, length: int) -> Column:
         return hashes
 
     def extend(heads: Column, head_length: int, tails: Column) -> Column:
+        bits = (length - head_length) % 64
+
         def roll(head: Column, tail: Column) -> Column:
-            rotated = F.shiftleft(head, length - head_length).bitwiseOR(F.shiftrightunsigned(head, head_length - length))
+            rotated = F.shiftleft(head, bits).bitwiseOR(F.shiftrightunsigned(head, 64 - bits))
             return rotated.bitwiseXOR(F.coalesce(tail, F.lit(0)))
 
         return F.zip_with(heads, _skip(tails, head_length), roll)

@@ -18,7 +18,8 @@ def corpus_dir(spark, tmp_path_factory):
     languages = {n: "soft" if n % 2 else "hard" for n in range(100, 445)}
     texts = {n: " ".join(random_words(n, 120, SYLLABLES[language])) for n, language in languages.items()}
     # Document 444 is a near copy of a toxic one, and stays because that is gone before copies are sought.
-    texts |= {440: "1 + 1 = 2", 441: texts[101], 442: f"{texts[102]} more", 443: f"{texts[443]} {ITEM}", 444: texts[400]}
+    texts[444] = texts[400]
+    texts |= {440: "1 + 1 = 2", 441: texts[101], 442: f"{texts[102]} more", 443: f"{texts[443]} {ITEM}"}
     texts |= {n: f"{texts[n]} zork zorks zorked" for n in TOXIC}
     tables = {
         "documents": ([(n, text, languages[n]) for n, text in texts.items()], "doc_id long, text string, lang string"),
