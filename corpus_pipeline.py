@@ -14,7 +14,7 @@ from ebbline.llm import jobs, toxicity
 from ebbline.llm.decontamination import drop_contaminated
 from ebbline.llm.near_duplicates import drop_near_duplicates
 from ebbline.llm.packing import pack_pieces
-from ebbline.sources.scratch import materialise
+from ebbline.sources.scratch import materialise_result
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -64,8 +64,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder, and read by the next stage."""
-    docs = jobs.read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder, read by the next stage, and removed once that is written.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return jobs.read_corpus_table(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        return materialise_result(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
