@@ -20,6 +20,11 @@ def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def readable(column: str | Column) -> Column:
+    """Text that Python can decode: null is empty, and bytes that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, even if ``body`` uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

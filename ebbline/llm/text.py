@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.llm.frames import readable
+
 CHUNK_BYTES = 16 * 2**20
 ROW_BYTES = 64
 
@@ -41,12 +43,12 @@ def chunk_ranges(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[str | Column], Column]:
-    """A column function that calls ``compute`` on chunks of texts, in which null has become empty."""
+    """A column function that calls ``compute`` on chunks of ``readable`` texts."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows].fill_null("")) for rows in chunk_ranges(texts, chunk_bytes)])
+        return pa.concat_arrays([compute(texts[rows]) for rows in chunk_ranges(texts, chunk_bytes)])
 
-    return F.arrow_udf(in_chunks, result_type)
+    return lambda text: F.arrow_udf(in_chunks, result_type)(readable(text))
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
@@ -117,5 +119,5 @@ def count_words(texts: DataFrame, normalise: Callable[[pa.Array], pa.Array]) ->
                 counts = np.append(np.bincount(words.codes), len(words.lengths))
                 yield pa.record_batch({"label": pa.repeat(label, len(counts)), "word": spellings, "n": counts})
 
-    counted = texts.mapInArrow(count_chunks, "label string, word string, n long")
+    counted = texts.withColumn("text", readable("text")).mapInArrow(count_chunks, "label string, word string, n long")
     return counted.groupBy("label", "word").agg(F.sum("n").alias("n"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ebbline.llm.frames import text_or_empty
+from ebbline.llm.frames import readable
 from ebbline.llm.text import Words, chunk_ranges, places_in_runs
 
 CHUNK_BYTES = 8 * 2**20
@@ -130,7 +130,7 @@ def token_pieces(
             encoder = encoder or Encoder(definition, by_word)
             yield _pieces(chunk["doc_id"], encoder.encode(chunk["text"]), piece_tokens, end_id)
 
-    texts = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).alias("doc_id"), readable(text_column).alias("text"))
     return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary")
 
 

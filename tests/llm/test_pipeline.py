@@ -1,11 +1,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ebbline.session import small_table
 from ebbline.sources.scratch import materialise
-from tests.llm.support import ODD_ROWS, random_words, with_clashing_columns
+from tests.llm.support import ODD_ROWS, documents, random_words, with_clashing_columns
 
 ITEM = " ".join(random_words(0, 20))
 SYLLABLES = {"soft": ("ba", "do", "fi", "ku", "le", "mo"), "hard": ("grz", "szcz", "wy", "prz", "cki", "dz")}
@@ -52,3 +53,11 @@ def test_a_run_packs_the_clean_documents(spark, corpus_dir):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, corpus_dir, no_docs, name, stage):
     assert stage(spark, no_docs, corpus_dir).collect() == []
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, corpus_dir):
+    broken = F.concat(F.lit("corrupted on purpose: "), F.unhex(F.lit("FFC3")).cast("string"))
+    docs = documents(spark, [(1, "")]).withColumns({"text": broken, "lang": F.lit("soft")})
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialise(stage(spark, docs, corpus_dir))
+    assert [(row.doc_id, row.piece) for row in docs.collect()] == [(1, 0)]
