@@ -12,7 +12,7 @@ from ebbline.sources.scratch import materialise
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked ids, ``(node, root)`` for every id that is not the least of its component.
 
-    Each round hooks every node to its least neighbour and moves its other links there, which about halves the
+    Each iteration hooks every node to its least neighbour and moves its other links there, which about halves the
     length of any path. A hub's links are never listed in one place: they only enter a minimum and a join.
     """
     edges = materialise(links.select(*_downhill(*links.columns)).where(F.col("node") != F.col("root")).distinct())

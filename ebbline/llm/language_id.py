@@ -57,7 +57,7 @@ def fit_language_identifier(
     *,
     text_column: str = "text",
     language_column: str = "lang",
-    rounds: int = 3,
+    iterations: int = 3,
     max_languages: int = 500,
 ) -> LanguageIdentifier:
     """Learn from every row that names its language. Repeated rows count again, and a null text is an empty one.
@@ -71,7 +71,7 @@ def fit_language_identifier(
         if len(sizes) > max_languages:
             raise DataCheckError(f"{language_column} names more than max_languages={max_languages} languages")
         languages = tuple(size.label for size in sizes)
-        log_weights = fit_piece_weights(counts, languages, vocabulary, rounds)
+        log_weights = fit_piece_weights(counts, languages, vocabulary, iterations)
     documents = np.array([size.n for size in sizes], float)
     return LanguageIdentifier(vocabulary, languages, np.log(documents / documents.sum()), log_weights)
 

@@ -129,15 +129,15 @@ def word_log_probabilities(vocabulary: PieceVocabulary, log_weights: np.ndarray,
 
 
 def fit_piece_weights(
-    word_counts: DataFrame, labels: Sequence[str], vocabulary: PieceVocabulary, rounds: int
+    word_counts: DataFrame, labels: Sequence[str], vocabulary: PieceVocabulary, iterations: int
 ) -> np.ndarray:
     """Estimate log-probabilities by label and piece from ``(label, word, n)`` rows, by expectation maximisation.
 
-    Each round is one pass over the distinct words, and brings back at most one count per label and piece. The
+    Each iteration is one pass over the distinct words, and brings back at most one count per label and piece. The
     vocabulary's own scores are the starting point, and a weak prior that keeps every piece possible.
     """
     log_weights = np.tile(vocabulary.log_prior, (len(labels), 1))
-    for _ in range(rounds if labels else 0):
+    for _ in range(iterations if labels else 0):
         counts = _expected_counts(word_counts, labels, vocabulary, log_weights)
         counts += PRIOR_PIECES * np.exp(vocabulary.log_prior)
         log_weights = np.log(counts / counts.sum(axis=1, keepdims=True))

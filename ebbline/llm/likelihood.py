@@ -41,16 +41,16 @@ class LanguageModel:
 
 
 def fit_language_model(
-    corpus: DataFrame, vocabulary: PieceVocabulary, *, text_column: str = "text", rounds: int = 3
+    corpus: DataFrame, vocabulary: PieceVocabulary, *, text_column: str = "text", iterations: int = 3
 ) -> LanguageModel:
-    """Count every token of the corpus and adapt the vocabulary's scores to it; ``rounds=0`` leaves them as they are.
+    """Count every token of the corpus and adapt the vocabulary's scores to it, unless ``iterations`` is 0.
 
     Repeated rows count again, and a null text is an empty one. An empty corpus gives the vocabulary's own model.
     """
     texts = corpus.select(F.lit("").alias("label"), F.col(text_column).alias("text"))
     counts = materialise(count_words(texts, pc.ascii_lower))
     totals = counts.agg(F.sum(F.when(F.col("word") == "", F.col("n"))), F.sum("n"), F.count("*")).first()
-    log_weights = fit_piece_weights(counts, [""], vocabulary, rounds)
+    log_weights = fit_piece_weights(counts, [""], vocabulary, iterations)
     return LanguageModel(vocabulary, log_weights, counts.select("word", "n"), *(total or 0 for total in totals))
 
 
