@@ -25,16 +25,16 @@ def spark(tmp_path_factory):
 def data_dir():
     """Tables with about two thousand customers, enough for models to learn from."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def raw_files(data_dir, tmp_path_factory):
-    """The exported lines as a folder of files."""
+    """The exported lines of about three thousand customers, as a folder of files."""
     folder = tmp_path_factory.mktemp("files")
     texts = "SELECT file_id, string_agg(line_text, chr(10) ORDER BY line_no) AS text FROM export_lines GROUP BY 1"
-    for file in support.run_sql(data_dir, texts).to_pylist():
+    for file in support.run_sql(Path(data_dir).with_name("sf0.1"), texts).to_pylist():
         (folder / f"{file['file_id']:04d}.csv").write_text(file["text"], encoding="utf-8")
     return str(folder)
 
