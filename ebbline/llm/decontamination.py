@@ -9,24 +9,25 @@ directions, so the result is exact whatever the hashes do.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import broadcast_if_few, let, text_or_empty
-from ebbline.llm.winnowing import Winnowing, hash_of, position_of
+from ebbline.llm.frames import broadcast_if_few, text_or_empty
 from ebbline.sources.scratch import materialise
 
 SPAN = 10
 # Listed one by one, the characters make a lookup table, which is matched much faster than their ranges.
 SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
+OFFSET_BITS = 16
 BROADCAST_BYTES = 256 * 2**20
 
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, span: int = SPAN, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """For each document, what it shares with the ``item_id`` and ``text`` rows of ``benchmark``, in one scan.
+    """For each document, what it shares with the ``item_id`` and ``text`` rows of ``benchmark``.
 
     Returns ``doc_id``, ``n_words``, the merged ``spans`` of words (``start`` included, ``end`` not, from 0) that lie
     in a passage, their total ``n_hit``, the sorted ``items``, and ``contaminated``. Whole texts are searched, and
@@ -35,11 +36,9 @@ def find_contamination(
     an id marks words but is not listed.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), _key(text_column).alias("key"), _words(text_column))
-    hits = _extended_fingerprints(texts.withColumn("n_words", F.size("words").cast("long")), benchmark, span)
+    matches = _matches(texts.withColumn("n_words", F.size("words").cast("long")), benchmark, span)
     is_hit = F.col("is_hit")
-    # Its first fingerprint stands for a document even if nothing is hit.
-    found = hits.where(is_hit | (F.zeroifnull("number") == 0)).groupBy("doc_id", "key", "n_words")
-    found = found.agg(
+    found = matches.groupBy("doc_id", "key", "n_words").agg(
         _merged(F.collect_set(F.when(is_hit, F.struct("start", "end")))).alias("spans"),
         F.sort_array(F.collect_set(F.when(is_hit, F.col("item_id")))).alias("items"),
     )
@@ -50,8 +49,9 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = SPAN, text_column: str = "text") -> DataFrame:
     """The rows, repeated or not and with all their columns, in which ``find_contamination`` finds nothing."""
-    hits = _extended_fingerprints(docs.select(_key(text_column).alias("key"), _words(text_column)), benchmark, span)
-    leaked = broadcast_if_few(materialise(hits.where("is_hit").select("key").distinct()))
+    matches = _matches(docs.select(_key(text_column).alias("key"), _words(text_column)), benchmark, span)
+    by_text = matches.where(F.col("needed").isNotNull()).groupBy("key").agg(F.bool_or("is_hit").alias("is_hit"))
+    leaked = broadcast_if_few(materialise(by_text.where("is_hit").select("key")))
     return docs.join(leaked, _key(docs[text_column]) == leaked["key"], "anti")
 
 
@@ -64,25 +64,28 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS), "").alias("words")
 
 
-def _extended_fingerprints(documents: DataFrame, benchmark: DataFrame, span: int) -> DataFrame:
-    """Every fingerprint of the documents' ``words``, with each ``item_id`` that has it too.
+def _matches(documents: DataFrame, benchmark: DataFrame, span: int) -> DataFrame:
+    """The fingerprints that documents share with items, and at least one row for every document.
 
     The words agree from ``start`` to ``end``, and ``is_hit`` if that is a whole passage. Together the hits cover
     exactly the occurrences of passages. Short items need denser fingerprints. They are grouped by the power of two
-    that their length reaches, and only the groups that occur cost anything.
+    that their length reaches, and only the groups that occur cost a pass over the documents.
     """
-    if span < 1:
-        raise ValueError("a passage has at least one word")
+    if not 1 <= span < 2**OFFSET_BITS:
+        raise ValueError(f"a passage has from 1 to {2**OFFSET_BITS - 1} words")
     needed = F.least(F.size("words"), F.lit(span))
     group = F.when(needed == span, span).otherwise(F.pow(2, F.length(F.bin(needed)) - 1).cast("int"))
-    items = benchmark.select("item_id", _words("text")).withColumns({"needed": needed, "own_group": group})
-    items = items.where(F.col("needed") > 0)
-    groups = sorted(row.own_group for row in items.select("own_group").distinct().collect()) or [span]
-
-    prints = let(F.col("words"), lambda words: F.concat(*(_fingerprints(words, group, span) for group in groups)))
-    wanted = items.select("item_id", "needed", "own_group", F.inline(prints)).where("group = own_group")
-    wanted = materialise(wanted.select("group", "hash", "item_id", "needed", "before", "onward").distinct())
-    row_bytes = F.octet_length(F.concat_ws("", "item_id", "before", "onward")) + 32 * span + 64
+    items = benchmark.select("item_id", _words("text")).withColumn("needed", needed).where(F.col("needed") > 0)
+    groups = sorted(shortest for (shortest,) in items.select(group).distinct().collect()) or [span]
+    return reduce(
+        DataFrame.union, (_extended(documents, items.where(group == n), n, min(2 * n - 1, span)) for n in groups)
+    )
+
+
+def _extended(documents: DataFrame, items: DataFrame, shortest: int, longest: int) -> DataFrame:
+    wanted = _winnowed(items, shortest, longest).select("hash", "item_id", "needed", "before", "onward")
+    wanted = materialise(wanted.distinct())
+    row_bytes = F.octet_length(F.concat_ws("", "item_id", "before", "onward")) + 32 * longest + 64
     if (wanted.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
         wanted = F.broadcast(wanted)
 
@@ -90,29 +93,45 @@ def _extended_fingerprints(documents: DataFrame, benchmark: DataFrame, span: int
         same = F.zip_with(f"doc.{side}", f"item.{side}", lambda one, other: F.coalesce(one == other, F.lit(False)))
         return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
-    found = documents.select("*", F.posexplode_outer(prints).alias("number", "print")).drop("words")
-    joined = found.select("*", "print.*").alias("doc").join(wanted.alias("item"), ["group", "hash"], "left")
+    joined = _winnowed(documents, shortest, longest).alias("doc").join(wanted.alias("item"), "hash", "left")
     start, end = F.col("position") - equal_words("before"), F.col("position") + equal_words("onward")
-    is_hit = F.col("needed").isNotNull() & (end - start >= F.col("needed"))
-    return joined.withColumns({"start": start, "end": end, "is_hit": is_hit})
-
-
-def _fingerprints(words: Column, group: int, span: int) -> Column:
-    """The grams kept for passages of ``group`` words or more, each with the words that such a passage could reach."""
-    gram, longest = min(group, max(4, group // 2)), min(2 * group - 1, span)
-
-    def with_context(mark: Column) -> Column:
-        position = position_of(mark)
-        reach = F.least(position, F.lit(longest - gram))
-        return F.struct(
-            F.lit(group).alias("group"),
-            hash_of(mark).alias("hash"),
-            position.alias("position"),
-            F.reverse(F.slice(words, position - reach + 1, reach)).alias("before"),
-            F.slice(words, position + 1, longest).alias("onward"),
-        )
-
-    return F.transform(Winnowing(gram, group - gram + 1).marks(words), with_context)
+    return (
+        joined.where(F.col("needed").isNotNull() | (F.col("window") == 0))
+        .select(*documents.drop("words").columns, "item_id", "needed", start.alias("start"), end.alias("end"))
+        .withColumn("is_hit", F.col("end") - F.col("start") >= F.col("needed"))
+    )
+
+
+def _winnowed(texts: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """One row for each gram that has the least hash, rightmost on a tie, in a window of ``shortest`` words.
+
+    It carries the words ``before`` it and from it ``onward`` that a passage of ``longest`` words could reach. Every
+    window is a row of plain expressions, so this runs in generated code, where the words are never copied.
+    """
+    gram, window = min(shortest, max(4, shortest // 2)), F.col("window")
+    last_window = F.greatest(F.size("words") - shortest, F.lit(0))
+    windows = texts.withColumn("window", F.explode(F.sequence(F.lit(0), last_window)))
+    # Offset 0 is the word before the window, so that a row also knows what the window before it kept.
+    words = {f"word_{offset}": F.xxhash64(F.get("words", window + (offset - 1))) for offset in range(shortest + 1)}
+    grams = {
+        f"gram_{offset}": F.xxhash64(*list(words)[offset : offset + gram]).bitwiseOR(2**OFFSET_BITS - 1) - offset
+        for offset in range(shortest - gram + 2)
+    }
+    kept, kept_before = (F.least(*names, F.lit(2**63 - 1)) for names in (list(grams)[1:], list(grams)[:-1]))
+    # A filter would be pushed below the hashes and compute each of them many times; a generator stays put.
+    if_new = F.explode(F.when((window == 0) | (kept != kept_before), F.array(kept)))
+    marked = windows.withColumns(words).withColumns(grams).withColumn("mark", if_new)
+
+    position = window - 1 + F.bitwise_not("mark").bitwiseAND(2**OFFSET_BITS - 1).cast("int")
+    reach = F.least(position, F.lit(longest - gram))
+    return marked.select(
+        *texts.drop("words").columns,
+        window,
+        F.shiftright("mark", OFFSET_BITS).alias("hash"),
+        position.alias("position"),
+        F.reverse(F.slice("words", position - reach + 1, reach)).alias("before"),
+        F.slice("words", position + 1, longest).alias("onward"),
+    )
 
 
 def _merged(stretches: Column) -> Column:

@@ -7,6 +7,9 @@
 3. Buckets that still hold several classes may hide further links. An exact prefix filter finds them, without
    pairing the members of one class, or texts that only share a common passage.
 4. The classes are the connected components of the verified links.
+
+Texts that fall just short of the threshold with each other, each in other places, cannot be ruled out unseen by any
+exact method. Step 3 tests such pairs inside its join on small bitmaps, and emits only those that pass.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from ebbline.sources.scratch import materialise
 
 # Signatures are fastest when their working arrays fit in the processor's cache.
 CHUNK_BYTES = 2**19
+# A bitmap is this many long columns. With more, or as an array, the join outgrows what the JVM compiles.
+BITMAP = tuple(f"bits_{n}" for n in range(16))
 
 
 @dataclass(frozen=True)
@@ -153,17 +158,29 @@ def _prefixes(texts: DataFrame, bags: DataFrame, similarity: Similarity) -> Data
 
     ``reach`` counts the text's tokens that are at least as common and occur in other classes. It bounds the
     overlap of any such pair whose rarest shared token this is (Xiao and others, "Efficient Similarity Joins", 2008).
+    All ``n_shared`` tokens that occur in other classes each flip one bit of the text's bitmap.
     """
     postings = bags.join(broadcast_if_few(texts), "doc_id").select(
-        "doc_id", "class_id", F.size("tokens").alias("size"), "tokens"
+        "doc_id", "class_id", F.size("tokens").alias("size"), F.hash("tokens").alias("text_hash"), "tokens"
     )
     postings = postings.withColumn("token", F.explode("tokens")).drop("tokens")
     spread = postings.groupBy("token").agg(
         F.count("*").alias("texts"), (F.min("class_id") < F.max("class_id")).alias("mixed")
     )
     shared = broadcast_if_few(materialise(spread.where("mixed").drop("mixed")))
-    reach = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("texts"), "token"))
-    ranked = postings.join(shared, "token").withColumn("reach", reach).drop("texts")
+    commonest_first = Window.partitionBy("doc_id", "text_hash").orderBy(F.desc("texts"), "token")
+    whole_text = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word, bit = F.pmod(F.shiftright("token", 6), F.lit(len(BITMAP))), F.expr("shiftleft(1L, int(token & 63))")
+    flips = (F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(len(BITMAP)))
+    ranked = postings.join(shared, "token").select(
+        "doc_id",
+        "class_id",
+        "size",
+        "token",
+        F.row_number().over(commonest_first).alias("reach"),
+        F.count("*").over(whole_text).alias("n_shared"),
+        *(flip.over(whole_text).alias(name) for flip, name in zip(flips, BITMAP, strict=True)),
+    )
     return materialise(ranked.where(similarity.reached(F.col("reach"), F.col("size") + F.col("reach"))))
 
 
@@ -186,10 +203,14 @@ def _cross_class_pairs(texts: DataFrame, bags: DataFrame, similarity: Similarity
     smaller = hopeful.where(similarity.reached(reach, 2 * size)).alias("a")
     meets = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
     larger = hopeful.withColumn("in_main", F.explode(meets)).alias("b")
+    # Every bit in which two bitmaps differ stands for a token that only one of the texts has.
+    differing = sum(F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in BITMAP)
+    sizes = F.col("a.size") + F.col("b.size")
     possible = (
         (F.col("a.class_id") != F.col("b.class_id"))
         & (F.col("a.size") <= F.col("b.size"))
-        & similarity.reached(F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size"))
+        & similarity.reached(F.least("a.reach", "b.reach"), sizes)
+        & similarity.reached(F.shiftright(F.col("a.n_shared") + F.col("b.n_shared") - differing, 1), sizes)
     )
     ids = "a.doc_id", "b.doc_id"
     pairs = smaller.join(larger, ["token", "in_main"]).where(possible)

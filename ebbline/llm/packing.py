@@ -83,8 +83,11 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces:
     # Only repeated ids can overfill a pool. Its rows are then dealt again by their number in the stored table.
     sizes = pooled.groupBy("pool").agg(F.ceil(F.count("*") / pool_pieces).alias("parts"))
     overfull = broadcast_if_few(materialise(sizes.where(F.col("parts") > 2)))
-    again = F.col("pool") + n_pools * F.coalesce(F.pmod(F.xxhash64("row"), F.col("parts")), F.lit(0))
-    pooled = pooled.join(overfull, "pool", "left").select("given", again.alias("pool"))
+    part = F.coalesce(F.pmod(F.xxhash64("row"), F.col("parts")), F.lit(0))
+    # Pools are few and large, so they go to the tasks in turn; hashing would give some tasks several times as many.
+    n_tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = ((F.col("pool") + part) % n_tasks).cast("int").alias("task")
+    pooled = pooled.join(overfull, "pool", "left").select("given", task, (F.col("pool") + n_pools * part).alias("pool"))
 
     def pack(pool: pa.Table) -> pa.Table:
         rows = pa.Table.from_struct_array(pool["given"])
@@ -94,7 +97,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces:
         return pa.table({"given": pool["given"], "sequence_id": first_id + sequences[back], "offset": offsets[back]})
 
     schema = stored.select("given").schema.add("sequence_id", "long").add("offset", "long")
-    return pooled.groupBy("pool").applyInArrow(pack, schema).select("given.*", "sequence_id", "offset")
+    pools = pooled.repartitionById(n_tasks, "task").groupBy("task", "pool")
+    return pools.applyInArrow(pack, schema).select("given.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

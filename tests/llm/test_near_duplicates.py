@@ -88,14 +88,27 @@ def test_hard_groups_match_brute_force(spark, without_broadcasts):
     assert dict(rows_of(near_duplicate_classes(documents(spark, rows)))) == expected
 
 
-def test_large_groups_cost_about_one_comparison_per_member(spark, monkeypatch):
-    compared, verified = [], near_duplicates._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each verification."""
+    counts, verified = [], near_duplicates._verified
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
+def test_texts_just_short_of_the_threshold_are_not_all_paired(spark, compared):
+    draw, base = random.Random(1), random_words(1, 300)
+    rows = [(n, " ".join(edited(base, draw.sample(range(5, 295, 5), 5), n))) for n in range(200)]
+    assert dict(rows_of(near_duplicate_classes(documents(spark, rows)))) == brute_force_classes(rows)
+    assert sum(compared) < 500
+
+
+def test_large_groups_cost_about_one_comparison_per_member(spark, compared):
     base, passage = random_words(1, 200), random_words(2, 70)
     texts = [base] * 600 + [edited(base, [n % 200], n) for n in range(600)]
     texts += [passage + random_words(10 + n, 20) for n in range(600)]

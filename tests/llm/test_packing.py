@@ -98,7 +98,9 @@ def test_an_empty_table_packs_into_nothing(no_docs):
 
 
 def test_the_supplied_documents_fill_their_sequences(spark, data_dir):
-    packed = jobs.packing_plan(spark, data_dir).toPandas()
+    plan = jobs.packing_plan(spark, data_dir)
+    assert plan._jdf.queryExecution().executedPlan().toString().count(" Exchange ") == 1
+    packed = plan.toPandas()
     pieces = expected_pieces(supplied(data_dir)[["doc_id", "text"]].itertuples(index=False))
     assert sorted(packed.iloc[:, :5].itertuples(index=False)) == sorted((*p[:4], zlib.crc32(p[4])) for p in pieces)
     assert_within(packed, Capacity())

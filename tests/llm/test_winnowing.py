@@ -56,16 +56,14 @@ def test_fingerprints_match_the_textbook_form(spark, gram, window):
     texts = [draw.choices("abc"[: 1 + size % 3], k=size) for size in range(45)] + [random_words(1, 500)]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     prints = dict(rows_of(fingerprint_documents(docs, winnowing=Winnowing(gram, window)), "doc_id", "fingerprint"))
-    assert {n: list(map(tuple, prints[n])) for n in prints} == {n: winnowed(t, gram, window) for n, t in enumerate(texts)}
+    assert prints == {n: winnowed(words, gram, window) for n, words in enumerate(texts)}
 
 
 def test_every_passage_of_the_guaranteed_length_is_located(spark):
-    passages = [random_words(n, DEFAULT.guarantee) for n in range(60)]
-    rows = [
-        (n, *(" ".join(random_words(seed + n, before) + passage + random_words(-seed - n, 20)) for seed, before in sides))
-        for n, passage in enumerate(passages)
-        for sides in [((100, n), (200, 60 - n))]
-    ]
+    def with_passage(number, seed, start):
+        return " ".join(random_words(seed, start) + random_words(number, DEFAULT.guarantee) + random_words(7 * seed, 9))
+
+    rows = [(n, with_passage(n, 100 + n, n), with_passage(n, 200 + n, 60 - n)) for n in range(60)]
     pairs = small_table(spark, rows, "start int, one string, other string")
     for start, shared in pairs.select("start", shared_grams(fingerprint("one"), fingerprint("other"))).collect():
         assert shared and all(start <= gram.position < start + DEFAULT.window for gram in shared)
@@ -114,6 +112,14 @@ def test_ten_words_of_an_item_drop_a_document_and_nine_do_not(spark):
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter([*rows[:21], *ODD_ROWS])
 
 
+def test_windows_are_hashed_in_generated_code_and_no_text_is_shuffled(spark, data_dir):
+    found = jobs.benchmark_contamination(spark, data_dir)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(re.findall(r"\*\(\d+\) Generate", plan)) == plan.count("Generate") == 2
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["doc_id"]
+
+
 def test_empty_tables_contaminate_nothing(spark, odd_docs, no_docs):
     clean = find_contamination(odd_docs, benchmark(spark, []))
     assert rows_of(clean, "n_hit", "items", "contaminated") == [(0, [], False)] * len(set(ODD_ROWS))
