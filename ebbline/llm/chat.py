@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import broadcast_if_few, let, text_or_empty
+from ebbline.llm.frames import broadcast_if_small, let, text_or_empty
 from ebbline.operators.running import running_totals
 from ebbline.sources.scratch import materialise
 
@@ -85,7 +85,7 @@ def _segments(rows: DataFrame, limit: int) -> DataFrame:
     long_ids = materialise(rows.groupBy("conv_id").count().where(F.col("count") > limit).select("conv_id").toDF("long"))
     if long_ids.isEmpty():
         return whole(rows)
-    long_ids, is_long = broadcast_if_few(long_ids), F.col("conv_id").eqNullSafe(F.col("long"))
+    long_ids, is_long = broadcast_if_small(long_ids), F.col("conv_id").eqNullSafe(F.col("long"))
     long = rows.join(long_ids, is_long, "semi").withColumns(
         {"key": F.struct("conv_id"), "copy": F.monotonically_increasing_id(), "n": F.lit(1)}
     )

@@ -5,28 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import broadcast_if_few
+from ebbline.llm.frames import compacted, is_small
 from ebbline.sources.scratch import materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of linked ids, ``(node, root)`` for every id that is not the least of its component.
+    """From a written table of linked ids, ``(node, root)`` for every id that is not the least of its component.
 
     Each iteration hooks every node to its least neighbour and moves its other links there, which about halves the
     length of any path. A hub's links are never listed in one place: they only enter a minimum and a join.
     """
-    edges = materialise(links.select(*_downhill(*links.columns)).where(F.col("node") != F.col("root")).distinct())
+    edges = links.select(*_downhill(*links.columns)).where(F.col("node") != F.col("root"))
     while True:
-        parents = broadcast_if_few(materialise(edges.groupBy("node").agg(F.min("root").alias("parent"))))
+        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = F.broadcast(parents) if is_small(edges) else materialise(parents)
         hooked = edges.join(parents, "node").join(parents.toDF("root", "beyond"), "root", "left")
         is_hook = F.col("root") == F.col("parent")
         moved = hooked.select(
             *_downhill(F.when(is_hook, F.col("node")).otherwise(F.col("parent")), F.coalesce("beyond", "root")),
             (~is_hook | F.col("beyond").isNotNull()).alias("changed"),
-        )
+        ).where(F.col("node") != F.col("root"))
+        moved = compacted(moved.groupBy("node", "root").agg(F.max("changed").alias("changed")), edges)
+        edges = moved.drop("changed")
         if moved.where("changed").isEmpty():
             return edges
-        edges = materialise(moved.where(F.col("node") != F.col("root")).select("node", "root").distinct())
 
 
 def _downhill(one: str | Column, other: str | Column) -> tuple[Column, Column]:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import broadcast_if_few, text_or_empty
+from ebbline.llm.frames import broadcast_if_small, text_or_empty
 from ebbline.sources.scratch import materialise
 
 SPAN = 10
@@ -51,7 +51,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = SPAN, t
     """The rows, repeated or not and with all their columns, in which ``find_contamination`` finds nothing."""
     matches = _matches(docs.select(_key(text_column).alias("key"), _words(text_column)), benchmark, span)
     by_text = matches.where(F.col("needed").isNotNull()).groupBy("key").agg(F.bool_or("is_hit").alias("is_hit"))
-    leaked = broadcast_if_few(materialise(by_text.where("is_hit").select("key")))
+    leaked = broadcast_if_small(materialise(by_text.where("is_hit").select("key")))
     return docs.join(leaked, _key(docs[text_column]) == leaked["key"], "anti")
 
 

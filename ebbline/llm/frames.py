@@ -8,7 +8,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000
+from ebbline.sources.scratch import materialise
+
+BROADCAST_BYTES = 8 * 2**20
+FILE_BYTES = 128 * 2**20
 
 
 def spare_name() -> str:
@@ -37,10 +40,30 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.drop(*rows.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Count a written table of narrow rows, and mark it for broadcast if it has few.
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of the files behind a written table. No job is run."""
+    scans = stored._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a written table may be broadcast. Its keys must be distinct, or its files would hide their number."""
+    return stored_bytes(stored) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a written table for broadcast if it ``is_small``.
 
     A larger one is joined by shuffle. As it is read from files, adaptive execution can split the partitions of
     crowded keys in that join, which it cannot do directly behind an aggregation.
     """
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def compacted(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Materialise a summary of the written table ``source``, in one file per core or per ``FILE_BYTES`` of that.
+
+    Shuffle partitions are sized for what enters them. Where little is left, each would write a tiny file.
+    """
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(source) // FILE_BYTES)
+    return materialise(rows.repartition(files))

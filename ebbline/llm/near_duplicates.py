@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.bag_minhash import band_keys, occurrence_tokens, shingle_bags
 from ebbline.llm.components import connected_components
-from ebbline.llm.frames import broadcast_if_few, text_or_empty
+from ebbline.llm.frames import broadcast_if_small, compacted, text_or_empty
 from ebbline.llm.text import text_function
 from ebbline.sources.scratch import materialise
 
@@ -81,11 +81,11 @@ def near_duplicate_classes(
         signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
     )
     members = _shared_buckets(distinct.where(F.col("doc_id").isNotNull()))
-    candidates = broadcast_if_few(materialise(members.select("doc_id").distinct()))
+    candidates = broadcast_if_small(compacted(members.select("doc_id").distinct(), members))
     bags = materialise(texts.join(candidates, "doc_id").distinct().select("doc_id", tokens_of("text").alias("tokens")))
 
     roots = connected_components(_verified(_leader_pairs(members), bags, similarity))
-    hidden = materialise(_verified(_cross_class_pairs(_unsettled(members, roots), bags, similarity), bags, similarity))
+    hidden = _verified(_cross_class_pairs(_unsettled(members, roots), bags, similarity), bags, similarity)
     if not hidden.isEmpty():
         roots = connected_components(roots.union(hidden))
 
@@ -103,7 +103,7 @@ def drop_near_duplicates(
     classes = near_duplicate_classes(docs, similarity, id_column=id_column, text_column=text_column)
     stays = F.coalesce(F.bool_or(F.col("class_id") == F.col("doc_id")), F.lit(True))
     fates = classes.groupBy("doc_id").agg(stays.alias("stays"), F.count("*").alias("rows"))
-    affected = broadcast_if_few(materialise(fates.where(~F.col("stays") | (F.col("rows") > 1))))
+    affected = broadcast_if_small(materialise(fates.where(~F.col("stays") | (F.col("rows") > 1))))
     same_id = docs[id_column].eqNullSafe(affected["doc_id"])
     kept, repeated = docs.join(affected, same_id, "anti"), affected.where("stays")
     if repeated.isEmpty():
@@ -114,22 +114,24 @@ def drop_near_duplicates(
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The members of all buckets that have several. A text is the more central, the fuller its buckets are."""
     entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = materialise(entries.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"))
+    shared = broadcast_if_small(compacted(sizes.where(F.col("members") > 1), signed))
     centrality = F.sum("members").over(Window.partitionBy("doc_id"))
-    return materialise(entries.join(broadcast_if_few(shared), "bucket").withColumn("centrality", centrality))
+    return compacted(entries.join(shared, "bucket").withColumn("centrality", centrality), signed)
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
     """Pair each text with the most central text in any of its buckets, and with its partner in buckets of two."""
-    leaders = materialise(members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("leader")))
-    led = members.join(broadcast_if_few(leaders), "bucket").where(F.col("doc_id") != F.col("leader.doc_id"))
+    leader = F.max(F.struct("centrality", "doc_id")).alias("leader")
+    leaders = broadcast_if_small(compacted(members.groupBy("bucket").agg(leader), members))
+    led = members.join(leaders, "bucket").where(F.col("doc_id") != F.col("leader.doc_id"))
     partners = F.collect_set(F.when(F.col("members") == 2, F.col("leader.doc_id")))
     others = F.array_union(F.array(F.max("leader").doc_id), partners)
     return led.groupBy("doc_id").agg(others.alias("others")).select("doc_id", F.explode("others").alias("other_id"))
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose bags really overlap enough.
+    """A written table of the pairs whose bags really overlap enough.
 
     ``other_id`` may be crowded, so it is joined last, when the rows have their full size and adaptive execution
     can see which partitions to split.
@@ -137,11 +139,11 @@ def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> Data
     both = pairs.join(bags, "doc_id").join(bags.toDF("other_id", "other_tokens"), "other_id")
     overlap = F.size(F.array_intersect("tokens", "other_tokens"))
     similar = similarity.reached(overlap, F.size("tokens") + F.size("other_tokens"))
-    return both.where(similar).select("doc_id", "other_id")
+    return compacted(both.where(similar).select("doc_id", "other_id"), bags)
 
 
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = rows.join(broadcast_if_few(roots.toDF("doc_id", "root")), "doc_id", "left")
+    rooted = rows.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
     return rooted.withColumn("class_id", F.coalesce("root", "doc_id")).drop("root")
 
 
@@ -149,8 +151,8 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The texts, with their classes, that share a bucket with another class and may not have been compared with it."""
     classed = _with_class(members.where(F.col("members") > 2), roots)
     mixed = classed.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("mixed")).where("mixed")
-    inside = classed.join(broadcast_if_few(materialise(mixed)), "bucket", "semi")
-    return materialise(inside.select("doc_id", "class_id").distinct())
+    inside = classed.join(broadcast_if_small(compacted(mixed, members)), "bucket", "semi")
+    return compacted(inside.select("doc_id", "class_id").distinct(), members)
 
 
 def _prefixes(texts: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
@@ -160,14 +162,14 @@ def _prefixes(texts: DataFrame, bags: DataFrame, similarity: Similarity) -> Data
     overlap of any such pair whose rarest shared token this is (Xiao and others, "Efficient Similarity Joins", 2008).
     All ``n_shared`` tokens that occur in other classes each flip one bit of the text's bitmap.
     """
-    postings = bags.join(broadcast_if_few(texts), "doc_id").select(
+    postings = bags.join(broadcast_if_small(texts), "doc_id").select(
         "doc_id", "class_id", F.size("tokens").alias("size"), F.hash("tokens").alias("text_hash"), "tokens"
     )
     postings = postings.withColumn("token", F.explode("tokens")).drop("tokens")
     spread = postings.groupBy("token").agg(
         F.count("*").alias("texts"), (F.min("class_id") < F.max("class_id")).alias("mixed")
     )
-    shared = broadcast_if_few(materialise(spread.where("mixed").drop("mixed")))
+    shared = broadcast_if_small(compacted(spread.where("mixed").drop("mixed"), bags))
     commonest_first = Window.partitionBy("doc_id", "text_hash").orderBy(F.desc("texts"), "token")
     whole_text = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     word, bit = F.pmod(F.shiftright("token", 6), F.lit(len(BITMAP))), F.expr("shiftleft(1L, int(token & 63))")
@@ -195,7 +197,7 @@ def _cross_class_pairs(texts: DataFrame, bags: DataFrame, similarity: Similarity
     )
     reach, size = F.col("reach"), F.col("size")
     hopeful = (
-        prefixes.join(broadcast_if_few(materialise(by_token.where(F.col("classes") > 1))), "token")
+        prefixes.join(broadcast_if_small(compacted(by_token.where(F.col("classes") > 1), prefixes)), "token")
         .where(similarity.reached(reach, size + F.col("least_size")))
         .withColumn("in_main", F.col("class_id") == F.col("main_class"))
     )

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import broadcast_if_few
+from ebbline.llm.frames import broadcast_if_small
 from ebbline.sources.scratch import materialise
 
 POOL_PIECES = 8192
@@ -82,7 +82,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces:
 
     # Only repeated ids can overfill a pool. Its rows are then dealt again by their number in the stored table.
     sizes = pooled.groupBy("pool").agg(F.ceil(F.count("*") / pool_pieces).alias("parts"))
-    overfull = broadcast_if_few(materialise(sizes.where(F.col("parts") > 2)))
+    overfull = broadcast_if_small(materialise(sizes.where(F.col("parts") > 2)))
     part = F.coalesce(F.pmod(F.xxhash64("row"), F.col("parts")), F.lit(0))
     # Pools are few and large, so they go to the tasks in turn; hashing would give some tasks several times as many.
     n_tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))

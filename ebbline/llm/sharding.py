@@ -20,7 +20,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import broadcast_if_few, let, spare_name
+from ebbline.llm.frames import broadcast_if_small, let, spare_name
 from ebbline.sources.scratch import materialise
 
 DESCENTS = 16
@@ -88,7 +88,7 @@ def place_rows(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id", id
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy(slice_no)) - F.col("count")
     offsets = materialise(placed.groupBy("shard", slice_no).count().select("shard", slice_no, earlier.alias(before)))
     within = F.row_number().over(Window.partitionBy("shard", slice_no).orderBy(rank, id_column))
-    numbered = placed.join(broadcast_if_few(offsets), ["shard", slice_no], "left")
+    numbered = placed.join(broadcast_if_small(offsets), ["shard", slice_no], "left")
     return numbered.withColumn("slot", F.col(before) + within - 1).drop(rank, slice_no, before)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ebbline.llm.frames import broadcast_if_few, text_or_empty
+from ebbline.llm.frames import broadcast_if_small, text_or_empty
 from ebbline.llm.text import chunk_ranges
 from ebbline.llm.warc_records import Record, digest_as_hex, encode_record, read_records
 from ebbline.sources.paths import SharedPath
@@ -79,7 +79,7 @@ def write_warc(
     rows = pages.select("page_id", "url", html.cast("binary").alias("payload"), F.sha2(html, 256).alias("digest"))
     copies = rows.where(F.length("payload") >= revisit_bytes).groupBy("digest")
     originals = copies.agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
-    planned = rows.join(broadcast_if_few(materialise(originals)), "digest", "left")
+    planned = rows.join(broadcast_if_small(materialise(originals)), "digest", "left")
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, target.uri(), date, level)

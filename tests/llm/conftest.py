@@ -25,5 +25,5 @@ def no_docs(spark):
 @pytest.fixture
 def without_broadcasts(monkeypatch, session_settings):
     """Take the joins that very large tables would."""
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -11,6 +11,7 @@ from ebbline.llm.bag_minhash import occurrence_tokens, shingle_bags, signatures
 from ebbline.llm.components import connected_components
 from ebbline.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from ebbline.session import small_table
+from ebbline.sources.scratch import materialise
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, random_words, rows_of, supplied
 
 
@@ -69,7 +70,7 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 400)), (7, 7), (500, 501), (501, 500)]
     expected = least_of_components({node for link in links for node in link}, links)
-    roots = connected_components(small_table(spark, links, "a long, b long"))
+    roots = connected_components(materialise(small_table(spark, links, "a long, b long")))
     assert rows_of(roots) == sorted(((node, root) for node, root in expected.items() if node != root), key=repr)
 
 
