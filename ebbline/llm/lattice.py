@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.text import chunk_ranges, places_in_runs, utf8_bytes
+from ebbline.llm.text import chunk_ranges, map_chunks, places_in_runs, utf8_bytes
 
 LATTICE_CELLS = 2**18
 PRIOR_PIECES = 1000.0
@@ -147,9 +147,9 @@ def fit_piece_weights(
 def _expected_counts(
     word_counts: DataFrame, labels: Sequence[str], vocabulary: PieceVocabulary, log_weights: np.ndarray
 ) -> np.ndarray:
-    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_pieces(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = np.zeros(log_weights.shape)
-        for chunk in (batch[rows] for batch in batches for rows in chunk_ranges(batch["word"], 4 * LATTICE_CELLS)):
+        for chunk in chunks:
             for label in chunk["label"].unique().to_pylist():
                 model, words = labels.index(label), chunk.filter(pc.equal(chunk["label"], label))
                 lattice = Lattice(vocabulary, words["word"])
@@ -158,7 +158,7 @@ def _expected_counts(
         cells = np.flatnonzero(units)
         yield pa.record_batch({"cell": cells, "units": units.flat[cells].astype(np.int64)})
 
-    partial = word_counts.mapInArrow(count_pieces, "cell long, units long")
+    partial = map_chunks(word_counts, "word", count_pieces, "cell long, units long", 4 * LATTICE_CELLS)
     summed = partial.groupBy("cell").agg(F.sum("units").alias("units")).toArrow()
     counts = np.zeros(log_weights.shape)
     counts.flat[summed["cell"].to_numpy()] = summed["units"].to_numpy() * COUNT_UNIT

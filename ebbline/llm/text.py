@@ -1,7 +1,7 @@
 """Texts inside a task, as Arrow and NumPy arrays.
 
 Natural text repeats its words, so anything costly is computed once per distinct word of a chunk and then spread
-over the occurrences.
+over the occurrences. Workers outlive their tasks, so they hand unused memory back after every batch.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.frames import readable
 
-CHUNK_BYTES = 16 * 2**20
+# Transfer buffers grow by doubling, so a batch stays a little under a power of two.
+BATCH_BYTES = 7 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+CHUNK_BYTES = 8 * 2**20
 ROW_BYTES = 64
 
 _BLANK_ASCII_NON_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
@@ -30,6 +33,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``BATCH_BYTES``. Each is held several times outside the executor's heap."""
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def chunk_ranges(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Consecutive ranges of rows, each of at most ``chunk_bytes`` plus one text. Texts are never cut."""
     if not len(texts):
@@ -46,11 +55,32 @@ def text_function(
     """A column function that calls ``compute`` on chunks of ``readable`` texts."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunk_ranges(texts, chunk_bytes)])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in chunk_ranges(texts, chunk_bytes)])
+        pa.default_memory_pool().release_unused()
+        return results
 
+    limit_batches(SparkSession.active())
     return lambda text: F.arrow_udf(in_chunks, result_type)(readable(text))
 
 
+def map_chunks(
+    rows: DataFrame,
+    column: str,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """As ``mapInArrow``, with each partition cut into chunks by the bytes of ``column``."""
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (batch[some] for some in chunk_ranges(batch[column], chunk_bytes))
+            pa.default_memory_pool().release_unused()
+
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: compute(chunks(batches)), schema)
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -111,13 +141,14 @@ def count_words(texts: DataFrame, normalise: Callable[[pa.Array], pa.Array]) ->
     Each chunk is counted before the shuffle, so the most frequent word sends no more rows than any other.
     """
 
-    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"])):
+    def count_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             for label in chunk["label"].unique():
                 words = Words(normalise(chunk["text"].filter(pc.equal(chunk["label"], label))))
                 spellings = pa.concat_arrays([words.distinct, pa.array([""], words.distinct.type)])
                 counts = np.append(np.bincount(words.codes), len(words.lengths))
                 yield pa.record_batch({"label": pa.repeat(label, len(counts)), "word": spellings, "n": counts})
 
-    counted = texts.withColumn("text", readable("text")).mapInArrow(count_chunks, "label string, word string, n long")
+    texts = texts.withColumn("text", readable("text"))
+    counted = map_chunks(texts, "text", count_chunks, "label string, word string, n long")
     return counted.groupBy("label", "word").agg(F.sum("n").alias("n"))

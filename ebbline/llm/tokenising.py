@@ -16,9 +16,9 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ebbline.llm.frames import readable
-from ebbline.llm.text import Words, chunk_ranges, places_in_runs
+from ebbline.llm.text import Words, map_chunks, places_in_runs
 
-CHUNK_BYTES = 8 * 2**20
+CHUNK_BYTES = 4 * 2**20
 REMEMBERED_WORDS = 2**20
 WORDS_PER_CALL = 4096
 
@@ -124,14 +124,15 @@ def token_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     by_word = works_by_word(definition)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"], CHUNK_BYTES)):
+        for chunk in chunks:
             encoder = encoder or Encoder(definition, by_word)
             yield _pieces(chunk["doc_id"], encoder.encode(chunk["text"]), piece_tokens, end_id)
 
     texts = docs.select(F.col(id_column).alias("doc_id"), readable(text_column).alias("text"))
-    return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary")
+    schema = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
+    return map_chunks(texts, "text", cut, schema, CHUNK_BYTES)
 
 
 def _joined(lists: pa.ListArray, group_sizes: np.ndarray) -> pa.ListArray:

@@ -22,9 +22,9 @@ from ebbline.llm.frames import text_or_empty, with_fields
 from ebbline.llm.positive_unlabelled import SparseRows, fit_weights, score_of
 from ebbline.llm.text import (
     Words,
-    chunk_ranges,
     letters_only,
     lists_of,
+    map_chunks,
     places_in_runs,
     struct_of,
     text_function,
@@ -149,7 +149,7 @@ def _fit(texts: DataFrame, keys: DataFrame, prior: float, bounds: SampleBounds)
 
 def _enriched_stems(sample: DataFrame, n_positives: int, prior: float, limit: int) -> list[Row]:
     """The stems that stand out most in the positives. Trust grows with the evidence and with a stem's purity."""
-    by_chunk = sample.select("positive", "text").mapInArrow(_count_votes, "stem long, texts long, own long, n long")
+    by_chunk = map_chunks(sample, "text", _count_votes, "stem long, texts long, own long, n long", SAMPLE_CHUNK_BYTES)
     votes = materialise(by_chunk.groupBy("stem").agg(*(F.sum(c).alias(c) for c in ("texts", "own", "n"))))
     share = votes.agg(F.try_divide(F.sum("own"), F.sum("n"))).first()[0]
     if share in (None, 0, 1):
@@ -168,8 +168,8 @@ def _enriched_stems(sample: DataFrame, n_positives: int, prior: float, limit: in
     )
 
 
-def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"], SAMPLE_CHUNK_BYTES)):
+def _count_votes(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
         words = Words(letters_only(chunk["text"]))
         word_nos, hashes = _stems(words.distinct)
         stem_nos, stems = pd.factorize(hashes)

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbline.llm.frames import broadcast_if_small, text_or_empty
-from ebbline.llm.text import chunk_ranges
+from ebbline.llm.text import map_chunks
 from ebbline.llm.warc_records import Record, digest_as_hex, encode_record, read_records
 from ebbline.sources.paths import SharedPath
 from ebbline.sources.scratch import materialise
@@ -32,6 +32,7 @@ RECORD_COLUMNS = """
     headers map<string, string>, http_headers map<string, string>, payload binary, payload_bytes long,
     payload_digest string, error string
 """
+ARCHIVE_COLUMNS = "archive string, records long, bytes long"
 PAGE_URN = "urn:ebbline:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -83,7 +84,7 @@ def write_warc(
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, target.uri(), date, level)
-    archives = materialise(planned.mapInArrow(write, "archive string, records long, bytes long"))
+    archives = materialise(map_chunks(planned, "payload", write, ARCHIVE_COLUMNS, BATCH_BYTES))
     (target / "_SUCCESS").write_json({"archives": archives.count()})
     return archives
 
@@ -142,8 +143,7 @@ def _record_row(archive: str, record: Record, payloads: bool) -> dict:
     }
 
 
-def _write_archive(folder: str, date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks = (batch[rows] for batch in batches for rows in chunk_ranges(batch["payload"], BATCH_BYTES))
+def _write_archive(folder: str, date: str, level: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     members = (_page_record(page, date, level) for chunk in chunks for page in chunk.to_pylist())
     if (first := next(members, None)) is None:
         return
