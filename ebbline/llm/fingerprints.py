@@ -17,12 +17,13 @@ from ebbline.llm.winnowing import Winnowing, hash_of, position_of
 # Finds every shared passage of 9 words, ignores those under 4, and keeps about 2 grams in 7.
 DEFAULT = Winnowing(gram=4, window=6)
 WORD = r"[^\s\u3040-\u9FFF]+|[\u3040-\u9FFF]"
+FENCE_POSITIONS = -1, 2**31 - 1
 
 
 def fingerprint(text: str | Column, winnowing: Winnowing = DEFAULT) -> Column:
     """An array of ``(hash, position)`` in order of position. It is empty for a null, empty or blank text."""
     marks = winnowing.marks(F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(WORD), 0))
-    return F.transform(marks, lambda mark: F.struct(hash_of(mark).alias("hash"), position_of(mark).alias("position")))
+    return F.transform(marks, lambda mark: _entry(hash_of(mark), position_of(mark)))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -32,9 +33,25 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def shared_grams(one: Column, other: Column) -> Column:
-    """The entries of ``one`` whose hash ``other`` has too, which locate every long enough shared passage."""
+    """The entries of ``one`` whose hash ``other`` has too, which locate every long enough shared passage.
+
+    Every common hash gets two fences, entries at positions that no gram has. One sort then brings the wanted entries
+    between them, where a search for each would take time in the square of a text's length.
+    """
+
+    def fences(value: Column) -> Column:
+        return F.array(*(_entry(value, F.lit(position)) for position in FENCE_POSITIONS))
+
+    def between_fences(entries: Column) -> Column:
+        def places(position: int) -> Column:
+            return F.array_compact(F.transform(entries, lambda entry, at: F.when(entry["position"] == position, at)))
+
+        inside = F.zip_with(*map(places, FENCE_POSITIONS), lambda start, end: F.sequence(start + 1, end - 1))
+        return F.transform(F.flatten(inside), lambda at: entries[at])
+
     common = F.array_intersect(one["hash"], other["hash"])
-    return let(common, lambda hashes: F.filter(one, lambda entry: F.array_contains(hashes, entry["hash"])))
+    found = let(F.sort_array(F.concat(one, F.flatten(F.transform(common, fences)))), between_fences)
+    return F.array_sort(found, lambda left, right: left["position"] - right["position"])
 
 
 def as_text(entries: Column) -> Column:
@@ -60,3 +77,7 @@ def fingerprint_documents(
     return docs.withColumns({name: fingerprint(column, winnowing) for name, column in prints.items()}).withColumns(
         {f"near_{name}": likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint")) for name in others}
     )
+
+
+def _entry(value: Column, position: Column) -> Column:
+    return F.struct(value.alias("hash"), position.alias("position"))

@@ -69,6 +69,19 @@ def test_every_passage_of_the_guaranteed_length_is_located(spark):
         assert shared and all(start <= gram.position < start + DEFAULT.window for gram in shared)
 
 
+def test_shared_grams_match_brute_force_on_repetitive_empty_and_long_texts(spark):
+    draw, long = random.Random(3), [f"w{n}" for n in range(100_000)]
+    pairs = [(draw.choices("abc", k=size), draw.choices("abc", k=40)) for size in range(0, 200, 9)]
+    pairs += [([], []), (["one"], []), (["one"], ["one"]), (long, long[50_000:] + long[:9])]
+    rows = [(n, " ".join(one) or None, " ".join(other)) for n, (one, other) in enumerate(pairs)]
+    texts = small_table(spark, rows, "n int, one string, other string")
+    found = dict(texts.select("n", shared_grams(fingerprint("one"), fingerprint("other"))).collect())
+    for n, pair in enumerate(pairs):
+        one, other = (winnowed(words, DEFAULT.gram, DEFAULT.window) for words in pair)
+        known = {value for value, _ in other}
+        assert found[n] == [(value, position) for value, position in one if value in known]
+
+
 def test_fingerprints_and_likeness_of_odd_rows(odd_docs, no_docs):
     variants = {"spaced": F.regexp_replace("text", " ", " \n"), "half": F.left("text", F.length("text") / 2)}
     compared = fingerprint_documents(odd_docs.withColumns(variants), {name: name for name in [*variants, "key"]})
