@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ebbline.models import tree_tasks, trees
+from ebbline.models import nodes, tree_tasks, trees
 from ebbline.models.examples import Candidate, cached_examples
 from ebbline.models.settings import BoostedTrees, ExtraTrees, RandomForest
 from tests.support import PLANTED_FEATURES, planted_frame
@@ -74,3 +74,21 @@ def test_the_longest_boosted_model_starts_first_in_a_task_of_its_own(spark):
     assert [model for model, _ in lots[0]] == [2]
     dealt = sorted((model, tree) for task in lots for model, some in task for tree in some)
     assert dealt == [(model, tree) for model, settings in enumerate(models) for tree in range(settings.trees)]
+
+
+def test_many_rows_pass_shallow_trees_without_a_lookup_each():
+    class WholeLinesOnly(np.ndarray):
+        take = None
+
+    *_, values = sample = made_up_sample(9_000)
+    paths = nodes.Paths(tree_tasks.node_array(grown(sample, RandomForest(trees=3, max_depth=4))))
+    of_many, of_few = (np.vstack([*paths.descend(rows)]) for rows in (values.view(WholeLinesOnly), values[:, :900]))
+    assert np.array_equal(of_many[:, :900], of_few)
+
+
+@pytest.mark.parametrize("min_leaf", [1, 9_000])
+def test_many_rows_reach_the_leaves_that_counted_them(min_leaf):
+    *_, values = sample = made_up_sample(9_000)
+    tree = tree_tasks.node_array(grown(sample, ExtraTrees(trees=1, bootstrap=False, min_leaf=min_leaf)))
+    (reached,) = next(nodes.Paths(tree).descend(values))
+    assert np.array_equal(np.bincount(reached), tree["customers"] * (tree["feature"] == nodes.LEAF))
