@@ -11,7 +11,7 @@ import pytest
 from ebbline.models import nodes, tree_tasks, trees
 from ebbline.models.examples import Candidate, cached_examples
 from ebbline.models.settings import BoostedTrees, ExtraTrees, RandomForest
-from tests.support import PLANTED_FEATURES, planted_frame
+from tests.support import PLANTED_FEATURES, assert_same_rows, planted_frame
 
 WIDTH = 24
 
@@ -92,3 +92,19 @@ def test_many_rows_reach_the_leaves_that_counted_them(min_leaf):
     tree = tree_tasks.node_array(grown(sample, ExtraTrees(trees=1, bootstrap=False, min_leaf=min_leaf)))
     (reached,) = next(nodes.Paths(tree).descend(values))
     assert np.array_equal(np.bincount(reached), tree["customers"] * (tree["feature"] == nodes.LEAF))
+
+
+@pytest.mark.parametrize("held_out", [(0, 1, 2), (2, 2, 2), (1, None, 2), (None, None, None)], ids=str)
+def test_large_models_score_alike_without_being_collected(spark, monkeypatch, session_settings, held_out):
+    models = [RandomForest(trees=4), ExtraTrees(trees=4), BoostedTrees(trees=3)]
+    with cached_examples(planted_frame(spark, 600), PLANTED_FEATURES, folds=3) as examples:
+        candidates = [Candidate(model, (3, 0, 1), fold) for model, fold in zip(models, held_out, strict=True)]
+        fitted = trees.TreeModels.grow(examples, candidates)
+        expected = fitted.probabilities(examples.rows).toArrow()
+        session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+        with monkeypatch.context() as patch:
+            patch.setattr(trees, "GROVE_NODES", 100)
+            patch.setattr(trees, "BLOCK_VALUES", 500, raising=False)
+            patch.setattr(type(examples.rows), "toArrow", lambda _: pytest.fail("the model was collected"))
+            scored = replace(fitted, nodes=fitted.nodes.repartition(3)).probabilities(examples.rows)
+        assert_same_rows(scored.toArrow(), expected)
