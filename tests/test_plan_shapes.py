@@ -7,6 +7,7 @@ import pytest
 from ebbline.operators import history, lookup
 from ebbline.operators.customers import summarise_customers
 from ebbline.operators.gaps import recent_dates
+from ebbline.operators.matrix import build_scoring_matrix, build_training_matrix
 from ebbline.plans import features, features_sql, intake, labels
 from ebbline.rules import DEFAULT_RULES
 from tests.support import POOLED_ACCOUNT, assert_same_rows, run_sql
@@ -32,6 +33,12 @@ def test_all_features_take_one_shuffle_and_no_python(spark, messy_dir, plan_of):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_feature_vectors_are_built_without_interpreted_lambdas(spark, messy_dir, plan_of):
+    activity = features.training_history(spark, messy_dir)
+    fitted = build_training_matrix(activity).preprocessing
+    assert "lambdafunction" not in plan_of(build_scoring_matrix(activity, fitted))
+
+
 def test_a_few_features_read_only_their_columns(spark, messy_dir, plan_of):
     plan = plan_of(features.mean_gaps(spark, messy_dir))
     assert "ReadSchema: struct<customer_key:bigint,transaction_date:date>" in plan
