@@ -9,7 +9,9 @@ import pyarrow as pa
 import pytest
 
 from ebbline.models import nodes, tree_tasks, trees
+from ebbline.models.boosting import boost
 from ebbline.models.examples import Candidate, cached_examples
+from ebbline.models.growth import BestCuts
 from ebbline.models.settings import BoostedTrees, ExtraTrees, RandomForest
 from tests.support import PLANTED_FEATURES, assert_same_rows, planted_frame
 
@@ -42,6 +44,28 @@ def test_a_deep_tree_needs_no_room_for_every_bin_of_every_node():
     assert len(tree) > 5_000 and peak < 25e6
 
 
+def test_a_category_of_many_levels_needs_no_room_for_every_pair_of_them_in_every_node():
+    keys, labels, _, values = made_up_sample(20_000)
+    grower = BestCuts(np.vstack([np.eye(300, dtype="f4")[:, keys % 300], values]), 65)
+    recipe = nodes.Recipe(BoostedTrees(trees=1, min_leaf=30), len(grower.values))
+    tracemalloc.start()
+    try:
+        tree = boost(recipe, np.arange(1), keys, labels, grower)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(tree) > 500 and peak < 8e6
+
+
+@pytest.mark.parametrize("size", [1, 2, 777])
+def test_only_quantile_bins_that_hold_a_row_are_numbered(size):
+    *_, values = made_up_sample(size)
+    for line, numbers, cuts in zip(values, *nodes.binned(values, 33), strict=True):
+        ends = np.quantile(line, np.arange(32) / 32).astype("f4")
+        filled, expected = np.unique(ends.searchsorted(line), return_inverse=True)
+        assert np.array_equal(numbers, expected) and np.array_equal(cuts[: len(filled) - 1], ends[filled[:-1]])
+
+
 @pytest.mark.parametrize(
     "settings",
     [RandomForest(trees=3, feature_share=0.5, impurity="entropy"), BoostedTrees(trees=3, row_share=0.7, min_leaf=9)],
